@@ -1,18 +1,20 @@
 """Order-dependent computations without a single-task window.
 
 A window ordered over a whole table, or over one hot group, sends every row
-of it to one task.  These helpers split the order into range partitions
-instead:
-
-1. ``repartitionByRange`` sorts rows into contiguous, balanced ranges (a hot
-   group spans several partitions);
-2. each (group, partition) cell is ranked or accumulated locally;
-3. per-cell totals, a table with one row per cell, are accumulated across
-   cells and joined back as offsets.
-
-Steps 2 and 3 are built-in window and aggregate expressions, so everything
-stays in the JVM.  Range bounds come from Spark's deterministic sampling,
-so a retried stage assigns rows to the same cells.
+of it to one task.  These helpers cut the order into contiguous cells
+instead, work within each cell, and carry totals across cells:
+
+* :func:`running_aggregate` (one global order over a numeric column) cuts
+  the order at approximate quantiles, so a row's cell is a function of its
+  value and every branch of the plan agrees on it; per-cell totals, one row
+  per cell, are accumulated and broadcast back as carries.
+* :func:`rank_within_groups` range-partitions on ``(group, order)`` so a hot
+  group spans several partitions, records each row's partition in a
+  checkpoint (so the cell sizes and the local ranks are computed from the
+  same rows even if a task is retried), and adds to each local rank the
+  sizes of the group's earlier cells.
+
+All per-row work is built-in window and aggregate expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from joinwright.session import ensure_checkpoint_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -43,18 +47,33 @@ def rank_within_groups(
     group_cols = list(group_cols)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_cols).withColumn(
-        "_cell", F.spark_partition_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_cols)
+        .withColumn("_cell", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     cell = Window.partitionBy(*group_cols, "_cell").orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(cell) - 1)
-    sizes = local.groupBy(*group_cols, "_cell").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ranged.groupBy(*group_cols, "_cell").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per (group, cell): at most groups + partitions rows.
     before = Window.partitionBy(*group_cols).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     ranked = local.join(offsets, [*group_cols, "_cell"], "inner")
     return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_cell", "_local", "_offset")
 
 
+def _value_cells(df: DataFrame, order_col: str, n: int) -> Column:
+    """Cell index of each row: how many approximate quantiles lie at or below its value."""
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n > 1 else []
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*(F.lit(float(b)) for b in bounds))
+    value = F.col(order_col).cast("double")
+    return F.size(F.filter(arr, lambda b: b <= value))
+
+
 def running_aggregate(
     df: DataFrame,
     order_col: str,
@@ -64,7 +83,7 @@ def running_aggregate(
     out: str = "running",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add the running ``sum`` or ``max`` of ``value_col`` over a global order.
+    """Add the running ``sum`` or ``max`` of ``value_col`` over a global numeric order.
 
     ``order_col`` must be unique.  With ``inclusive=False`` a row sees only
     rows strictly before it (null for the first row of the table).
@@ -74,14 +93,12 @@ def running_aggregate(
     agg = F.sum if how == "sum" else F.max
     value = F.col(value_col) if isinstance(value_col, str) else value_col
     n = _partitions(df, partitions)
-    ranged = df.withColumn("_value", value).repartitionByRange(n, F.col(order_col)).withColumn(
-        "_cell", F.spark_partition_id()
-    )
+    celled = df.withColumn("_value", value).withColumn("_cell", _value_cells(df, order_col, n))
     upper = 0 if inclusive else -1
     cell = Window.partitionBy("_cell").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
-    local = ranged.withColumn("_local", agg("_value").over(cell))
-    totals = local.groupBy("_cell").agg(agg("_value").alias("_total"))
-    # One row per range partition: a bounded table, accumulated in one small task.
+    local = celled.withColumn("_local", agg("_value").over(cell))
+    totals = celled.groupBy("_cell").agg(agg("_value").alias("_total"))
+    # One row per cell (at most ``partitions``): accumulated in one small task.
     earlier = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.withColumn("_carry", agg("_total").over(earlier)).drop("_total")
     joined = local.join(F.broadcast(carries), "_cell", "inner")

@@ -49,7 +49,8 @@ def qgram_profile(entries: DataFrame, q: int = 2, entry: str = "entry", keys: tu
     counted once per copy).  Grams are exploded and counted with a grouped
     count, which Spark combines on the map side.
     """
-    grams = entries.select(*keys, F.col(entry).alias("entry"), F.explode(qgram_array(F.col(entry), q)).alias("gram"))
+    named = entries.select(*keys, F.col(entry).alias("entry"))
+    grams = named.select(*keys, "entry", F.explode(qgram_array(F.col("entry"), q)).alias("gram"))
     return grams.groupBy(*keys, "entry", "gram").agg(F.count(F.lit(1)).alias("n"))
 
 
