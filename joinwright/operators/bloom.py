@@ -220,7 +220,7 @@ def preset_join(student: DataFrame, score: DataFrame, preset: str, on: str = "id
     )
 
 
-def _preset_filters(student: DataFrame, score: DataFrame, preset: str, on: str = "id"):
+def preset_filters(student: DataFrame, score: DataFrame, preset: str, on: str = "id"):
     """(probed side, probed rows, filter, building rows) for every probe of a preset."""
     mode, qualifying = PRESET_MODES[preset]
     s_where = student_condition() if qualifying else None
@@ -240,7 +240,7 @@ def filter_bits(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
     """
     parts = []
     for preset in presets or PRESETS:
-        for probed_side, _, bloom, _ in _preset_filters(student, score, preset, on):
+        for probed_side, _, bloom, _ in preset_filters(student, score, preset, on):
             built_from = "score" if probed_side == "student" else "student"
             parts.append(bloom.set_slots().select(F.lit(preset).alias("preset"), F.lit(built_from).alias("side"), "slot"))
     return _union_all(parts)
@@ -271,7 +271,7 @@ def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
     """
     parts = []
     for preset in presets or PRESETS:
-        for side, probed, bloom, building in _preset_filters(student, score, preset, on):
+        for side, probed, bloom, building in preset_filters(student, score, preset, on):
             keys = building.select(on).distinct().withColumn("_matches", F.lit(True))
             flagged = probe_flag(probed.select(on), on, bloom).join(keys, on, "left")
             counts = flagged.agg(
@@ -300,7 +300,7 @@ def false_positives(student: DataFrame, score: DataFrame, presets: Sequence[str]
     """Probed keys that pass a filter although no building row has them."""
     parts = []
     for preset in presets or PRESETS:
-        for side, probed, bloom, building in _preset_filters(student, score, preset, on):
+        for side, probed, bloom, building in preset_filters(student, score, preset, on):
             keys = building.select(on).distinct()
             slipped = probe(probed.select(on), on, bloom).join(keys, on, "left_anti")
             parts.append(
