@@ -116,8 +116,15 @@ def _tokens(entries: DataFrame, q: int, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _token_sets(tokens: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``keys..., entry, toks``: each entry's token set as an array."""
-    return tokens.groupBy(*keys, "entry").agg(F.collect_list(F.struct("gram", "k")).alias("toks"))
+    """``keys..., entry, toks``: each entry's token set as an array of strings.
+
+    A token is written ``gram || k``: the gram has exactly q code points, so
+    the string is an exact, unambiguous encoding, and string elements let
+    ``array_intersect`` use a hash set (struct elements fall back to
+    comparing every pair).
+    """
+    token = F.concat(F.col("gram"), F.col("k").cast("string"))
+    return tokens.groupBy(*keys, "entry").agg(F.collect_list(token).alias("toks"))
 
 
 def _prefix_tokens(tokens: DataFrame, max_distance, keys: tuple[str, ...]) -> DataFrame:
