@@ -36,6 +36,7 @@ from joinwright.functions.distance import band_condition, jaccard_distance, min_
 from joinwright.functions.qgrams import qgram_array, qgram_count
 from joinwright.operators.ordered import rank_within_groups
 from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join
+from joinwright.session import ensure_checkpoint_dir
 
 PAIR_COLUMNS = ("x", "y", "common", "union_size", "distance")
 
@@ -80,17 +81,77 @@ def gram_frequency(profile: DataFrame) -> DataFrame:
     return counts.withColumn("candidate_pairs", F.col("left_entries") * F.col("right_entries"))
 
 
-def candidate_pairs(profile: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Every left-right pair through every gram they share: ``x, y, gram, shared``."""
-    left = profile.where(F.col("side") == "left").select("gram", F.col("entry").alias("x"), F.col("n").alias("n_x"))
-    right = profile.where(F.col("side") == "right").select("gram", F.col("entry").alias("y"), F.col("n").alias("n_y"))
+def index_entries(entries: DataFrame) -> DataFrame:
+    """Add ``eid``, a 64-bit id per distinct ``entry`` string.
+
+    The id is ``xxhash64`` of the string, so every task computes it alone
+    and shuffles carry 8 bytes instead of a title.  One aggregate over the
+    distinct entries checks that no two strings share an id; if any do, ids
+    come from ``monotonically_increasing_id`` over the distinct strings,
+    checkpointed so that retries see the same ids.
+    """
+    hashed = entries.withColumn("eid", F.xxhash64("entry"))
+    clash = (
+        hashed.select("eid", "entry").distinct().groupBy("eid").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).limit(1).collect()
+    )
+    if not clash:
+        return hashed
+    ensure_checkpoint_dir(entries.sparkSession)
+    dense = entries.select("entry").distinct().withColumn("eid", F.monotonically_increasing_id()).checkpoint()
+    return entries.join(dense, "entry", "inner")
+
+
+def indexed_profile(indexed: DataFrame, q: int = 2, keys: tuple[str, ...] = ("side",)) -> DataFrame:
+    """q-gram counts keyed by entry id: ``keys..., eid, size, gram, n``."""
+    sized = indexed.select(*keys, "eid", "entry", qgram_count("entry", q).alias("size"))
+    grams = sized.select(*keys, "eid", "size", F.explode(qgram_array(F.col("entry"), q)).alias("gram"))
+    return grams.groupBy(*keys, "eid", "size", "gram").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _dims(indexed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    left = indexed.where(F.col("side") == "left").select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
+    right = indexed.where(F.col("side") == "right").select(F.col("eid").alias("yid"), F.col("entry").alias("y"))
+    return left, right
+
+
+def name_pairs(pairs: DataFrame, left_dim: DataFrame, right_dim: DataFrame) -> DataFrame:
+    """Replace ``xid, yid`` by the strings ``x, y`` (one lookup join per side)."""
+    named = pairs.join(left_dim, "xid", "inner").join(right_dim, "yid", "inner")
+    rest = [c for c in pairs.columns if c not in ("xid", "yid")]
+    return named.select("x", "y", *rest)
+
+
+def candidate_pair_ids(profile: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Every left-right id pair through every shared gram: ``xid, yid, gram, shared``."""
+    left = profile.where(F.col("side") == "left").select("gram", F.col("eid").alias("xid"), F.col("n").alias("n_x"))
+    right = profile.where(F.col("side") == "right").select("gram", F.col("eid").alias("yid"), F.col("n").alias("n_y"))
     pairs = chunked_pair_join(left, right, "gram", chunk_size)
-    return pairs.select("x", "y", "gram", F.least("n_x", "n_y").cast("bigint").alias("shared"))
+    return pairs.select("xid", "yid", "gram", F.least("n_x", "n_y").cast("bigint").alias("shared"))
+
 
+def candidate_pairs(entries: DataFrame, q: int = 2, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Every left-right pair through every gram they share: ``x, y, gram, shared``.
+
+    ``entries`` has ``side, entry``, deduplicated per side.
+    """
+    indexed = index_entries(entries)
+    left_dim, right_dim = _dims(indexed)
+    return name_pairs(candidate_pair_ids(indexed_profile(indexed, q), chunk_size), left_dim, right_dim)
 
-def pair_overlap(candidates: DataFrame) -> DataFrame:
-    """Bag intersection size per pair: ``x, y, common`` (partial sums map-side)."""
-    return candidates.groupBy("x", "y").agg(F.sum("shared").cast("bigint").alias("common"))
+
+def pair_overlap(entries: DataFrame, q: int = 2, chunk_size: int = DEFAULT_CHUNK_SIZE, with_sizes: bool = False) -> DataFrame:
+    """Bag intersection size per left-right pair sharing a gram: ``x, y, common``.
+
+    Shared counts are summed per id pair (partial sums before the shuffle);
+    only the resulting pairs are joined back to their strings.
+    """
+    indexed = index_entries(entries)
+    left_dim, right_dim = _dims(indexed)
+    overlap = candidate_pair_ids(indexed_profile(indexed, q), chunk_size).groupBy("xid", "yid").agg(
+        F.sum("shared").cast("bigint").alias("common")
+    )
+    return name_pairs(overlap, left_dim, right_dim)
 
 
 def with_distance(overlap: DataFrame, q: int = 2) -> DataFrame:
@@ -103,20 +164,13 @@ def with_distance(overlap: DataFrame, q: int = 2) -> DataFrame:
 
 # ---------------------------------------------------------------- tokens
 
-def _tokens(entries: DataFrame, q: int, keys: tuple[str, ...]) -> DataFrame:
-    """``keys..., entry, size, gram, k``: the bag as a set of (gram, k) tokens."""
-    profile = qgram_profile(entries, q, "entry", keys)
-    return profile.select(
-        *keys,
-        "entry",
-        qgram_count("entry", q).alias("size"),
-        "gram",
-        F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("k"),
-    )
+def _tokens(profile: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``keys..., eid, size, gram, k``: the bag as a set of (gram, k) tokens."""
+    return profile.select(*keys, "eid", "size", "gram", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("k"))
 
 
 def _token_sets(tokens: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``keys..., entry, toks``: each entry's token set as an array of strings.
+    """``keys..., eid, toks``: each entry's token set as an array of strings.
 
     A token is written ``gram || k``: the gram has exactly q code points, so
     the string is an exact, unambiguous encoding, and string elements let
@@ -124,15 +178,19 @@ def _token_sets(tokens: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     comparing every pair).
     """
     token = F.concat(F.col("gram"), F.col("k").cast("string"))
-    return tokens.groupBy(*keys, "entry").agg(F.collect_list(token).alias("toks"))
+    return tokens.groupBy(*keys, "eid").agg(F.collect_list(token).alias("toks"))
 
 
 def _prefix_tokens(tokens: DataFrame, max_distance, keys: tuple[str, ...]) -> DataFrame:
-    """Each entry's rarest ``|s| - ceil(t |s|) + 1`` tokens, with document frequencies."""
+    """Each entry's rarest ``|s| - ceil(t |s|) + 1`` tokens.
+
+    Token frequencies are a grouped count (one row per distinct token);
+    ties are broken by the token itself, so the order is total and global.
+    """
     a, b = min_similarity(max_distance)
     freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
     ranked = tokens.join(freq, ["gram", "k"], "inner")
-    order = Window.partitionBy(*keys, "entry").orderBy("_f", "gram", "k")
+    order = Window.partitionBy(*keys, "eid").orderBy("_f", "gram", "k")
     ranked = ranked.withColumn("_pos", F.row_number().over(order))
     needed = F.col("size") - F.floor((F.lit(a) * F.col("size") + F.lit(b - 1)) / F.lit(b)) + F.lit(1)
     return ranked.where(F.col("_pos") <= needed).drop("_pos", "_f")
@@ -144,19 +202,36 @@ def _length_ok(sx: str, sy: str, max_distance) -> F.Column:
 
 
 def _verify(cand: DataFrame, left_sets: DataFrame, right_sets: DataFrame, max_distance, keep_zero: bool) -> DataFrame:
-    """Exact overlap of candidate pairs ``x, y, sx, sy`` and the band test."""
-    pairs = cand.join(left_sets, "x", "inner").join(right_sets, "y", "inner")
+    """Exact overlap of candidate id pairs ``xid, yid, sx, sy`` and the band test."""
+    pairs = cand.join(left_sets, "xid", "inner").join(right_sets, "yid", "inner")
     common = F.size(F.array_intersect("tx", "ty")).cast("bigint")
-    pairs = pairs.select("x", "y", common.alias("common"), (F.col("sx") + F.col("sy")).alias("_sum"))
+    pairs = pairs.select("xid", "yid", common.alias("common"), (F.col("sx") + F.col("sy")).alias("_sum"))
     pairs = pairs.withColumn("union_size", (F.col("_sum") - F.col("common")).cast("bigint"))
     pairs = pairs.where(band_condition(F.col("common"), F.col("union_size"), max_distance, keep_zero))
-    return pairs.select("x", "y", "common", "union_size", jaccard_distance(F.col("common"), F.col("union_size")).alias("distance"))
+    return pairs.select(
+        "xid", "yid", "common", "union_size", jaccard_distance(F.col("common"), F.col("union_size")).alias("distance")
+    )
 
 
 def _side(entries: DataFrame, column: str) -> DataFrame:
     return entries.select(F.col(column).alias("entry")).distinct()
 
 
+def _two_sides(left: DataFrame, right: DataFrame, column: str, q: int) -> DataFrame:
+    return (
+        _side(left, column).withColumn("side", F.lit("left"))
+        .unionByName(_side(right, column).withColumn("side", F.lit("right")))
+        .where(F.length("entry") >= q)
+    )
+
+
+def _side_sets(tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    sets = _token_sets(tokens, ("side",))
+    left = sets.where(F.col("side") == "left").select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
+    right = sets.where(F.col("side") == "right").select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
+    return left, right
+
+
 def jaccard_join(
     left: DataFrame,
     right: DataFrame,
@@ -172,20 +247,17 @@ def jaccard_join(
     deduplicated.  With ``keep_zero=True`` pairs of equal bags are kept too.
     Returns ``x, y, common, union_size, distance``.
     """
-    entries = _side(left, column).withColumn("side", F.lit("left")).unionByName(
-        _side(right, column).withColumn("side", F.lit("right"))
-    ).where(F.length("entry") >= q)
+    indexed = index_entries(_two_sides(left, right, column, q))
     keys = ("side",)
-    tokens = _tokens(entries, q, keys)
+    tokens = _tokens(indexed_profile(indexed, q, keys), keys)
     prefix = _prefix_tokens(tokens, max_distance, keys)
-    lp = prefix.where(F.col("side") == "left").select("gram", "k", F.col("entry").alias("x"), F.col("size").alias("sx"))
-    rp = prefix.where(F.col("side") == "right").select("gram", "k", F.col("entry").alias("y"), F.col("size").alias("sy"))
+    lp = prefix.where(F.col("side") == "left").select("gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx"))
+    rp = prefix.where(F.col("side") == "right").select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
     cand = chunked_pair_join(lp, rp, ["gram", "k"], chunk_size)
-    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("x", "y", "sx", "sy").distinct()
-    sets = _token_sets(tokens, keys)
-    left_sets = sets.where(F.col("side") == "left").select(F.col("entry").alias("x"), F.col("toks").alias("tx"))
-    right_sets = sets.where(F.col("side") == "right").select(F.col("entry").alias("y"), F.col("toks").alias("ty"))
-    return _verify(cand, left_sets, right_sets, max_distance, keep_zero)
+    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("xid", "yid", "sx", "sy").distinct()
+    left_sets, right_sets = _side_sets(tokens)
+    left_dim, right_dim = _dims(indexed)
+    return name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero), left_dim, right_dim)
 
 
 def self_jaccard_join(
@@ -202,23 +274,27 @@ def self_jaccard_join(
     Each unordered pair appears once with ``x < y`` (bytewise), or in both
     orientations with ``both_orientations=True``.
     """
-    pooled = _side(entries, column).where(F.length("entry") >= q)
+    indexed = index_entries(_side(entries, column).where(F.length("entry") >= q))
     keys: tuple[str, ...] = ()
-    tokens = _tokens(pooled, q, keys)
+    tokens = _tokens(indexed_profile(indexed, q, keys), keys)
     prefix = _prefix_tokens(tokens, max_distance, keys)
-    lp = prefix.select("gram", "k", F.col("entry").alias("x"), F.col("size").alias("sx"))
-    rp = prefix.select("gram", "k", F.col("entry").alias("y"), F.col("size").alias("sy"))
+    lp = prefix.select("gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx"))
+    rp = prefix.select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
     cand = chunked_pair_join(lp, rp, ["gram", "k"], chunk_size)
-    cand = cand.where((F.col("x") < F.col("y")) & _length_ok("sx", "sy", max_distance))
-    cand = cand.select("x", "y", "sx", "sy").distinct()
+    cand = cand.where((F.col("xid") < F.col("yid")) & _length_ok("sx", "sy", max_distance))
+    cand = cand.select("xid", "yid", "sx", "sy").distinct()
     sets = _token_sets(tokens, keys)
-    left_sets = sets.select(F.col("entry").alias("x"), F.col("toks").alias("tx"))
-    right_sets = sets.select(F.col("entry").alias("y"), F.col("toks").alias("ty"))
-    pairs = _verify(cand, left_sets, right_sets, max_distance, keep_zero)
+    left_sets = sets.select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
+    right_sets = sets.select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
+    left_dim = indexed.select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
+    right_dim = indexed.select(F.col("eid").alias("yid"), F.col("entry").alias("y"))
+    pairs = name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero), left_dim, right_dim)
+    # Each unordered pair was verified once; orient it by the strings.
+    ordered = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "common", "union_size", "distance")
     if both_orientations:
-        flipped = pairs.select(F.col("y").alias("x"), F.col("x").alias("y"), "common", "union_size", "distance")
-        pairs = pairs.unionByName(flipped)
-    return pairs
+        flipped = ordered.select(F.col("y").alias("x"), F.col("x").alias("y"), "common", "union_size", "distance")
+        return ordered.unionByName(flipped)
+    return ordered
 
 
 # ---------------------------------------------------------------- approximate
@@ -242,13 +318,11 @@ def approximate_jaccard_join(
     probability ``(1 - t**rows_per_band) ** bands`` (0.3% for the defaults at
     t = 0.85).  Candidates are verified exactly.
     """
-    entries = _side(left, column).withColumn("side", F.lit("left")).unionByName(
-        _side(right, column).withColumn("side", F.lit("right"))
-    ).where(F.length("entry") >= q)
+    indexed = index_entries(_two_sides(left, right, column, q))
     keys = ("side",)
-    tokens = _tokens(entries, q, keys)
+    tokens = _tokens(indexed_profile(indexed, q, keys), keys)
     n_hash = bands * rows_per_band
-    mins = tokens.groupBy("side", "entry", "size").agg(
+    mins = tokens.groupBy("side", "eid", "size").agg(
         *(F.min(F.xxhash64("gram", "k", F.lit(i))).alias(f"_m{i}") for i in range(n_hash))
     )
     band_keys = F.array(
@@ -260,17 +334,16 @@ def approximate_jaccard_join(
             for band in range(bands)
         )
     )
-    banded = mins.select("side", "entry", "size", F.explode(band_keys).alias("_b")).select(
-        "side", "entry", "size", "_b.band", "_b.bkey"
+    banded = mins.select("side", "eid", "size", F.explode(band_keys).alias("_b")).select(
+        "side", "eid", "size", "_b.band", "_b.bkey"
     )
-    lb = banded.where(F.col("side") == "left").select("band", "bkey", F.col("entry").alias("x"), F.col("size").alias("sx"))
-    rb = banded.where(F.col("side") == "right").select("band", "bkey", F.col("entry").alias("y"), F.col("size").alias("sy"))
+    lb = banded.where(F.col("side") == "left").select("band", "bkey", F.col("eid").alias("xid"), F.col("size").alias("sx"))
+    rb = banded.where(F.col("side") == "right").select("band", "bkey", F.col("eid").alias("yid"), F.col("size").alias("sy"))
     cand = chunked_pair_join(lb, rb, ["band", "bkey"], chunk_size)
-    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("x", "y", "sx", "sy").distinct()
-    sets = _token_sets(tokens, keys)
-    left_sets = sets.where(F.col("side") == "left").select(F.col("entry").alias("x"), F.col("toks").alias("tx"))
-    right_sets = sets.where(F.col("side") == "right").select(F.col("entry").alias("y"), F.col("toks").alias("ty"))
-    return _verify(cand, left_sets, right_sets, max_distance, keep_zero=False)
+    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("xid", "yid", "sx", "sy").distinct()
+    left_sets, right_sets = _side_sets(tokens)
+    left_dim, right_dim = _dims(indexed)
+    return name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero=False), left_dim, right_dim)
 
 
 # ---------------------------------------------------------------- reports

@@ -117,9 +117,13 @@ FROM prof l JOIN prof r ON l.gram = r.gram AND l.side = 'left' AND r.side = 'rig
 """
 
 
+def _side_entries(spark: SparkSession, folder: str, q: int = 2) -> DataFrame:
+    return ent.side_entries(_lines(spark, folder), q)
+
+
 def qgram_candidate_pairs(spark: SparkSession, folder: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Every left-right pair through every shared gram, with the shared count."""
-    return sim.candidate_pairs(_profile(spark, folder), chunk_size)
+    return sim.candidate_pairs(_side_entries(spark, folder), 2, chunk_size)
 
 
 SKEWED_CANDIDATE_PAIRS_SQL = QGRAM_CANDIDATE_PAIRS_SQL
@@ -127,7 +131,7 @@ SKEWED_CANDIDATE_PAIRS_SQL = QGRAM_CANDIDATE_PAIRS_SQL
 
 def skewed_candidate_pairs(spark: SparkSession, folder: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """The candidate pairing with hot grams split into cells of ``chunk_size`` entries per side."""
-    return sim.candidate_pairs(_profile(spark, folder), chunk_size)
+    return sim.candidate_pairs(_side_entries(spark, folder), 2, chunk_size)
 
 
 GRAM_FREQUENCY_SQL = _entries_cte(2) + """
@@ -148,7 +152,7 @@ PAIR_OVERLAP_SQL = _entries_cte(2) + "SELECT x, y, common FROM pairs"
 
 def pair_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Bag intersection size of every left-right pair sharing a gram."""
-    return sim.pair_overlap(sim.candidate_pairs(_profile(spark, folder)))
+    return sim.pair_overlap(_side_entries(spark, folder))
 
 
 PAIR_JACCARD_DISTANCE_SQL = _entries_cte(2) + "SELECT x, y, common, union_size, 1 - common / union_size AS distance FROM dist"
@@ -156,7 +160,7 @@ PAIR_JACCARD_DISTANCE_SQL = _entries_cte(2) + "SELECT x, y, common, union_size,
 
 def pair_jaccard_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Distance of every left-right pair sharing a gram, unfiltered."""
-    return sim.with_distance(sim.pair_overlap(sim.candidate_pairs(_profile(spark, folder))))
+    return sim.with_distance(sim.pair_overlap(_side_entries(spark, folder)))
 
 
 # ----------------------------------------------------------------- joins
