@@ -10,7 +10,6 @@ for cross-checking against another engine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from joinwright.functions.predicates import score_condition, student_condition
 from joinwright.functions.text import replicated_layout, shuffle_layout
