@@ -187,9 +187,18 @@ def _prefix_tokens(tokens: DataFrame, max_distance, keys: tuple[str, ...]) -> Da
     Token frequencies are a grouped count (one row per distinct token);
     ties are broken by the token itself, so the order is total and global.
     """
-    a, b = min_similarity(max_distance)
     freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = tokens.join(freq, ["gram", "k"], "inner")
+    return _prefix_by(tokens, freq, max_distance, keys)
+
+
+def _prefix_by(tokens: DataFrame, freq: DataFrame, max_distance, keys: tuple[str, ...],
+               missing_frequency: int | None = None) -> DataFrame:
+    """Prefix tokens under the order (frequency in ``freq``, gram, k)."""
+    a, b = min_similarity(max_distance)
+    how = "inner" if missing_frequency is None else "left"
+    ranked = tokens.join(freq, ["gram", "k"], how)
+    if missing_frequency is not None:
+        ranked = ranked.fillna(missing_frequency, subset=["_f"])
     order = Window.partitionBy(*keys, "eid").orderBy("_f", "gram", "k")
     ranked = ranked.withColumn("_pos", F.row_number().over(order))
     needed = F.col("size") - F.floor((F.lit(a) * F.col("size") + F.lit(b - 1)) / F.lit(b)) + F.lit(1)
@@ -378,3 +387,51 @@ def nearest_pairs(pairs: DataFrame) -> DataFrame:
     scored = pairs.withColumn("_ratio", ratio)
     best = scored.groupBy("x").agg(F.max("_ratio").alias("_best"))
     return scored.join(best, "x", "inner").where(F.col("_ratio") == F.col("_best")).select(*PAIR_COLUMNS)
+
+
+# ---------------------------------------------------------------- static index
+
+class StaticIndex:
+    """A prefix-filter index of a fixed left list, for matching arriving right entries.
+
+    The token order is fixed by the left list alone: frequency among left
+    entries (0 for tokens the left list lacks), then the token.  Any fixed
+    total order keeps prefix filtering exact, so each batch of right
+    entries is matched against the stored left prefixes and token sets
+    without touching the rest of the left list.
+    """
+
+    def __init__(self, entries: DataFrame, freq: DataFrame, prefix: DataFrame, sets: DataFrame,
+                 q: int, max_distance) -> None:
+        self.entries = entries    # xid, x
+        self.freq = freq          # gram, k, _f
+        self.prefix = prefix      # gram, k, xid, sx
+        self.sets = sets          # xid, tx
+        self.q = q
+        self.max_distance = max_distance
+
+    @classmethod
+    def build(cls, left: DataFrame, q: int = 2, max_distance=0.15, column: str = "entry") -> "StaticIndex":
+        """The index tables as lazy DataFrames (stage them to reuse across batches)."""
+        indexed = index_entries(_side(left, column).where(F.length("entry") >= q))
+        tokens = _tokens(indexed_profile(indexed, q, ()), ())
+        freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
+        prefix = _prefix_by(tokens, freq, max_distance, ()).select(
+            "gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx")
+        )
+        sets = _token_sets(tokens, ()).select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
+        entries = indexed.select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
+        return cls(entries, freq, prefix, sets, q, max_distance)
+
+    def match(self, right: DataFrame, column: str = "entry", chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+        """Pairs of the left list and ``right`` within the band: ``x, y, common, union_size, distance``."""
+        indexed = index_entries(_side(right, column).where(F.length("entry") >= self.q))
+        tokens = _tokens(indexed_profile(indexed, self.q, ()), ())
+        prefix = _prefix_by(tokens, self.freq, self.max_distance, (), missing_frequency=0)
+        rp = prefix.select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
+        cand = chunked_pair_join(self.prefix, rp, ["gram", "k"], chunk_size)
+        cand = cand.where(_length_ok("sx", "sy", self.max_distance)).select("xid", "yid", "sx", "sy").distinct()
+        right_sets = _token_sets(tokens, ()).select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
+        right_dim = indexed.select(F.col("eid").alias("yid"), F.col("entry").alias("y"))
+        verified = _verify(cand, self.sets, right_sets, self.max_distance, keep_zero=False)
+        return name_pairs(verified, self.entries, right_dim)

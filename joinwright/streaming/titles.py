@@ -3,9 +3,9 @@
 Right lines stream in as ``(file_name, line_no, line)`` rows.  They are
 cleaned like any entry and deduplicated with streaming ``dropDuplicates``
 (state: one row per right entry seen), so an entry arriving on several
-lines is matched once.  Each micro-batch of new right entries is joined to
-the left list with the exact prefix-filtered join and written once per
-batch id.
+lines is matched once.  The left list is indexed once (prefix tokens under
+a fixed token order, token sets); each micro-batch of new right entries is
+matched against that index exactly and written once per batch id.
 """
 
 from __future__ import annotations
@@ -14,30 +14,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinwright.functions.text import strip_controls
-from joinwright.operators.similarity import jaccard_join
+from joinwright.operators.similarity import StaticIndex
+from joinwright.plans.stages import staged
 from joinwright.streaming.batches import batch_writer, read_batches
 
 LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 PAIR_SCHEMA = "x STRING, y STRING, common BIGINT, union_size BIGINT, distance DOUBLE"
 
 
+def build_left_index(spark: SparkSession, left: DataFrame, index_dir: str, q: int = 2,
+                     max_distance=0.15) -> StaticIndex:
+    """Stage the left list's prefix index once; later runs reuse the committed tables."""
+    lazy = StaticIndex.build(left, q, max_distance)
+    parts = {}
+    for name in ("entries", "freq", "prefix", "sets"):
+        parts[name] = staged(spark, f"{index_dir.rstrip('/')}/{name}", lambda name=name: getattr(lazy, name))
+    return StaticIndex(parts["entries"], parts["freq"], parts["prefix"], parts["sets"], q, max_distance)
+
+
 def run_entry_stream(spark: SparkSession, left: DataFrame, source_dir: str, checkpoint_dir: str, output_dir: str,
                      q: int = 2, max_distance=0.15, files_per_trigger: int = 1) -> None:
-    """Match every newly arrived right entry against ``left`` (column ``entry``)."""
+    """Match every newly arrived right entry against ``left`` (column ``entry``).
+
+    The left list's index is staged beside the checkpoint, so a restarted
+    stream and every micro-batch reuse it; a batch costs work proportional
+    to its new entries and their candidates.
+    """
+    index = build_left_index(spark, left, checkpoint_dir.rstrip("/") + "_left_index", q, max_distance)
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     fresh = (
         lines.select(strip_controls(F.col("line")).alias("entry"))
         .where(F.length("entry") >= q)
         .dropDuplicates(["entry"])
     )
-    left_entries = left.select("entry").distinct()
-
-    def match(batch: DataFrame) -> DataFrame:
-        return jaccard_join(left_entries, batch, q, max_distance)
-
     query = (
         fresh.writeStream.outputMode("append")
-        .foreachBatch(batch_writer(output_dir, match))
+        .foreachBatch(batch_writer(output_dir, index.match))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
