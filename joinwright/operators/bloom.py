@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwright.functions.predicates import score_condition, student_condition
@@ -145,23 +145,18 @@ def semi_join(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
 
 @dataclass
 class BloomJoinResult:
-    """Rows of a Bloom-pruned join and the pass counts observed while computing them."""
+    """Rows of a Bloom-pruned join and the pruned sides they were joined from."""
 
     rows: DataFrame
-    observations: dict[str, Observation]
+    probed: dict[str, DataFrame]
 
     def pass_counts(self) -> dict[str, int]:
-        """Rows of each probed side that passed the other side's filter.
+        """Rows of each probed side that pass the other side's filter.
 
-        Available once an action has run on :attr:`rows`.
+        One count per side over the pruned key column only; the filters are
+        the same ones the join used.
         """
-        return {side: int(obs.get.get("passing", 0)) for side, obs in self.observations.items()}
-
-
-def _probe_counted(df: DataFrame, key: str, bloom: BloomFilter, side: str, observations: dict) -> DataFrame:
-    obs = Observation(f"bloom_{side}")
-    observations[side] = obs
-    return probe(df, key, bloom).observe(obs, F.count(F.lit(1)).alias("passing"))
+        return {side: df.count() for side, df in self.probed.items()}
 
 
 def bloom_join(
@@ -184,23 +179,23 @@ def bloom_join(
       side's predicate.
 
     Pruning never changes the rows: the join is exact and both predicates
-    apply.  The count of rows passing each filter is observed during the
-    same scan (before the side's own predicate, which the observation keeps
-    from being pushed below it).
+    apply (in the same scan stage as the probe).
     """
-    observations: dict[str, Observation] = {}
+    probed: dict[str, DataFrame] = {}
     right_filter = build(right, on, preset, right_where if filter_qualifying else None)
-    probed_left = _probe_counted(left, on, right_filter, left_name, observations)
+    probed_left = probe(left, on, right_filter)
+    probed[left_name] = probe(left.select(on), on, right_filter)
     if two_sided:
         left_filter = build(left, on, preset, left_where if filter_qualifying else None)
-        probed_right = _probe_counted(right, on, left_filter, right_name, observations)
+        probed_right = probe(right, on, left_filter)
+        probed[right_name] = probe(right.select(on), on, left_filter)
     else:
         probed_right = right
     if left_where is not None:
         probed_left = probed_left.where(left_where)
     if right_where is not None:
         probed_right = probed_right.where(right_where)
-    return BloomJoinResult(probed_left.join(probed_right, on, "inner"), observations)
+    return BloomJoinResult(probed_left.join(probed_right, on, "inner"), probed)
 
 
 def preset_join(student: DataFrame, score: DataFrame, preset: str, on: str = "id") -> BloomJoinResult:

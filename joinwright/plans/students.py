@@ -167,7 +167,7 @@ def bloom_join_filtered(spark: SparkSession, folder: str, preset: str = "v6") ->
 
 
 def bloom_join_result(spark: SparkSession, folder: str, preset: str, two_sided: bool, qualifying: bool) -> bloom.BloomJoinResult:
-    """Rows and observed pass counts of a Bloom-pruned student-score join."""
+    """Rows and pass counts of a Bloom-pruned student-score join."""
     result = bloom.bloom_join(
         _student(spark, folder),
         _score(spark, folder),
@@ -180,7 +180,7 @@ def bloom_join_result(spark: SparkSession, folder: str, preset: str, two_sided:
         left_name="student",
         right_name="score",
     )
-    return bloom.BloomJoinResult(result.rows.select(*JOINED_COLUMNS), result.observations)
+    return bloom.BloomJoinResult(result.rows.select(*JOINED_COLUMNS), result.probed)
 
 
 def _bloom_slots_sql(preset: str, side: str, table: str, where: str) -> str:
