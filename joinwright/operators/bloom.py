@@ -330,3 +330,26 @@ __all__ = [
     "primes_of",
     "probe_flag",
 ]
+
+
+def fill_report(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
+    """Fill of each preset's probed filters, with expected and measured false-positive rates."""
+    names = list(presets or PRESETS)
+    spark = student.sparkSession
+    # One row per preset: a table bounded by the preset list, safe to broadcast.
+    shapes = spark.createDataFrame(
+        [(n, max(PRESETS[n]), len(PRESETS[n])) for n in names], "preset string, slots bigint, hashes int"
+    )
+    counts = pass_counts(student, score, names, on).join(F.broadcast(shapes), "preset")
+    fill = F.col("slots_set").cast("double") / F.col("slots").cast("double")
+    absent = F.col("rows_in") - F.col("rows_matching")
+    return counts.select(
+        "preset",
+        "side",
+        "slots",
+        "hashes",
+        "slots_set",
+        fill.alias("fill"),
+        F.pow(fill, F.col("hashes")).alias("expected_fp_rate"),
+        F.when(absent > 0, F.col("false_positives").cast("double") / absent.cast("double")).alias("measured_fp_rate"),
+    )

@@ -257,3 +257,30 @@ def bloom_semi_join(spark: SparkSession, folder: str, preset: str = "v6") -> Dat
     score = _score(spark, folder)
     bits = bloom.build(score, "id", preset, score_condition())
     return bloom.semi_join(_student(spark, folder), "id", bits)
+
+
+def _preset_shapes_sql() -> str:
+    return ", ".join(f"('{name}', {max(primes)}, {len(primes)})" for name, primes in bloom.PRESETS.items())
+
+
+BLOOM_FILL_REPORT_SQL = f"""
+WITH pc AS ({BLOOM_PASS_COUNTS_SQL}),
+shape(preset, slots, hashes) AS (VALUES {_preset_shapes_sql()})
+SELECT pc.preset, pc.side, shape.slots::BIGINT AS slots, shape.hashes::INTEGER AS hashes, pc.slots_set,
+       pc.slots_set / shape.slots AS fill,
+       pow(pc.slots_set / shape.slots, shape.hashes) AS expected_fp_rate,
+       CASE WHEN pc.rows_in > pc.rows_matching
+            THEN pc.false_positives / (pc.rows_in - pc.rows_matching) END AS measured_fp_rate
+FROM pc JOIN shape USING (preset)
+"""
+
+
+def bloom_fill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How full each preset's filters are and the false-positive rate that implies.
+
+    ``expected_fp_rate = fill ** hashes`` is the chance that every slot of a
+    key absent from the building side is set, treating slots as independent;
+    ``measured_fp_rate`` is the share of probed rows without a partner that
+    still passed.  A preset whose filters are nearly full prunes nothing.
+    """
+    return bloom.fill_report(_student(spark, folder), _score(spark, folder))

@@ -24,6 +24,7 @@ CASES = [
     ("bloom_filter_bits", S.BLOOM_FILTER_BITS_SQL),
     ("bloom_pass_counts", S.BLOOM_PASS_COUNTS_SQL),
     ("bloom_false_positives", S.BLOOM_FALSE_POSITIVES_SQL),
+    ("bloom_fill_report", S.BLOOM_FILL_REPORT_SQL),
 ]
 
 
