@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joinwright.operators.ordered import running_aggregate
+from joinwright.operators.ordered import rank_within_groups, running_aggregate
 from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join
 
 SCORES = ("s1", "s2", "s3")
@@ -122,3 +122,26 @@ def history_join(students: DataFrame, updates: DataFrame, chunk_size: int = DEFA
     people = students.select("id", "name", "year")
     joined = chunked_pair_join(people, revisions, "id", chunk_size)
     return joined.select("id", "name", "year", "update_id", *SCORES, "updated_at")
+
+
+def revision_history(updates: DataFrame) -> DataFrame:
+    """Each distinct revision with the change from the id's previous one.
+
+    Revisions of an id are ordered by event time, then revision id.  The
+    previous revision is found by ranking within ids (range-split, so the
+    hot id is spread over several tasks) and joining each revision to the
+    one ranked just before it on ``(id, rank)``, a key with no skew.
+    Returns ``id, update_id, updated_at, s1, s2, s3, previous_update_id,
+    d1, d2, d3``; the first revision of an id has null previous values.
+    """
+    rows = distinct_updates(updates).select("id", "update_id", "updated_at", *SCORES)
+    ranked = rank_within_groups(rows, ["id"], ["updated_at", "update_id"], out="_rank")
+    previous = ranked.select(
+        "id",
+        (F.col("_rank") + 1).alias("_rank"),
+        F.col("update_id").alias("previous_update_id"),
+        *(F.col(s).alias(f"_p{s}") for s in SCORES),
+    )
+    joined = ranked.join(previous, ["id", "_rank"], "left")
+    deltas = [(F.col(s) - F.col(f"_p{s}")).alias(f"d{s[1:]}") for s in SCORES]
+    return joined.select("id", "update_id", "updated_at", *SCORES, "previous_update_id", *deltas)

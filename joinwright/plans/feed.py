@@ -116,3 +116,20 @@ def score_upsert_merge(spark: SparkSession, folder: str, table_root: str | None
     root = table_root or stable_work_dir(spark, "merged-scores", folder)
     version = publish_merged_scores(spark, folder, root)
     return VersionedTable(spark, root).read(version)
+
+
+SCORE_REVISION_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM score_updates),
+h AS (
+  SELECT id, update_id, updated_at, s1, s2, s3,
+         lag(update_id) OVER w AS previous_update_id,
+         lag(s1) OVER w AS p1, lag(s2) OVER w AS p2, lag(s3) OVER w AS p3
+  FROM u WINDOW w AS (PARTITION BY id ORDER BY updated_at, update_id)
+)
+SELECT id, update_id, updated_at, s1, s2, s3, previous_update_id, s1 - p1 AS d1, s2 - p2 AS d2, s3 - p3 AS d3 FROM h
+"""
+
+
+def score_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct revision with its id's previous revision and the score changes."""
+    return upd.revision_history(_updates(spark, folder))
