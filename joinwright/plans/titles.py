@@ -285,3 +285,21 @@ def match_classifier(spark: SparkSession, folder: str) -> DataFrame:
     left, right = _sides(spark, folder)
     candidates = sim.jaccard_join(left, right, 2, CANDIDATE_MAX_DISTANCE, keep_zero=True).select("x", "y")
     return score_pairs(model, candidates)
+
+
+def title_family_report(spark: SparkSession, folder: str, max_distance=MAX_DISTANCE) -> DataFrame:
+    """Per cluster of near-duplicate titles: its size, members per side and source files.
+
+    ``cluster, size, left_entries, right_entries, files, lines``: members on
+    the left and right lists (an entry on both counts on each), the distinct
+    files holding a member line, and the number of member lines.
+    """
+    clusters = similar_entry_clusters(spark, folder, max_distance)
+    scanned = ent.scan_entries(_lines(spark, folder))
+    members = scanned.join(clusters.select("entry", "cluster", "size"), "entry", "inner")
+    return members.groupBy("cluster", "size").agg(
+        F.countDistinct(F.when(F.col("side") == "left", F.col("entry"))).alias("left_entries"),
+        F.countDistinct(F.when(F.col("side") == "right", F.col("entry"))).alias("right_entries"),
+        F.countDistinct("file_name").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+    )

@@ -174,3 +174,14 @@ def test_match_classifier_beats_chance_on_held_out_pairs(spark):
     scored = score_pairs(model, test, key=("pair_id",)).join(test.select("pair_id", F.col("same").alias("truth")), "pair_id")
     accuracy = scored.where(F.col("same") == F.col("truth")).count() / scored.count()
     assert accuracy >= 0.8
+
+
+def test_family_report_agrees_with_clusters(spark):
+    folder = data("sf0.001")
+    clusters = T.similar_entry_clusters(spark, folder)
+    report = T.title_family_report(spark, folder).collect()
+    sizes = {r["cluster"]: r["size"] for r in clusters.select("cluster", "size").distinct().collect()}
+    assert {r["cluster"]: r["size"] for r in report} == sizes
+    for r in report:
+        assert r["left_entries"] + r["right_entries"] >= r["size"]
+        assert r["lines"] >= r["size"] and r["files"] >= 1
