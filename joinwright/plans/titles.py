@@ -37,7 +37,7 @@ def _profile(spark: SparkSession, folder: str, q: int = 2) -> DataFrame:
     return sim.qgram_profile(ent.side_entries(_lines(spark, folder), q), q)
 
 
-# Reference SQL pieces: clean entries per side and their q-gram profiles.
+# Cross-check SQL pieces: clean entries per side, their q-gram profiles and pair overlaps.
 def _entries_cte(q: int) -> str:
     return rf"""
 WITH cleaned AS (

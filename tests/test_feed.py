@@ -22,12 +22,12 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_sql(spark, folder, name, sql):
     assert_same(getattr(M, name)(spark, data(folder)), sql, data(folder), TABLES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_merge_matches_reference_and_reruns_leave_the_table(spark, scratch, folder):
+def test_merge_matches_sql_and_reruns_leave_the_table(spark, scratch, folder):
     root = f"{scratch}/scores"
     first = M.publish_merged_scores(spark, data(folder), root)
     second = M.publish_merged_scores(spark, data(folder), root)

@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_sql(spark, folder, name, sql):
     assert_same(getattr(I, name)(spark, data(folder)), sql, data(folder), ["csv_lines"])
 
 

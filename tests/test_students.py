@@ -1,4 +1,4 @@
-"""Roster and score queries against reference SQL, on clean and odd tables."""
+"""Roster and score queries against SQL statements of their results, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_sql(spark, folder, name, sql):
     assert_same(getattr(S, name)(spark, data(folder)), sql, data(folder), TABLES)
 
 

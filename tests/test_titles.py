@@ -1,4 +1,4 @@
-"""Similarity-join queries: reference SQL, brute force and edge cases."""
+"""Similarity-join queries: SQL statements of the results, brute force and edge cases."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_sql(spark, folder, name, sql):
     assert_same(getattr(T, name)(spark, data(folder)), sql, data(folder), ["entry_lines", "pair_labels"])
 
 
