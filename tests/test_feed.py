@@ -49,6 +49,7 @@ def _ts(h, m=0):
 
 
 def test_late_revision_never_replaces_a_newer_one(spark):
+    # Made up for the test: a late revision, its redelivered copy and a null score.
     rows = [
         (1, 7, 90, 90, 90, _ts(10), _ts(10), "portal"),
         (2, 7, 50, 50, 50, _ts(8), _ts(12), "batch"),

@@ -27,6 +27,7 @@ def _lines(spark, rows):
 
 
 def test_reasons_of_malformed_lines(spark):
+    # Made up for the test: deliberately malformed CSV lines next to good ones.
     rows = [
         ("student.csv", 1, "id,name,year"),
         ("student.csv", 2, ""),
@@ -62,6 +63,7 @@ def test_reasons_of_malformed_lines(spark):
 
 
 def test_strict_load_names_the_bad_line(spark):
+    # Made up for the test: a score line missing a field.
     rows = [("student.csv", 1, "1,A,1990"), ("score.csv", 1, "1,81,82"), ("score.csv.bak", 1, "junk")]
     with pytest.raises(csv_input.MalformedLineError, match="score.csv"):
         csv_input.strict_rows(_lines(spark, rows))
