@@ -121,6 +121,29 @@ def build(df: DataFrame, key: str, preset: str | Sequence[int], where: Column |
     return BloomFilter(primes, words)
 
 
+def build_many(df: DataFrame, key: str, specs: dict[str, tuple[Sequence[int], Column | None]]) -> dict[str, BloomFilter]:
+    """Several filters over one table from a single scan.
+
+    ``specs`` maps a filter name to its primes and optional row condition.
+    Every row contributes ``(name, slot)`` for each filter it belongs to;
+    one grouped ``bit_or`` over ``(name, word)`` builds all word tables.
+    """
+    parts = []
+    for name, (primes, where) in specs.items():
+        member = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+        for p in primes:
+            slot = F.pmod(F.col(key), F.lit(int(p))).cast("bigint")
+            parts.append(F.when(member & F.col(key).isNotNull(), F.struct(F.lit(name).alias("f"), slot.alias("slot"))))
+    entries = df.select(F.explode(F.array(*parts)).alias("_e")).where(F.col("_e").isNotNull())
+    words = entries.groupBy(
+        F.col("_e.f").alias("f"), F.shiftright(F.col("_e.slot"), 6).alias("word")
+    ).agg(F.bit_or(_shl(F.lit(1).cast("bigint"), F.col("_e.slot").bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+    return {
+        name: BloomFilter(primes_of(primes), words.where(F.col("f") == F.lit(name)).select("word", "bits"))
+        for name, (primes, _) in specs.items()
+    }
+
+
 def probe(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     """Rows of ``df`` whose key has all slots set in ``bloom``.
 
@@ -217,14 +240,27 @@ def preset_join(student: DataFrame, score: DataFrame, preset: str, on: str = "id
 
 def preset_filters(student: DataFrame, score: DataFrame, preset: str, on: str = "id"):
     """(probed side, probed rows, filter, building rows) for every probe of a preset."""
-    mode, qualifying = PRESET_MODES[preset]
-    s_where = student_condition() if qualifying else None
-    c_where = score_condition() if qualifying else None
-    score_build = score.where(c_where) if c_where is not None else score
-    student_build = student.where(s_where) if s_where is not None else student
-    out = [("student", student, build(score, on, preset, c_where), score_build)]
-    if mode == "two_sided":
-        out.append(("score", score, build(student, on, preset, s_where), student_build))
+    return all_preset_filters(student, score, [preset], on)
+
+
+def all_preset_filters(student: DataFrame, score: DataFrame, presets: Sequence[str], on: str = "id"):
+    """Every probe of the given presets: ``(preset, probed side, probed rows, filter, building rows)``.
+
+    Filters built from the same table share one scan of it.
+    """
+    s_where, c_where = student_condition(), score_condition()
+    score_specs = {n: (PRESETS[n], c_where if PRESET_MODES[n][1] else None) for n in presets}
+    student_specs = {
+        n: (PRESETS[n], s_where if PRESET_MODES[n][1] else None) for n in presets if PRESET_MODES[n][0] == "two_sided"
+    }
+    from_score = build_many(score, on, score_specs)
+    from_student = build_many(student, on, student_specs) if student_specs else {}
+    out = []
+    for n in presets:
+        qualifying = PRESET_MODES[n][1]
+        out.append((n, "student", student, from_score[n], score.where(c_where) if qualifying else score))
+        if n in from_student:
+            out.append((n, "score", score, from_student[n], student.where(s_where) if qualifying else student))
     return out
 
 
@@ -234,10 +270,9 @@ def filter_bits(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
     ``side`` names the rows the filter was built from.
     """
     parts = []
-    for preset in presets or PRESETS:
-        for probed_side, _, bloom, _ in preset_filters(student, score, preset, on):
-            built_from = "score" if probed_side == "student" else "student"
-            parts.append(bloom.set_slots().select(F.lit(preset).alias("preset"), F.lit(built_from).alias("side"), "slot"))
+    for preset, probed_side, _, bloom, _ in all_preset_filters(student, score, list(presets or PRESETS), on):
+        built_from = "score" if probed_side == "student" else "student"
+        parts.append(bloom.set_slots().select(F.lit(preset).alias("preset"), F.lit(built_from).alias("side"), "slot"))
     return _union_all(parts)
 
 
@@ -259,50 +294,69 @@ def probe_flag(df: DataFrame, key: str, bloom: BloomFilter, name: str = "_passes
 def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
     """How much each preset prunes, per probed side.
 
-    ``rows_matching`` counts probed rows whose key is among the building
-    keys (an exact semi-join), so ``false_positives`` is exact.  Each probed
-    side is scanned once: the pass flag and the match flag are columns and
-    one aggregate counts them.
+    Each probed table is scanned once: every preset's pass test is a flag
+    column (broadcast word lookups in one stage), the exact matches are
+    flags from joins with the building side's distinct keys (all keys, and
+    keys of qualifying rows), and one aggregate counts them all.
+    ``rows_matching`` is an exact semi-join count, so ``false_positives`` is
+    exact.
     """
+    names = list(presets or PRESETS)
+    sides = {
+        "student": (student, score, score_condition()),
+        "score": (score, student, student_condition()),
+    }
     parts = []
-    for preset in presets or PRESETS:
-        for side, probed, bloom, building in preset_filters(student, score, preset, on):
-            keys = building.select(on).distinct().withColumn("_matches", F.lit(True))
-            flagged = probe_flag(probed.select(on), on, bloom).join(keys, on, "left")
-            counts = flagged.agg(
-                F.count(F.lit(1)).alias("rows_in"),
-                F.count_if(F.col("_passes")).alias("rows_passing"),
-                F.count_if(F.coalesce(F.col("_matches"), F.lit(False))).alias("rows_matching"),
-            )
-            both = counts.unionByName(bloom.slots_set(), allowMissingColumns=True).agg(
-                *(F.max(c).alias(c) for c in ("rows_in", "rows_passing", "rows_matching", "slots_set"))
-            )
-            parts.append(
-                both.select(
-                    F.lit(preset).alias("preset"),
-                    F.lit(side).alias("side"),
-                    "rows_in",
-                    "rows_passing",
-                    "rows_matching",
-                    (F.col("rows_passing") - F.col("rows_matching")).alias("false_positives"),
-                    "slots_set",
-                )
-            )
-    return _union_all(parts)
+    for side, (probed, building, condition) in sides.items():
+        relevant = [n for n in names if side == "student" or PRESET_MODES[n][0] == "two_sided"]
+        if not relevant:
+            continue
+        flags = probed.select(on)
+        all_keys = building.select(on).distinct().withColumn("_match_all", F.lit(True))
+        qualifying_keys = building.where(condition).select(on).distinct().withColumn("_match_qualifying", F.lit(True))
+        flags = flags.join(all_keys, on, "left").join(qualifying_keys, on, "left")
+        specs = {n: (PRESETS[n], condition if PRESET_MODES[n][1] else None) for n in relevant}
+        filters = build_many(building, on, specs)
+        for n in relevant:
+            flags = probe_flag(flags, on, filters[n], name=f"_pass_{n}")
+        counts = [F.count(F.lit(1)).alias("rows_in")]
+        for n in relevant:
+            matched = "_match_qualifying" if PRESET_MODES[n][1] else "_match_all"
+            counts.append(F.count_if(F.col(f"_pass_{n}")).alias(f"_p_{n}"))
+            counts.append(F.count_if(F.coalesce(F.col(matched), F.lit(False))).alias(f"_m_{n}"))
+        per_preset = F.explode(F.array(*(
+            F.struct(F.lit(n).alias("preset"), F.col(f"_p_{n}").alias("rows_passing"), F.col(f"_m_{n}").alias("rows_matching"))
+            for n in relevant
+        ))).alias("_r")
+        rows = flags.agg(*counts).select("rows_in", per_preset).select(
+            F.col("_r.preset").alias("preset"), F.lit(side).alias("side"), "rows_in", "_r.rows_passing", "_r.rows_matching"
+        )
+        # One row per preset: set slots of the filter each preset probed this side with.
+        fills = _union_all([filters[n].slots_set().select(F.lit(n).alias("preset"), "slots_set") for n in relevant])
+        parts.append(rows.join(F.broadcast(fills), "preset"))
+    out = _union_all(parts)
+    return out.select(
+        "preset",
+        "side",
+        "rows_in",
+        "rows_passing",
+        "rows_matching",
+        (F.col("rows_passing") - F.col("rows_matching")).alias("false_positives"),
+        "slots_set",
+    )
 
 
 def false_positives(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
     """Probed keys that pass a filter although no building row has them."""
     parts = []
-    for preset in presets or PRESETS:
-        for side, probed, bloom, building in preset_filters(student, score, preset, on):
-            keys = building.select(on).distinct()
-            slipped = probe(probed.select(on), on, bloom).join(keys, on, "left_anti")
-            parts.append(
-                slipped.groupBy(on)
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(preset).alias("preset"), F.lit(side).alias("side"), F.col(on).alias("id"), "rows")
-            )
+    for preset, side, probed, bloom, building in all_preset_filters(student, score, list(presets or PRESETS), on):
+        keys = building.select(on).distinct()
+        slipped = probe(probed.select(on), on, bloom).join(keys, on, "left_anti")
+        parts.append(
+            slipped.groupBy(on)
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(preset).alias("preset"), F.lit(side).alias("side"), F.col(on).alias("id"), "rows")
+        )
     return _union_all(parts)
 
 
