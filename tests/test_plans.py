@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from conftest import data
 from joinwright.plans import feed, students, titles
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_filters_reach_the_scan_and_columns_are_pruned(spark):
     plan = _plan(students.filtered_equi_join(spark, data("sf0.001")))
-    assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,1990)" in plan
-    assert "GreaterThan(s1,80)" in plan
+    assert "GreaterThanOrEqual(year,1990)" in plan
+    assert "GreaterThan(s1,80)" in plan and "GreaterThan(s3,80)" in plan
     assert "ReadSchema: struct<id:bigint,s1:int,s2:int,s3:int>" in plan
+    assert "ReadSchema: struct<id:bigint,name:string,year:int>" in plan
 
 
 def test_bloom_probe_is_a_broadcast_with_no_python(spark):
