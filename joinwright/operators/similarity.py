@@ -81,22 +81,24 @@ def gram_frequency(profile: DataFrame) -> DataFrame:
     return counts.withColumn("candidate_pairs", F.col("left_entries") * F.col("right_entries"))
 
 
-def index_entries(entries: DataFrame) -> DataFrame:
+def index_entries(entries: DataFrame, hashed: bool = True) -> DataFrame:
     """Add ``eid``, a 64-bit id per distinct ``entry`` string.
 
     The id is ``xxhash64`` of the string, so every task computes it alone
     and shuffles carry 8 bytes instead of a title.  One aggregate over the
     distinct entries checks that no two strings share an id; if any do, ids
     come from ``monotonically_increasing_id`` over the distinct strings,
-    checkpointed so that retries see the same ids.
+    checkpointed so that retries see the same ids (``hashed=False`` asks
+    for those directly).
     """
-    hashed = entries.withColumn("eid", F.xxhash64("entry"))
-    clash = (
-        hashed.select("eid", "entry").distinct().groupBy("eid").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).limit(1).collect()
-    )
-    if not clash:
-        return hashed
+    if hashed:
+        with_ids = entries.withColumn("eid", F.xxhash64("entry"))
+        clash = (
+            with_ids.select("eid", "entry").distinct().groupBy("eid").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).limit(1).collect()
+        )
+        if not clash:
+            return with_ids
     ensure_checkpoint_dir(entries.sparkSession)
     dense = entries.select("entry").distinct().withColumn("eid", F.monotonically_increasing_id()).checkpoint()
     return entries.join(dense, "entry", "inner")

@@ -185,3 +185,13 @@ def test_family_report_agrees_with_clusters(spark):
     for r in report:
         assert r["left_entries"] + r["right_entries"] >= r["size"]
         assert r["lines"] >= r["size"] and r["files"] >= 1
+
+
+def test_dense_ids_are_unique_and_stable(spark):
+    values = ["ab", "abc", "ab", "a\U0001F600b", "zz"]
+    rows = spark.createDataFrame([("left", v) for v in values] + [("right", "ab")], "side string, entry string")
+    dense = sim.index_entries(rows, hashed=False)
+    ids = {(r["entry"], r["eid"]) for r in dense.collect()}
+    assert len({e for e, _ in ids}) == len(ids) == 4
+    assert dense.count() == rows.count()
+    assert sorted(tuple(r) for r in dense.collect()) == sorted(tuple(r) for r in dense.collect())
