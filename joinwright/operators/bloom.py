@@ -407,3 +407,91 @@ def fill_report(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
         F.pow(fill, F.col("hashes")).alias("expected_fp_rate"),
         F.when(absent > 0, F.col("false_positives").cast("double") / absent.cast("double")).alias("measured_fp_rate"),
     )
+
+
+def _is_prime(n: int) -> bool:
+    """Deterministic Miller-Rabin for 64-bit integers."""
+    if n < 2:
+        return False
+    small = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+    for p in small:
+        if n % p == 0:
+            return n == p
+    d, r = n - 1, 0
+    while d % 2 == 0:
+        d, r = d // 2, r + 1
+    for a in small:
+        x = pow(a, d, n)
+        if x in (1, n - 1):
+            continue
+        for _ in range(r - 1):
+            x = pow(x, 2, n)
+            if x == n - 1:
+                break
+        else:
+            return False
+    return True
+
+
+def design_primes(keys: int, target_fp: float) -> tuple[int, ...]:
+    """Primes for ``keys`` distinct keys at false-positive rate ``target_fp``.
+
+    Slots ``m = ceil(-n ln p / ln(2)^2)`` and hashes ``k = round(m / n ln 2)``
+    (at least 1); the primes are the smallest prime at or above ``m``, which
+    sets the array length, and the ``k - 1`` largest primes below it.
+    """
+    import math
+
+    n = max(int(keys), 1)
+    m = max(int(math.ceil(-n * math.log(target_fp) / (math.log(2) ** 2))), 2)
+    k = max(1, int(round(m / n * math.log(2))))
+    top = m
+    while not _is_prime(top):
+        top += 1
+    primes = [top]
+    candidate = top - 1
+    while len(primes) < k and candidate > 1:
+        if _is_prime(candidate):
+            primes.append(candidate)
+        candidate -= 1
+    return tuple(primes)
+
+
+def sizing_report(student: DataFrame, score: DataFrame, target_fp: float = 0.01, on: str = "id") -> DataFrame:
+    """Filters sized for ``target_fp`` from each side's distinct keys, with the rate they achieve.
+
+    One row per probed side: ``side, keys, target_fp, slots, hashes, primes,
+    expected_fp, measured_fp, broadcastable``.  ``expected_fp`` is
+    ``(1 - exp(-k n / m)) ** k``; ``measured_fp`` is the share of probed rows
+    without a partner that pass, measured by building the designed filter
+    and probing the other table once.  Designs too large to broadcast are
+    reported without a measurement.
+    """
+    import math
+
+    spark = student.sparkSession
+    parts = []
+    for side, probed, building in (("student", student, score), ("score", score, student)):
+        keys = building.select(on).distinct().count()
+        primes = design_primes(keys, target_fp)
+        slots, hashes = max(primes), len(primes)
+        expected = (1 - math.exp(-hashes * max(keys, 1) / slots)) ** hashes
+        fits = (slots + 63) // 64 <= MAX_WORDS
+        measured = None
+        if fits:
+            bf = build(building, on, primes)
+            flagged = probe_flag(probed.select(on), on, bf).join(
+                building.select(on).distinct().withColumn("_match", F.lit(True)), on, "left"
+            )
+            row = flagged.agg(
+                F.count_if(F.col("_passes") & F.col("_match").isNull()).alias("fp"),
+                F.count_if(F.col("_match").isNull()).alias("absent"),
+            ).first()
+            measured = row["fp"] / row["absent"] if row["absent"] else None
+        parts.append((side, keys, float(target_fp), slots, hashes, list(primes), expected, measured, fits))
+    schema = (
+        "side string, keys bigint, target_fp double, slots bigint, hashes int, primes array<bigint>, "
+        "expected_fp double, measured_fp double, broadcastable boolean"
+    )
+    # Two summary rows computed from distributed counts and probes.
+    return spark.createDataFrame(parts, schema)

@@ -284,3 +284,13 @@ def bloom_fill_report(spark: SparkSession, folder: str) -> DataFrame:
     still passed.  A preset whose filters are nearly full prunes nothing.
     """
     return bloom.fill_report(_student(spark, folder), _score(spark, folder))
+
+
+def bloom_preset_sizing(spark: SparkSession, folder: str, target_fp: float = 0.01) -> DataFrame:
+    """Bloom filters sized for a target false-positive rate, and the rate they reach.
+
+    For each probed side the design follows from the distinct keys of the
+    other side; the designed filter is then built and probed on the tables,
+    so ``measured_fp`` shows whether the design holds on this data.
+    """
+    return bloom.sizing_report(_student(spark, folder), _score(spark, folder), target_fp)

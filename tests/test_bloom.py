@@ -38,3 +38,21 @@ def test_join_is_exact_whatever_the_preset(spark):
     for preset in bloom.PRESETS:
         result = bloom.bloom_join(left, right, "id", preset, two_sided=preset != "v1")
         assert result.rows.count() == exact
+
+
+def test_designed_primes_are_prime_and_sized(spark):
+    primes = bloom.design_primes(1000, 0.01)
+    assert all(p > 1 and all(p % d for d in range(2, int(p ** 0.5) + 1)) for p in primes)
+    assert max(primes) >= 9585 and len(primes) == 7
+    assert len(set(primes)) == len(primes)
+
+
+def test_sizing_report_reaches_its_target(spark):
+    from conftest import data
+    from joinwright.plans import students
+
+    rows = {r["side"]: r for r in students.bloom_preset_sizing(spark, data("sf0.01"), 0.01).collect()}
+    assert set(rows) == {"student", "score"}
+    for r in rows.values():
+        assert r["broadcastable"] and r["measured_fp"] is not None
+        assert r["measured_fp"] <= 0.03
