@@ -41,8 +41,7 @@ def read_batches(spark: SparkSession, output_dir: str, schema: str) -> DataFrame
                 paths.append((int(name[len("batch="):]), done))
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    parts = [spark.read.schema(schema).parquet(p).withColumn("batch_id", F.lit(b).cast("bigint")) for b, p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One scan over every committed batch; the batch id comes from the path.
+    rows = spark.read.schema(schema).parquet(*(p for _, p in paths))
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("bigint")
+    return rows.withColumn("batch_id", batch)
