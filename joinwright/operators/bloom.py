@@ -149,15 +149,16 @@ def probe(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
 
     One broadcast hash join per prime on the word index; a missing word
     means no bit of it is set, so the inner join already drops the row.
+    Every lookup joins the same word table under an alias, so the plans
+    below the broadcasts are identical and Spark broadcasts it once.
     """
     out = df
-    words = F.broadcast(bloom.words)
     for idx, p in enumerate(bloom.primes):
-        w = words.select(F.col("word").alias(f"_bw{idx}"), F.col("bits").alias(f"_bb{idx}"))
+        name = f"_bw{idx}"
+        words = F.broadcast(bloom.words.alias(name))
         slot = F.pmod(F.col(key), F.lit(int(p)))
-        out = out.join(w, F.shiftright(slot, 6) == F.col(f"_bw{idx}"), "inner")
-        out = out.where(_bit_set(F.col(f"_bb{idx}"), slot))
-        out = out.drop(f"_bw{idx}", f"_bb{idx}")
+        out = out.join(words, F.shiftright(slot, 6) == F.col(f"{name}.word"), "inner")
+        out = out.where(_bit_set(F.col(f"{name}.bits"), slot)).drop(F.col(f"{name}.word"), F.col(f"{name}.bits"))
     return out
 
 
@@ -238,6 +239,12 @@ def preset_join(student: DataFrame, score: DataFrame, preset: str, on: str = "id
     )
 
 
+def _representatives(presets: Sequence[str]) -> dict[str, str]:
+    """Each preset mapped to the first preset with the same primes and build rule."""
+    first: dict[tuple, str] = {}
+    return {n: first.setdefault((PRESETS[n], PRESET_MODES[n][1]), n) for n in presets}
+
+
 def preset_filters(student: DataFrame, score: DataFrame, preset: str, on: str = "id"):
     """(probed side, probed rows, filter, building rows) for every probe of a preset."""
     return all_preset_filters(student, score, [preset], on)
@@ -249,18 +256,20 @@ def all_preset_filters(student: DataFrame, score: DataFrame, presets: Sequence[s
     Filters built from the same table share one scan of it.
     """
     s_where, c_where = student_condition(), score_condition()
-    score_specs = {n: (PRESETS[n], c_where if PRESET_MODES[n][1] else None) for n in presets}
+    rep = _representatives(presets)
+    two_sided = [n for n in presets if PRESET_MODES[n][0] == "two_sided"]
+    score_specs = {r: (PRESETS[r], c_where if PRESET_MODES[r][1] else None) for r in set(rep.values())}
     student_specs = {
-        n: (PRESETS[n], s_where if PRESET_MODES[n][1] else None) for n in presets if PRESET_MODES[n][0] == "two_sided"
+        r: (PRESETS[r], s_where if PRESET_MODES[r][1] else None) for r in {rep[n] for n in two_sided}
     }
     from_score = build_many(score, on, score_specs)
     from_student = build_many(student, on, student_specs) if student_specs else {}
     out = []
     for n in presets:
         qualifying = PRESET_MODES[n][1]
-        out.append((n, "student", student, from_score[n], score.where(c_where) if qualifying else score))
-        if n in from_student:
-            out.append((n, "score", score, from_student[n], student.where(s_where) if qualifying else student))
+        out.append((n, "student", student, from_score[rep[n]], score.where(c_where) if qualifying else score))
+        if n in two_sided:
+            out.append((n, "score", score, from_student[rep[n]], student.where(s_where) if qualifying else student))
     return out
 
 
@@ -278,17 +287,15 @@ def filter_bits(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
 
 def probe_flag(df: DataFrame, key: str, bloom: BloomFilter, name: str = "_passes") -> DataFrame:
     """All rows of ``df`` with a boolean column telling whether the key passes ``bloom``."""
-    out = df
-    words = F.broadcast(bloom.words)
-    flag = F.lit(True)
+    out = df.withColumn(name, F.lit(True))
     for idx, p in enumerate(bloom.primes):
-        w = words.select(F.col("word").alias(f"_bw{idx}"), F.col("bits").alias(f"_bb{idx}"))
+        alias = f"{name}_w{idx}"
+        words = F.broadcast(bloom.words.alias(alias))
         slot = F.pmod(F.col(key), F.lit(int(p)))
-        out = out.join(w, F.shiftright(slot, 6) == F.col(f"_bw{idx}"), "left")
-        bit = _bit_set(F.col(f"_bb{idx}"), slot)
-        flag = flag & F.coalesce(bit, F.lit(False))
-    out = out.withColumn(name, flag)
-    return out.drop(*[c for i in range(len(bloom.primes)) for c in (f"_bw{i}", f"_bb{i}")])
+        out = out.join(words, F.shiftright(slot, 6) == F.col(f"{alias}.word"), "left")
+        bit = F.coalesce(_bit_set(F.col(f"{alias}.bits"), slot), F.lit(False))
+        out = out.withColumn(name, F.col(name) & bit).drop(F.col(f"{alias}.word"), F.col(f"{alias}.bits"))
+    return out
 
 
 def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
@@ -315,14 +322,15 @@ def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
         all_keys = building.select(on).distinct().withColumn("_match_all", F.lit(True))
         qualifying_keys = building.where(condition).select(on).distinct().withColumn("_match_qualifying", F.lit(True))
         flags = flags.join(all_keys, on, "left").join(qualifying_keys, on, "left")
-        specs = {n: (PRESETS[n], condition if PRESET_MODES[n][1] else None) for n in relevant}
+        rep = _representatives(relevant)
+        specs = {r: (PRESETS[r], condition if PRESET_MODES[r][1] else None) for r in set(rep.values())}
         filters = build_many(building, on, specs)
-        for n in relevant:
-            flags = probe_flag(flags, on, filters[n], name=f"_pass_{n}")
+        for r in specs:
+            flags = probe_flag(flags, on, filters[r], name=f"_pass_{r}")
         counts = [F.count(F.lit(1)).alias("rows_in")]
         for n in relevant:
             matched = "_match_qualifying" if PRESET_MODES[n][1] else "_match_all"
-            counts.append(F.count_if(F.col(f"_pass_{n}")).alias(f"_p_{n}"))
+            counts.append(F.count_if(F.col(f"_pass_{rep[n]}")).alias(f"_p_{n}"))
             counts.append(F.count_if(F.coalesce(F.col(matched), F.lit(False))).alias(f"_m_{n}"))
         per_preset = F.explode(F.array(*(
             F.struct(F.lit(n).alias("preset"), F.col(f"_p_{n}").alias("rows_passing"), F.col(f"_m_{n}").alias("rows_matching"))
@@ -332,7 +340,7 @@ def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
             F.col("_r.preset").alias("preset"), F.lit(side).alias("side"), "rows_in", "_r.rows_passing", "_r.rows_matching"
         )
         # One row per preset: set slots of the filter each preset probed this side with.
-        fills = _union_all([filters[n].slots_set().select(F.lit(n).alias("preset"), "slots_set") for n in relevant])
+        fills = _union_all([filters[rep[n]].slots_set().select(F.lit(n).alias("preset"), "slots_set") for n in relevant])
         parts.append(rows.join(F.broadcast(fills), "preset"))
     out = _union_all(parts)
     return out.select(
