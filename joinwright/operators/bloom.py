@@ -245,11 +245,6 @@ def _representatives(presets: Sequence[str]) -> dict[str, str]:
     return {n: first.setdefault((PRESETS[n], PRESET_MODES[n][1]), n) for n in presets}
 
 
-def preset_filters(student: DataFrame, score: DataFrame, preset: str, on: str = "id"):
-    """(probed side, probed rows, filter, building rows) for every probe of a preset."""
-    return all_preset_filters(student, score, [preset], on)
-
-
 def all_preset_filters(student: DataFrame, score: DataFrame, presets: Sequence[str], on: str = "id"):
     """Every probe of the given presets: ``(preset, probed side, probed rows, filter, building rows)``.
 
@@ -375,24 +370,6 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = [
-    "PRESETS",
-    "PRESET_MODES",
-    "BloomFilter",
-    "BloomJoinResult",
-    "build",
-    "probe",
-    "semi_join",
-    "bloom_join",
-    "preset_join",
-    "filter_bits",
-    "pass_counts",
-    "false_positives",
-    "slots",
-    "primes_of",
-    "probe_flag",
-]
-
 
 def fill_report(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
     """Fill of each preset's probed filters, with expected and measured false-positive rates."""
@@ -503,3 +480,27 @@ def sizing_report(student: DataFrame, score: DataFrame, target_fp: float = 0.01,
     )
     # Two summary rows computed from distributed counts and probes.
     return spark.createDataFrame(parts, schema)
+
+
+__all__ = [
+    "PRESETS",
+    "PRESET_MODES",
+    "BloomFilter",
+    "BloomJoinResult",
+    "build",
+    "probe",
+    "semi_join",
+    "bloom_join",
+    "preset_join",
+    "all_preset_filters",
+    "build_many",
+    "fill_report",
+    "sizing_report",
+    "design_primes",
+    "filter_bits",
+    "pass_counts",
+    "false_positives",
+    "slots",
+    "primes_of",
+    "probe_flag",
+]
