@@ -61,3 +61,18 @@ def test_late_revision_never_replaces_a_newer_one(spark):
     assert latest == {7: (1, 90), 8: (3, None)}
     late = [(r["update_id"], r["watermark"]) for r in upd.late_updates(feed).collect()]
     assert late == [(2, _ts(9))]
+
+
+def test_hot_id_is_split_and_history_is_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    from joinwright.operators.skew import hot_keys
+
+    folder = data("sf0.01")
+    student = spark.read.parquet(f"{folder}/student.parquet").select("id", "name", "year")
+    feed = spark.read.parquet(f"{folder}/score_updates.parquet")
+    revisions = upd.distinct_updates(feed).select("id", "update_id", "s1", "s2", "s3", "updated_at")
+    top = revisions.groupBy("id").count().orderBy(F.desc("count")).first()
+    hot = {r["id"]: (r["_k_l"], r["_k_r"]) for r in hot_keys(student, revisions, ["id"], 500).collect()}
+    assert hot[top["id"]][1] == -(-top["count"] // 500) > 1
+    assert_same(upd.history_join(student, feed, chunk_size=500), M.STUDENT_UPDATE_HISTORY_JOIN_SQL, folder, TABLES)
