@@ -53,3 +53,25 @@ def test_entry_stream_matches_batch_join(spark, scratch):
     titles.run_entry_stream(spark, left, source, ck, out)
     batch = jaccard_join(left, entries.side_entries(lines).where(F.col("side") == "right").select("entry"))
     assert rows_of(titles.read_entry_matches(spark, out)) == rows_of(batch)
+
+
+def test_newer_failing_revision_withdraws_and_late_older_one_does_not_restore(spark, scratch):
+    import datetime as dt
+
+    schema = "update_id bigint, id bigint, s1 int, s2 int, s3 int, updated_at timestamp, received_at timestamp, source string"
+    t = dt.datetime(2026, 10, 1, 12)
+    # Made up for the test: three revisions of one student arriving in three files.
+    arrivals = [
+        [(1, 5, 90, 90, 90, t, t, "portal")],
+        [(2, 5, 70, 90, 90, t + dt.timedelta(hours=2), t + dt.timedelta(hours=2), "regrade")],
+        [(3, 5, 95, 95, 95, t + dt.timedelta(hours=1), t + dt.timedelta(days=3), "batch")],
+    ]
+    student = spark.createDataFrame([(5, "Ann", 1995), (5, "Ann", 1995), (6, "Bo", 1996)], "id bigint, name string, year int")
+    source, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+    spark.createDataFrame(arrivals[0], schema).coalesce(1).write.parquet(source)
+    updates.run_filtered_join(spark, student, source, ck, out)
+    assert len(updates.read_filtered_join(spark, out).collect()) == 2
+    for rows in arrivals[1:]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        updates.run_filtered_join(spark, student, source, ck, out)
+    assert updates.read_filtered_join(spark, out).collect() == []
