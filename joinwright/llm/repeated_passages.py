@@ -37,7 +37,8 @@ from joinwright.llm import sketches
 from joinwright.llm.batches import SECOND_KEY, Words, covered, keyed_texts, mix, rolling, text_slices, texts_of
 
 WINDOW = 20
-SKETCH_BITS = 26
+SKETCH_BITS = 27
+SKETCH_ROWS = 4
 _PLACE = np.uint64((1 << 28) - 1)
 _FOUND_SCHEMA = "first long, second int, doc long, body long, start int, run int"
 _READ_SCHEMA = "doc long, body long, text binary, n_words long, n_removed long, kept_sha256 string"
@@ -55,10 +56,22 @@ def _least_run(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return runs, (keys & _PLACE).astype(np.int64)
 
 
-def _cells(runs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two cells of a run in the sketch."""
-    shift = np.uint64(64 - bits)
-    return (runs >> shift).astype(np.int64), (mix(runs ^ np.uint64(0x5851F42D4C957F2D)) >> shift).astype(np.int64)
+def _cells(runs: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The cell of a run in each row of the sketch."""
+    for row in range(SKETCH_ROWS):
+        yield (mix(runs ^ np.uint64(0x5851F42D4C957F2D * row & (1 << 64) - 1)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _bits(plane: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (plane[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
+
+
+def _set_bits(plane: np.ndarray, cells: np.ndarray) -> None:
+    """Set the bits of rising, distinct cells."""
+    if len(cells):
+        at = cells >> 3
+        heads = np.flatnonzero(np.diff(at, prepend=-1))
+        plane[at[heads]] |= np.bitwise_or.reduceat((128 >> (cells & 7)).astype(np.uint8), heads)
 
 
 def _merge_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -70,10 +83,10 @@ def _merge_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def repeated_run_sketch(texts: DataFrame, size: int = WINDOW, bits: int = SKETCH_BITS) -> np.ndarray:
     """Per sketch row, a bit for each cell counted twice or more over all texts."""
-    shape = (2, 2, (1 << bits) // 8)
+    shape = (SKETCH_ROWS, 2, (1 << bits) // 8)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << bits), np.uint8)
+        planes = np.zeros(shape, np.uint8)
         for part in text_slices(batches):
             words = Words(texts_of(part))
             starts = words.window_starts(size)
@@ -82,8 +95,8 @@ def repeated_run_sketch(texts: DataFrame, size: int = WINDOW, bits: int = SKETCH
             runs, least = _least_run(words.hashes(), size)
             for row, cells in enumerate(_cells(runs[np.unique(least[starts])], bits)):
                 cells, seen = np.unique(cells, return_counts=True)
-                counts[row, cells] = np.minimum(counts[row, cells] + np.minimum(seen, 2), 2)
-        planes = np.stack([np.packbits(counts >= 1, axis=1), np.packbits(counts >= 2, axis=1)], axis=1)
+                _set_bits(planes[row, 1], cells[(seen > 1) | _bits(planes[row, 0], cells)])
+                _set_bits(planes[row, 0], cells)
         yield from sketches.emit(planes)
 
     parts = texts.select("text").mapInArrow(build, sketches.BLOCK_SCHEMA)
@@ -100,7 +113,7 @@ def _estimator(sketch, size: int, bits: int) -> Callable[[Words], tuple[np.ndarr
         runs, least = _least_run(hashes, size)
         often = np.ones(len(runs), bool)
         for row, cells in enumerate(_cells(runs, bits)):
-            often &= (sketch.value[row][cells >> 3] >> (7 - (cells & 7))) & 1 > 0
+            often &= _bits(sketch.value[row], cells)
         return hashes, starts[often[least[starts]]]
 
     return estimate
