@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from joinwright.llm import fingerprints, packing, quality, repeated_passages
+from joinwright.llm import fingerprints, near_duplicates, packing, pseudonyms, quality, repeated_passages, toxicity, warc
+from joinwright.session import new_work_dir
+
+#: Session setting with the secret key of pseudonyms; set it for real data.
+PSEUDONYM_KEY = "spark.joinwright.pseudonymKey"
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,3 +34,30 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts of each document and whether it is kept."""
     return quality.quality_report(_documents(spark, sf_dir))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page as a web archive record, read the archive back and describe its records."""
+    folder = new_work_dir(spark, "archive")
+    warc.write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder, date="2026-01-01T00:00:00Z")
+    return warc.archive_index(spark, folder)
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its personal values replaced by pseudonyms of the same format."""
+    key = spark.conf.get(PSEUDONYM_KEY, "public-key-for-trials").encode()
+    return pseudonyms.with_pseudonyms(_documents(spark, sf_dir), key, counted_as="n_replaced")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, sf_dir)).select("doc_id", "group_id")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    sample = toxicity.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out)
+    scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(sample, label="label"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
