@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinwright.llm import fingerprints, near_duplicates, packing, pseudonyms, quality, repeated_passages, toxicity, warc
+from joinwright.llm import (
+    fingerprints,
+    licenses,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    repeated_passages,
+    sentencepiece,
+    toxicity,
+    warc,
+)
 from joinwright.session import new_work_dir
 
 #: Session setting with the secret key of pseudonyms; set it for real data.
@@ -16,6 +27,11 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The session's key, or a published one that hides nothing from its readers."""
+    return spark.conf.get(PSEUDONYM_KEY, "public-key-for-trials").encode()
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 2048."""
     return packing.packed_sequences(_documents(spark, sf_dir))
@@ -45,8 +61,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its personal values replaced by pseudonyms of the same format."""
-    key = spark.conf.get(PSEUDONYM_KEY, "public-key-for-trials").encode()
-    return pseudonyms.with_pseudonyms(_documents(spark, sf_dir), key, counted_as="n_replaced")
+    return pseudonyms.with_pseudonyms(_documents(spark, sf_dir), pseudonym_key(spark), counted_as="n_replaced")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,3 +76,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     sample = toxicity.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out)
     scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(sample, label="label"))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, decoded again as a check."""
+    return sentencepiece.encoded(_documents(spark, sf_dir))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licenses.license_notices(_documents(spark, sf_dir))
