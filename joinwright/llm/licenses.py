@@ -63,6 +63,15 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _made(rows: DataFrame, name: str, value: Column, condition) -> DataFrame:
+    """Add a column and keep the rows where it meets a condition.
+
+    The value goes through a generator, so it is made once; a plain filter
+    would be pushed down and make it again.
+    """
+    return rows.select("*", F.explode(F.filter(F.array(value), condition)).alias(name))
+
+
 def license_notices(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -82,15 +91,16 @@ def license_notices(
     passages = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, _ENDS)).alias("passage_no", "passage"))
     # Bigrams number at most one less than words, and a word takes a blank or mark.
     passages = passages.where(F.length("passage") >= 4 * ratio * smallest)
-    words = passages.withColumn("words", F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " "))
-    sized = words.where(F.size("words") - 1 >= ratio * smallest).withColumn("bigrams", _bigrams(F.col("words")))
-    sized = sized.where((F.size("bigrams") >= ratio * smallest) & (F.size("bigrams") <= largest / ratio))
-    near = sized.where(F.arrays_overlap("bigrams", F.array(*map(F.lit, sorted({b for _, bs in known for b in bs})))))
+    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
+    worded = _made(passages, "words", words, lambda w: F.size(w) - 1 >= ratio * smallest)
+    fits = lambda b: (F.size(b) >= ratio * smallest) & (F.size(b) <= largest / ratio) & F.arrays_overlap(b, every)
+    every = F.array(*map(F.lit, sorted({b for _, bigrams in known for b in bigrams})))
+    near = _made(worded, "bigrams", _bigrams(F.col("words")), fits)
     size = F.size("bigrams")
     fitting = F.filter(templates, lambda t: (F.size(t["bigrams"]) >= ratio * size) & (F.size(t["bigrams"]) * ratio <= size))
     compared = F.transform(
         fitting,
         lambda t: F.struct((-2.0 * F.size(F.array_intersect(F.col("bigrams"), t["bigrams"])) / (size + F.size(t["bigrams"]))).alias("dice"), t["name"].alias("license")),
     )
-    best = near.withColumn("best", F.array_min(compared)).where(F.col("best.dice") <= -similarity)
+    best = _made(near, "best", F.array_min(compared), lambda b: b["dice"] <= -similarity)
     return best.select(F.col("doc_id").alias(doc_id), "passage_no", "passage", "best.license", (-F.col("best.dice")).alias("dice"))
