@@ -45,11 +45,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every vertex is either a centre or has one edge to a centre."""
+    roles = edges.select(F.explode(F.array(F.struct(F.col("u").alias("x"), F.lit(1).alias("leaf")), F.struct(F.col("v").alias("x"), F.lit(0).alias("leaf")))).alias("r"))
+    seen = roles.groupBy("r.x").agg(F.sum("r.leaf").alias("out"), F.min("r.leaf").alias("low"))
+    return seen.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("low") == 0))).isEmpty()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component`` for every vertex touching an edge.
 
-    ``component`` is the smallest vertex of the component.  Raises if the
-    rounds do not converge within ``max_rounds``.
+    ``component`` is the smallest vertex of the component.  The rounds run until
+    every component is a star around it.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = (
@@ -59,16 +66,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Converged when the edge set no longer changes.
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # At convergence every edge joins a vertex to its component's minimum.
-    members = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    while not _all_stars(current):
+        current = _small_star(_large_star(current)).checkpoint()
     roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
-    return members.unionByName(roots).groupBy("vertex").agg(F.min("component").alias("component"))
+    return current.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(roots)
