@@ -5,11 +5,11 @@
 2. Each distinct text draws consistent weighted samples of its TF-IDF shingles
    (Ioffe 2010): two texts draw the same sample with the probability of their
    weighted Jaccard similarity.  Samples are joined into bands.
-3. Texts that share a band are candidates.  A bucket never expands into all its
-   pairs: up to ``SMALL`` texts are compared with each other, in larger buckets
-   each text with the first one and with its neighbour in an order that differs
-   by band.  Buckets that still hold several groups are dealt anew until a
-   round finds no further link.
+3. Texts that share a band are candidates.  Up to ``SMALL`` texts in a bucket are
+   all compared with each other.  A larger bucket never expands into all its
+   pairs: its texts are ordered by their other bands, which puts the most alike
+   side by side, and each is compared with the next ``NEXT`` and with the first
+   of the bucket.  Every band has an order of its own.
 4. A candidate pair is a link if the weighted Jaccard similarity of the whole
    texts is ``SIMILARITY`` or more; linked texts form groups.
 
@@ -35,12 +35,13 @@ from joinwright.session import new_work_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 10
+BANDS = 9
 BAND_SAMPLES = 3
 SMALL = 6
+NEXT = 2
 FREQUENCY_CELLS = 1 << 20
 #: Weight of a shingle in every document; one in up to a hundredth of all documents weighs 1.
-LEAST_WEIGHT = 0.7
+LEAST_WEIGHT = 0.9
 _LEVELS = 1 << 16
 
 
@@ -143,15 +144,17 @@ def _signatures(texts: DataFrame, weights) -> DataFrame:
     return texts.mapInArrow(sign, "doc long, digest binary, bands array<long>")
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a, b`` of texts to compare, a number in proportion to the rows of ``buckets``."""
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts to compare, a number in proportion to the texts."""
+    place = F.pmod(F.col("band") + 1, F.lit(BANDS))
+    buckets = texts.select("digest", "bands", F.posexplode("bands").alias("band", "key"))
+    buckets = buckets.select("digest", "band", "key", F.element_at("bands", place + 1).alias("next"), F.element_at("bands", F.pmod(place + 1, F.lit(BANDS)) + 1).alias("after"))
     sizes = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("first")).where("n > 1")
-    rows = buckets.join(sizes, ["band", "key"])
-    # A large bucket is ordered in parts of some hundred texts, which its first text holds together.
-    part = F.pmod(F.xxhash64("digest", F.lit(turn)), F.ceil(F.col("n") / 256))
-    order = Window.partitionBy("band", "key", part).orderBy(F.xxhash64("digest", "band", F.lit(turn)), "digest")
-    rows = rows.withColumn("near", F.array(*(F.lead("digest", i).over(order) for i in range(1, SMALL))))
-    others = F.when(F.col("n") <= SMALL, F.col("near")).otherwise(F.array(F.col("near")[0], F.col("first")))
+    # Above some hundred texts a bucket is ordered in parts, by the next band, which its first text holds together.
+    part = F.pmod(F.xxhash64("next"), F.ceil(F.col("n") / 256))
+    order = Window.partitionBy("band", "key", part).orderBy("next", "after", "digest")
+    rows = buckets.join(sizes, ["band", "key"]).withColumn("near", F.array(*(F.lead("digest", i).over(order) for i in range(1, SMALL))))
+    others = F.when(F.col("n") <= SMALL, F.col("near")).otherwise(F.concat(F.slice("near", 1, NEXT), F.array("first")))
     pairs = rows.select(F.col("digest").alias("a"), F.explode(others).alias("b")).where("a <> b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -178,27 +181,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     weights = spark.sparkContext.broadcast(shingle_weights(texts))
     signed = staged(_signatures(texts, weights), "signatures")
     distinct = staged(signed.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")), "texts")
-    buckets = distinct.select("digest", F.posexplode("bands").alias("band", "key"))
-    pairs = staged(_candidates(buckets, 0), "pairs")
+    pairs = staged(_candidates(distinct), "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     wanted = distinct.join(members, "digest").select("digest", "doc")
     bodies = staged(texts.join(wanted, ["digest", "doc"], "left_semi").dropDuplicates(["digest"]).select("digest", "text"), "bodies")
-    links = staged(_verified(pairs, bodies, weights, similarity), "links")
-    turn = 0
-    while True:
-        grouped = staged(connected_components(links, "a", "b"), "components")
-        turn += 1
-        # Large buckets whose texts are in several groups: compare more of them across groups.
-        known = buckets.join(grouped.withColumnRenamed("vertex", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-        open_ = known.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        left = buckets.join(open_.where((F.col("n") > SMALL) & (F.col("low") != F.col("high"))).select("band", "key"), ["band", "key"])
-        of = grouped.select(F.col("vertex"), F.col("component"))
-        fresh = _candidates(left, turn).join(of.toDF("a", "of_a"), "a", "left").join(of.toDF("b", "of_b"), "b", "left")
-        fresh = fresh.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-        found = staged(_verified(fresh, bodies, weights, similarity), "links")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
+    grouped = connected_components(_verified(pairs, bodies, weights, similarity), "a", "b")
     named = distinct.join(grouped.withColumnRenamed("vertex", "digest"), "digest", "left").select("digest", "doc", F.coalesce("component", "digest").alias("component"))
     names = named.groupBy("component").agg(F.min("doc").alias("group"))
     per_text = staged(named.join(names, "component").select("digest", "group"), "groups")
