@@ -8,8 +8,9 @@
 3. Texts that share a band are candidates.  Up to ``SMALL`` texts in a bucket are
    all compared with each other.  A larger bucket never expands into all its
    pairs: its texts are ordered by their other bands, which puts the most alike
-   side by side, and each is compared with the next ``NEXT`` and with the first
-   of the bucket.  Every band has an order of its own.
+   side by side, and each is compared with the next ``NEXT`` and with the hub, the
+   text that meets most others over all bands: an original is closer to its
+   edited copies than these are to each other.  Every band has its own order.
 4. A candidate pair is a link if the weighted Jaccard similarity of the whole
    texts is ``SIMILARITY`` or more; linked texts form groups.
 
@@ -37,8 +38,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 9
 BAND_SAMPLES = 3
-SMALL = 6
-NEXT = 2
+SMALL = 16
+NEXT = 4
 FREQUENCY_CELLS = 1 << 20
 #: Weight of a shingle in every document; one in up to a hundredth of all documents weighs 1.
 LEAST_WEIGHT = 0.9
@@ -149,12 +150,15 @@ def _candidates(texts: DataFrame) -> DataFrame:
     place = F.pmod(F.col("band") + 1, F.lit(BANDS))
     buckets = texts.select("digest", "bands", F.posexplode("bands").alias("band", "key"))
     buckets = buckets.select("digest", "band", "key", F.element_at("bands", place + 1).alias("next"), F.element_at("bands", F.pmod(place + 1, F.lit(BANDS)) + 1).alias("after"))
-    sizes = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("first")).where("n > 1")
-    # Above some hundred texts a bucket is ordered in parts, by the next band, which its first text holds together.
+    sizes = buckets.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = buckets.join(sizes, ["band", "key"])
+    met = rows.groupBy("digest").agg(F.sum("n").alias("met"))
+    hubs = rows.where(F.col("n") > SMALL).join(met, "digest").groupBy("band", "key").agg(F.max(F.struct("met", "digest"))["digest"].alias("hub"))
+    # Above some hundred texts a bucket is ordered in parts, by the next band, which its hub holds together.
     part = F.pmod(F.xxhash64("next"), F.ceil(F.col("n") / 256))
     order = Window.partitionBy("band", "key", part).orderBy("next", "after", "digest")
-    rows = buckets.join(sizes, ["band", "key"]).withColumn("near", F.array(*(F.lead("digest", i).over(order) for i in range(1, SMALL))))
-    others = F.when(F.col("n") <= SMALL, F.col("near")).otherwise(F.concat(F.slice("near", 1, NEXT), F.array("first")))
+    rows = rows.join(hubs, ["band", "key"], "left").withColumn("near", F.array(*(F.lead("digest", i).over(order) for i in range(1, SMALL))))
+    others = F.when(F.col("n") <= SMALL, F.col("near")).otherwise(F.concat(F.slice("near", 1, NEXT), F.array("hub")))
     pairs = rows.select(F.col("digest").alias("a"), F.explode(others).alias("b")).where("a <> b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

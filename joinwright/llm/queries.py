@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,27 @@ from joinwright.session import new_work_dir
 PSEUDONYM_KEY = "spark.joinwright.pseudonymKey"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors once, since their Python workers import it."""
+    package = Path(__file__).resolve().parents[1]
+    name = f"{package.name}-workers.zip"
+    if any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    # The driver serves this file to the executors; nobody else reads it.
+    archive = Path(tempfile.mkdtemp(prefix="package-")) / name
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
+
+
+def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    share_package(spark)
+    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return _table(spark, sf_dir, "documents")
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
@@ -55,7 +78,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page as a web archive record, read the archive back and describe its records."""
     folder = new_work_dir(spark, "archive")
-    warc.write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder, date="2026-01-01T00:00:00Z")
+    warc.write_archive(_table(spark, sf_dir, "pages"), folder, date="2026-01-01T00:00:00Z")
     return warc.archive_index(spark, folder)
 
 
@@ -73,7 +96,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
     docs = _documents(spark, sf_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    sample = toxicity.labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out)
+    sample = toxicity.labelled_sample(docs, _table(spark, sf_dir, "labels"), ~held_out)
     scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(sample, label="label"))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
