@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinwright.llm import near_duplicates, packing, pseudonyms, quality, repeated_passages
-from joinwright.llm.queries import pseudonym_key
+from joinwright.llm.queries import pseudonym_key, share_package
 from joinwright.session import new_work_dir
 
 
@@ -58,6 +58,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
+    share_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = new_work_dir(spark, "corpus")
     for name, stage in STAGES:
