@@ -267,10 +267,10 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, names[at]):
-            texts = [t and t.encode() for t in part.column(names[at]).to_pylist()]
+            texts = [t if t is None else t.encode() for t in part.column(names[at]).to_pylist()]
             words = Words([t or b"" for t in texts])
             gone = _removed(words, part.column("found"), size)
-            new = [t and _cut(t, gone[a:b]) for t, a, b in zip(texts, words.starts, words.ends)]
+            new = [t if t is None else _cut(t, gone[a:b]) for t, a, b in zip(texts, words.starts, words.ends)]
             columns = [pa.array([t if t is None else t.decode() for t in new], pa.string()) if i == at else part.column(n) for i, n in enumerate(names)]
             yield pa.RecordBatch.from_arrays(columns, names)
 

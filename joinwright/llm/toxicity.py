@@ -61,14 +61,15 @@ class ToxicityModel:
 
 
 def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each run of bytes and where each text ends; blanks stand around every text."""
-    joined = b" ".join([b"", *(t.lower() for t in texts), b""])
-    raw = np.frombuffer(joined + b" " * RUN, np.uint8)
-    plain = np.where(raw <= 32, 32, raw).astype(np.uint64)
-    value = plain[: len(joined)]
+    """The cell of each run of bytes, and where each text ends; blanks keep runs within one text."""
+    gap = b" " * (RUN - 1)
+    ends = np.cumsum([len(t) + len(gap) for t in texts], dtype=np.int64)
+    raw = np.frombuffer(gap.join([b"", *(t.lower() for t in texts), b""]) + gap, np.uint8)
+    plain, total = np.where(raw <= 32, 32, raw).astype(np.uint64), int(ends[-1]) if len(ends) else 0
+    value = plain[:total]
     for i in range(1, RUN):
-        value = value << np.uint64(8) | plain[i : len(joined) + i]
-    return (mix(value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32), np.cumsum([len(t) + 1 for t in texts])
+        value = value << np.uint64(8) | plain[i : total + i]
+    return (mix(value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32), ends
 
 
 def present_cells(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +83,7 @@ def present_cells(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple
         found = place[cells]
         at = np.flatnonzero(found >= 0)
         names = found[at]
-    owner = np.minimum(np.searchsorted(ends, at, side="right"), max(len(texts) - 1, 0))
+    owner = np.searchsorted(ends, at, side="right")
     pairs = np.unique(owner.astype(np.int64) * CELLS + names)
     return pairs // CELLS, pairs % CELLS
 
