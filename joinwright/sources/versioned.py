@@ -1,10 +1,10 @@
 """A folder of immutable table versions with atomic publication.
 
-Each version is a parquet folder ``<root>/v=<number>``.  Spark's job commit
-writes ``_SUCCESS`` only after every task's output is in place, so a version
-without it is incomplete and readers skip it; the current version is the
-highest committed one.  Replacing the table is therefore one commit: either
-the new version is complete and becomes current, or it never appears.
+Each version is a parquet folder ``<root>/v=<number>``; the current version is
+the highest one.  Rows are written to an attempt folder of their own, compared
+with the current version, and published by one rename.  A version is therefore
+complete when it appears, and what a stopped commit leaves behind neither shows
+nor blocks a later one.
 
 Each committed version records an order-independent fingerprint of its
 rows (row count and sum of row hashes).  Committing rows equal to the
@@ -14,19 +14,24 @@ leaves the table as it was.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinwright.session import list_subfolders, path_exists, read_marker, write_marker
+from joinwright.session import list_subfolders, path_exists, read_marker, rename, write_marker
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Row count and the sum of 64-bit row hashes, independent of row order."""
+    """Row count and the sum of 64-bit row hashes, independent of row order.
+
+    The hash skips nulls, so each column goes in with its null flag.
+    """
+    cells = [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("h"),
+        F.coalesce(F.sum(F.xxhash64(*cells).cast("decimal(38,0)")), F.lit(0)).alias("h"),
     ).first()
     return f"{row['n']}:{row['h']}"
 
@@ -67,22 +72,25 @@ class VersionedTable:
         Returns the version that is current afterwards.
         """
         current = self.current_version()
-        target = 1 if current is None else current + 1
-        path = self._version_path(target)
-        rows.write.mode("errorifexists").parquet(path)
-        new_print = fingerprint(self.spark.read.parquet(path))
+        attempt = f"{self.root.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
+        new_print = fingerprint(self.spark.read.parquet(attempt))
         if current is not None:
             old_print = read_marker(self.spark, self._fingerprint_path(current))
             if old_print is None:
                 old_print = fingerprint(self.read(current))
             if old_print == new_print:
-                self._discard(path)
+                self._discard(attempt)
                 return current
+        # Above every folder, since a rename onto an existing one would move into it.
+        taken = [int(name[2:]) for name in list_subfolders(self.spark, self.root) if name.startswith("v=")]
+        target = max(taken, default=0) + 1
         write_marker(self.spark, self._fingerprint_path(target), new_print)
+        rename(self.spark, attempt, self._version_path(target))
         return target
 
     def _discard(self, path: str) -> None:
-        """Remove a version folder this call wrote and found identical to the current one."""
+        """Remove an attempt folder this call wrote and found identical to the current version."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -76,3 +76,21 @@ def test_hot_id_is_split_and_history_is_unchanged(spark):
     hot = {r["id"]: (r["_k_l"], r["_k_r"]) for r in hot_keys(student, revisions, ["id"], 500).collect()}
     assert hot[top["id"]][1] == -(-top["count"] // 500) > 1
     assert_same(upd.history_join(student, feed, chunk_size=500), M.STUDENT_UPDATE_HISTORY_JOIN_SQL, folder, TABLES)
+
+
+def test_a_null_that_moves_between_columns_is_a_change(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/nulls")
+    schema = "id long, s1 int, s2 int"
+    assert table.commit(spark.createDataFrame([(1, None, 5)], schema)) == 1
+    assert table.commit(spark.createDataFrame([(1, 5, None)], schema)) == 2
+    assert tuple(table.read().first()) == (1, 5, None)
+
+
+def test_a_half_written_version_blocks_nothing(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/stopped")
+    rows = spark.range(3)
+    assert table.commit(rows) == 1
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.root}/v=00000002")
+    assert table.current_version() == 1
+    assert table.commit(spark.range(4)) == 3
+    assert table.read().count() == 4 and table.commit(spark.range(4)) == 3
