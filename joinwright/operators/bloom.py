@@ -50,7 +50,7 @@ PRESET_MODES: dict[str, tuple[str, bool]] = {
     "v7": ("two_sided", True),
 }
 
-# Largest slot array the broadcast probe accepts (words of 64 slots).
+# Largest slot array that is broadcast (words of 64 slots); larger ones are joined by shuffle.
 MAX_WORDS = 1 << 22
 
 
@@ -90,8 +90,11 @@ class BloomFilter:
 
     def __post_init__(self) -> None:
         self.n_slots = max(self.primes)
-        if (self.n_slots + 63) // 64 > MAX_WORDS:
-            raise ValueError("slot array too large to broadcast")
+
+    def lookup(self, alias: str) -> DataFrame:
+        """The words table for one probe, broadcast if its size is bounded."""
+        words = self.words.alias(alias)
+        return F.broadcast(words) if (self.n_slots + 63) // 64 <= MAX_WORDS else words
 
     def set_slots(self) -> DataFrame:
         """One row per set slot: ``slot``."""
@@ -147,7 +150,7 @@ def build_many(df: DataFrame, key: str, specs: dict[str, tuple[Sequence[int], Co
 def probe(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     """Rows of ``df`` whose key has all slots set in ``bloom``.
 
-    One broadcast hash join per prime on the word index; a missing word
+    One join per prime on the word index, broadcast if bounded; a missing word
     means no bit of it is set, so the inner join already drops the row.
     Every lookup joins the same word table under an alias, so the plans
     below the broadcasts are identical and Spark broadcasts it once.
@@ -155,7 +158,7 @@ def probe(df: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     out = df
     for idx, p in enumerate(bloom.primes):
         name = f"_bw{idx}"
-        words = F.broadcast(bloom.words.alias(name))
+        words = bloom.lookup(name)
         slot = F.pmod(F.col(key), F.lit(int(p)))
         out = out.join(words, F.shiftright(slot, 6) == F.col(f"{name}.word"), "inner")
         out = out.where(_bit_set(F.col(f"{name}.bits"), slot)).drop(F.col(f"{name}.word"), F.col(f"{name}.bits"))
@@ -285,7 +288,7 @@ def probe_flag(df: DataFrame, key: str, bloom: BloomFilter, name: str = "_passes
     out = df.withColumn(name, F.lit(True))
     for idx, p in enumerate(bloom.primes):
         alias = f"{name}_w{idx}"
-        words = F.broadcast(bloom.words.alias(alias))
+        words = bloom.lookup(alias)
         slot = F.pmod(F.col(key), F.lit(int(p)))
         out = out.join(words, F.shiftright(slot, 6) == F.col(f"{alias}.word"), "left")
         bit = F.coalesce(_bit_set(F.col(f"{alias}.bits"), slot), F.lit(False))
@@ -449,8 +452,8 @@ def sizing_report(student: DataFrame, score: DataFrame, target_fp: float = 0.01,
     expected_fp, measured_fp, broadcastable``.  ``expected_fp`` is
     ``(1 - exp(-k n / m)) ** k``; ``measured_fp`` is the share of probed rows
     without a partner that pass, measured by building the designed filter
-    and probing the other table once.  Designs too large to broadcast are
-    reported without a measurement.
+    and probing the other table once.  ``broadcastable`` tells whether its words
+    are broadcast or joined by shuffle.
     """
     import math
 
@@ -462,17 +465,15 @@ def sizing_report(student: DataFrame, score: DataFrame, target_fp: float = 0.01,
         slots, hashes = max(primes), len(primes)
         expected = (1 - math.exp(-hashes * max(keys, 1) / slots)) ** hashes
         fits = (slots + 63) // 64 <= MAX_WORDS
-        measured = None
-        if fits:
-            bf = build(building, on, primes)
-            flagged = probe_flag(probed.select(on), on, bf).join(
-                building.select(on).distinct().withColumn("_match", F.lit(True)), on, "left"
-            )
-            row = flagged.agg(
-                F.count_if(F.col("_passes") & F.col("_match").isNull()).alias("fp"),
-                F.count_if(F.col("_match").isNull()).alias("absent"),
-            ).first()
-            measured = row["fp"] / row["absent"] if row["absent"] else None
+        bf = build(building, on, primes)
+        flagged = probe_flag(probed.select(on), on, bf).join(
+            building.select(on).distinct().withColumn("_match", F.lit(True)), on, "left"
+        )
+        row = flagged.agg(
+            F.count_if(F.col("_passes") & F.col("_match").isNull()).alias("fp"),
+            F.count_if(F.col("_match").isNull()).alias("absent"),
+        ).first()
+        measured = row["fp"] / row["absent"] if row["absent"] else None
         parts.append((side, keys, float(target_fp), slots, hashes, list(primes), expected, measured, fits))
     schema = (
         "side string, keys bigint, target_fp double, slots bigint, hashes int, primes array<bigint>, "

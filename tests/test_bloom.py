@@ -56,3 +56,12 @@ def test_sizing_report_reaches_its_target(spark):
     for r in rows.values():
         assert r["broadcastable"] and r["measured_fp"] is not None
         assert r["measured_fp"] <= 0.03
+
+
+def test_filters_above_the_broadcast_limit_give_the_same_rows(spark, monkeypatch):
+    rows, keys = spark.range(200), spark.range(0, 400, 7)
+    filters = bloom.build(keys, "id", bloom.PRESETS["v3"])
+    want = sorted(r.id for r in bloom.semi_join(rows, "id", filters).collect())
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    assert sorted(r.id for r in bloom.semi_join(rows, "id", filters).collect()) == want
+    assert all(r.measured_fp is not None and not r.broadcastable for r in bloom.sizing_report(rows, keys).collect())
