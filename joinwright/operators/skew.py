@@ -10,7 +10,8 @@ over many tasks.
 
 Only keys above ``chunk_size`` rows on a side are split.  Their table is
 derived from per-key counts (map-side partial aggregation, so hot keys
-never collect in one task) and holds at most
+never collect in one task).  It is copied to every slice of a key and looked up
+by key and slice, so no task gets all rows of a hot key there either.  It holds at most
 ``(rows_left + rows_right) / chunk_size`` keys; adaptive execution
 broadcasts it when it is small and shuffles it otherwise.  The chunk of a
 row is a hash of its contents, so a retried task puts every row in the same
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_SIZE = 5000
+# Parts into which the rows of every key are cut before their chunk counts are looked up.
+LOOKUP_SLICES = 16
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -44,6 +47,13 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], chunk_size: i
     )
 
 
+def _with_chunk_counts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with the chunk counts of their key, one each for keys that are not hot."""
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(LOOKUP_SLICES)))
+    copies = hot.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(LOOKUP_SLICES - 1).cast("bigint"))))
+    return sliced.join(copies, [*keys, "_slice"], "left").fillna(1, subset=["_k_l", "_k_r"])
+
+
 def chunked_pair_join(
     left: DataFrame,
     right: DataFrame,
@@ -65,15 +75,13 @@ def chunked_pair_join(
     l_cols = [c for c in left.columns if c not in keys]
     r_cols = [c for c in right.columns if c not in keys]
 
-    lt = left.join(hot, keys, "left").fillna(1, subset=["_k_l", "_k_r"])
-    lt = lt.select(
+    lt = _with_chunk_counts(left, hot, keys).select(
         *keys,
         *l_cols,
         F.pmod(F.xxhash64(*keys, *l_cols), F.col("_k_l")).cast("int").alias("_i"),
         F.explode(F.sequence(F.lit(0), F.col("_k_r") - 1)).alias("_j"),
     )
-    rt = right.join(hot, keys, "left").fillna(1, subset=["_k_l", "_k_r"])
-    rt = rt.select(
+    rt = _with_chunk_counts(right, hot, keys).select(
         *keys,
         *r_cols,
         F.explode(F.sequence(F.lit(0), F.col("_k_l") - 1)).alias("_i"),
