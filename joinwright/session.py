@@ -118,3 +118,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, hdst = _fs_and_path(spark, dst)
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of a file or of the files in a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    files = [s for s in fs.listStatus(hpath) if s.isFile()]
+    return sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in files)
