@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwright.functions.predicates import score_condition, student_condition
+from joinwright.session import ensure_checkpoint_dir
 
 # Bloom presets: name -> primes.  Each prime is one hash function ``key mod p``
 # and the slot array is as long as the largest prime.  v1 filters the roster
@@ -91,6 +92,11 @@ class BloomFilter:
     def __post_init__(self) -> None:
         self.n_slots = max(self.primes)
 
+    def stored(self) -> BloomFilter:
+        """The same filter with its words checkpointed, so that several probes build it once."""
+        ensure_checkpoint_dir(self.words.sparkSession)
+        return BloomFilter(self.primes, self.words.checkpoint())
+
     def lookup(self, alias: str) -> DataFrame:
         """The words table for one probe, broadcast if its size is bounded."""
         words = self.words.alias(alias)
@@ -129,7 +135,8 @@ def build_many(df: DataFrame, key: str, specs: dict[str, tuple[Sequence[int], Co
 
     ``specs`` maps a filter name to its primes and optional row condition.
     Every row contributes ``(name, slot)`` for each filter it belongs to;
-    one grouped ``bit_or`` over ``(name, word)`` builds all word tables.
+    one grouped ``bit_or`` over ``(name, word)`` builds all word tables, which
+    are checkpointed together.
     """
     parts = []
     for name, (primes, where) in specs.items():
@@ -141,6 +148,8 @@ def build_many(df: DataFrame, key: str, specs: dict[str, tuple[Sequence[int], Co
     words = entries.groupBy(
         F.col("_e.f").alias("f"), F.shiftright(F.col("_e.slot"), 6).alias("word")
     ).agg(F.bit_or(_shl(F.lit(1).cast("bigint"), F.col("_e.slot").bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+    ensure_checkpoint_dir(df.sparkSession)
+    words = words.checkpoint()
     return {
         name: BloomFilter(primes_of(primes), words.where(F.col("f") == F.lit(name)).select("word", "bits"))
         for name, (primes, _) in specs.items()
@@ -209,11 +218,11 @@ def bloom_join(
     apply (in the same scan stage as the probe).
     """
     probed: dict[str, DataFrame] = {}
-    right_filter = build(right, on, preset, right_where if filter_qualifying else None)
+    right_filter = build(right, on, preset, right_where if filter_qualifying else None).stored()
     probed_left = probe(left, on, right_filter)
     probed[left_name] = probe(left.select(on), on, right_filter)
     if two_sided:
-        left_filter = build(left, on, preset, left_where if filter_qualifying else None)
+        left_filter = build(left, on, preset, left_where if filter_qualifying else None).stored()
         probed_right = probe(right, on, left_filter)
         probed[right_name] = probe(right.select(on), on, left_filter)
     else:
@@ -301,8 +310,8 @@ def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
 
     Each probed table is scanned once: every preset's pass test is a flag
     column (broadcast word lookups in one stage), the exact matches are
-    flags from joins with the building side's distinct keys (all keys, and
-    keys of qualifying rows), and one aggregate counts them all.
+    flags from a join with the building side's distinct keys, which tell whether
+    a row of the key qualifies, and one aggregate counts them all.
     ``rows_matching`` is an exact semi-join count, so ``false_positives`` is
     exact.
     """
@@ -317,9 +326,8 @@ def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
         if not relevant:
             continue
         flags = probed.select(on)
-        all_keys = building.select(on).distinct().withColumn("_match_all", F.lit(True))
-        qualifying_keys = building.where(condition).select(on).distinct().withColumn("_match_qualifying", F.lit(True))
-        flags = flags.join(all_keys, on, "left").join(qualifying_keys, on, "left")
+        keys = building.groupBy(on).agg(F.bool_or(F.coalesce(condition, F.lit(False))).alias("_match_qualifying"))
+        flags = flags.join(keys.withColumn("_match_all", F.lit(True)), on, "left")
         rep = _representatives(relevant)
         specs = {r: (PRESETS[r], condition if PRESET_MODES[r][1] else None) for r in set(rep.values())}
         filters = build_many(building, on, specs)

@@ -4,15 +4,15 @@ A window ordered over a whole table, or over one hot group, sends every row
 of it to one task.  These helpers cut the order into contiguous cells
 instead, work within each cell, and carry totals across cells:
 
-* :func:`running_aggregate` (one global order over a numeric column) cuts
-  the order at approximate quantiles, so a row's cell is a function of its
-  value and every branch of the plan agrees on it; per-cell totals, one row
-  per cell, are accumulated and broadcast back as carries.
+* :func:`running_aggregate` (one global order) range-partitions on the order
+  column; per-cell totals, one row per cell, are accumulated and broadcast
+  back as carries.
 * :func:`rank_within_groups` range-partitions on ``(group, order)`` so a hot
-  group spans several partitions, records each row's partition in a
-  checkpoint (so the cell sizes and the local ranks are computed from the
-  same rows even if a task is retried), and adds to each local rank the
-  sizes of the group's earlier cells.
+  group spans several partitions, and adds to each local rank the sizes of the
+  group's earlier cells.
+
+Both record each row's partition in a checkpoint, so that totals and local
+values are computed from the same cells even if a task is retried.
 
 All per-row work is built-in window and aggregate expressions.
 """
@@ -33,6 +33,13 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _range_cells(df: DataFrame, order_cols: Sequence[Column], partitions: int | None) -> DataFrame:
+    """The rows with ``_cell``, the number of their range partition."""
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions(df, partitions), *order_cols)
+    return ranged.withColumn("_cell", F.spark_partition_id()).checkpoint()
+
+
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -46,13 +53,7 @@ def rank_within_groups(
     """
     group_cols = list(group_cols)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    n = _partitions(df, partitions)
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_cols)
-        .withColumn("_cell", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = _range_cells(df, [*(F.col(c) for c in group_cols), *order_cols], partitions)
     cell = Window.partitionBy(*group_cols, "_cell").orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(cell) - 1)
     sizes = ranged.groupBy(*group_cols, "_cell").agg(F.count(F.lit(1)).alias("_size"))
@@ -63,17 +64,6 @@ def rank_within_groups(
     return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_cell", "_local", "_offset")
 
 
-def _value_cells(df: DataFrame, order_col: str, n: int) -> Column:
-    """Cell index of each row: how many approximate quantiles lie at or below its value."""
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n > 1 else []
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*(F.lit(float(b)) for b in bounds))
-    value = F.col(order_col).cast("double")
-    return F.size(F.filter(arr, lambda b: b <= value))
-
-
 def running_aggregate(
     df: DataFrame,
     order_col: str,
@@ -83,7 +73,7 @@ def running_aggregate(
     out: str = "running",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add the running ``sum`` or ``max`` of ``value_col`` over a global numeric order.
+    """Add the running ``sum`` or ``max`` of ``value_col`` over a global order.
 
     ``order_col`` must be unique.  With ``inclusive=False`` a row sees only
     rows strictly before it (null for the first row of the table).
@@ -92,8 +82,7 @@ def running_aggregate(
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     value = F.col(value_col) if isinstance(value_col, str) else value_col
-    n = _partitions(df, partitions)
-    celled = df.withColumn("_value", value).withColumn("_cell", _value_cells(df, order_col, n))
+    celled = _range_cells(df.withColumn("_value", value), [F.col(order_col)], partitions)
     upper = 0 if inclusive else -1
     cell = Window.partitionBy("_cell").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
     local = celled.withColumn("_local", agg("_value").over(cell))

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from joinwright.functions.distance import band_condition, jaccard_distance, min_similarity
 from joinwright.functions.qgrams import qgram_array, qgram_count
 from joinwright.operators.ordered import rank_within_groups
-from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join
+from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join, sliced_lookup
 from joinwright.session import ensure_checkpoint_dir
 
 PAIR_COLUMNS = ("x", "y", "common", "union_size", "distance")
@@ -81,27 +81,12 @@ def gram_frequency(profile: DataFrame) -> DataFrame:
     return counts.withColumn("candidate_pairs", F.col("left_entries") * F.col("right_entries"))
 
 
-def index_entries(entries: DataFrame, hashed: bool = True) -> DataFrame:
-    """Add ``eid``, a 64-bit id per distinct ``entry`` string.
+def index_entries(entries: DataFrame) -> DataFrame:
+    """Add ``eid``, the 128-bit MD5 digest of ``entry``.
 
-    The id is ``xxhash64`` of the string, so every task computes it alone
-    and shuffles carry 8 bytes instead of a title.  One aggregate over the
-    distinct entries checks that no two strings share an id; if any do, ids
-    come from ``monotonically_increasing_id`` over the distinct strings,
-    checkpointed so that retries see the same ids (``hashed=False`` asks
-    for those directly).
+    Every task computes it alone, and shuffles carry 16 bytes instead of a title.
     """
-    if hashed:
-        with_ids = entries.withColumn("eid", F.xxhash64("entry"))
-        clash = (
-            with_ids.select("eid", "entry").distinct().groupBy("eid").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).limit(1).collect()
-        )
-        if not clash:
-            return with_ids
-    ensure_checkpoint_dir(entries.sparkSession)
-    dense = entries.select("entry").distinct().withColumn("eid", F.monotonically_increasing_id()).checkpoint()
-    return entries.join(dense, "entry", "inner")
+    return entries.withColumn("eid", F.unhex(F.md5("entry")))
 
 
 def indexed_profile(indexed: DataFrame, q: int = 2, keys: tuple[str, ...] = ("side",)) -> DataFrame:
@@ -189,6 +174,7 @@ def _prefix_tokens(tokens: DataFrame, max_distance, keys: tuple[str, ...]) -> Da
     Token frequencies are a grouped count (one row per distinct token);
     ties are broken by the token itself, so the order is total and global.
     """
+    ensure_checkpoint_dir(tokens.sparkSession)
     freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
     return _prefix_by(tokens, freq, max_distance, keys)
 
@@ -197,8 +183,7 @@ def _prefix_by(tokens: DataFrame, freq: DataFrame, max_distance, keys: tuple[str
                missing_frequency: int | None = None) -> DataFrame:
     """Prefix tokens under the order (frequency in ``freq``, gram, k)."""
     a, b = min_similarity(max_distance)
-    how = "inner" if missing_frequency is None else "left"
-    ranked = tokens.join(freq, ["gram", "k"], how)
+    ranked = sliced_lookup(tokens, freq, ["gram", "k"])
     if missing_frequency is not None:
         ranked = ranked.fillna(missing_frequency, subset=["_f"])
     order = Window.partitionBy(*keys, "eid").orderBy("_f", "gram", "k")
@@ -261,7 +246,7 @@ def jaccard_join(
     indexed = index_entries(_two_sides(left, right, column, q))
     keys = ("side",)
     tokens = _tokens(indexed_profile(indexed, q, keys), keys)
-    prefix = _prefix_tokens(tokens, max_distance, keys)
+    prefix = _prefix_tokens(tokens, max_distance, keys).checkpoint()
     lp = prefix.where(F.col("side") == "left").select("gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx"))
     rp = prefix.where(F.col("side") == "right").select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
     cand = chunked_pair_join(lp, rp, ["gram", "k"], chunk_size)
@@ -288,7 +273,7 @@ def self_jaccard_join(
     indexed = index_entries(_side(entries, column).where(F.length("entry") >= q))
     keys: tuple[str, ...] = ()
     tokens = _tokens(indexed_profile(indexed, q, keys), keys)
-    prefix = _prefix_tokens(tokens, max_distance, keys)
+    prefix = _prefix_tokens(tokens, max_distance, keys).checkpoint()
     lp = prefix.select("gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx"))
     rp = prefix.select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
     cand = chunked_pair_join(lp, rp, ["gram", "k"], chunk_size)

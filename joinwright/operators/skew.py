@@ -25,8 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinwright.session import ensure_checkpoint_dir
+
 DEFAULT_CHUNK_SIZE = 5000
-# Parts into which the rows of every key are cut before their chunk counts are looked up.
+# Parts into which the rows of every key are cut for a lookup.
 LOOKUP_SLICES = 16
 
 
@@ -47,11 +49,21 @@ def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], chunk_size: i
     )
 
 
+def sliced_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """All ``rows`` with the columns of ``table``, null where it lacks the key.
+
+    ``table`` has one row per key and is the much smaller side: it is copied to
+    every slice, so the rows of a hot key are looked up in several tasks.
+    """
+    keys = _as_list(on)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(LOOKUP_SLICES)))
+    copies = table.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(LOOKUP_SLICES - 1).cast("bigint"))))
+    return sliced.join(copies, [*keys, "_slice"], "left").drop("_slice")
+
+
 def _with_chunk_counts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with the chunk counts of their key, one each for keys that are not hot."""
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(LOOKUP_SLICES)))
-    copies = hot.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(LOOKUP_SLICES - 1).cast("bigint"))))
-    return sliced.join(copies, [*keys, "_slice"], "left").fillna(1, subset=["_k_l", "_k_r"])
+    return sliced_lookup(rows, hot, keys).fillna(1, subset=["_k_l", "_k_r"])
 
 
 def chunked_pair_join(
@@ -71,7 +83,9 @@ def chunked_pair_join(
     clash = (set(left.columns) & set(right.columns)) - set(keys)
     if clash:
         raise ValueError(f"columns on both sides besides the key: {sorted(clash)}")
-    hot = hot_keys(left, right, keys, chunk_size)
+    # Checkpointed, so that the plans of both sides do not double with every chunked join.
+    ensure_checkpoint_dir(left.sparkSession)
+    hot = hot_keys(left, right, keys, chunk_size).checkpoint()
     l_cols = [c for c in left.columns if c not in keys]
     r_cols = [c for c in right.columns if c not in keys]
 

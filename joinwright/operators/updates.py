@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joinwright.operators.ordered import rank_within_groups, running_aggregate
-from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join
+from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join, sliced_lookup
 
 SCORES = ("s1", "s2", "s3")
 
@@ -24,22 +24,23 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
-def validate_updates(updates: DataFrame, students: DataFrame) -> DataFrame:
-    """Revisions that cannot be trusted, with their problems in a fixed order.
+def judged_updates(updates: DataFrame, students: DataFrame) -> DataFrame:
+    """Distinct revisions with their ``problems`` in a fixed order, empty for good ones.
 
     ``unknown_student`` (no student row has the id), ``missing_score``,
     ``score_out_of_range`` (below 0 or above 100) and ``clock_skew``
-    (received before it was made).  Returns ``update_id, id, problems``.
+    (received before it was made).  Only the unknown ids, few in a sound feed,
+    are looked up for every revision.
     """
-    known = students.select("id").distinct().withColumn("_known", F.lit(True))
-    rows = distinct_updates(updates).join(known, "id", "left")
+    unknown = updates.select("id").distinct().join(students.select("id"), "id", "left_anti")
+    rows = sliced_lookup(distinct_updates(updates), unknown.withColumn("_unknown", F.lit(True)), "id")
     missing = F.lit(False)
     out_of_range = F.lit(False)
     for s in SCORES:
         missing = missing | F.col(s).isNull()
         out_of_range = out_of_range | F.coalesce((F.col(s) < 0) | (F.col(s) > 100), F.lit(False))
     checks = [
-        (F.col("_known").isNull(), "unknown_student"),
+        (F.col("_unknown").isNotNull(), "unknown_student"),
         (missing, "missing_score"),
         (out_of_range, "score_out_of_range"),
         (F.col("received_at") < F.col("updated_at"), "clock_skew"),
@@ -47,7 +48,12 @@ def validate_updates(updates: DataFrame, students: DataFrame) -> DataFrame:
     problems = F.filter(
         F.array(*(F.when(cond, F.lit(name)) for cond, name in checks)), lambda p: p.isNotNull()
     )
-    return rows.select("update_id", "id", problems.alias("problems")).where(F.size("problems") > 0)
+    return rows.withColumn("problems", problems).drop("_unknown")
+
+
+def validate_updates(updates: DataFrame, students: DataFrame) -> DataFrame:
+    """Revisions that cannot be trusted and why: ``update_id, id, problems``."""
+    return judged_updates(updates, students).where(F.size("problems") > 0).select("update_id", "id", "problems")
 
 
 def latest_struct(cols: tuple[str, ...] = ("updated_at", "update_id", *SCORES)) -> Column:
@@ -145,3 +151,33 @@ def revision_history(updates: DataFrame) -> DataFrame:
     joined = ranked.join(previous, ["id", "_rank"], "left")
     deltas = [(F.col(s) - F.col(f"_p{s}")).alias(f"d{s[1:]}") for s in SCORES]
     return joined.select("id", "update_id", "updated_at", *SCORES, "previous_update_id", *deltas)
+
+
+def qualification_periods(updates: DataFrame, qualifies: Column) -> DataFrame:
+    """The periods in which the revision that holds meets ``qualifies``.
+
+    A revision holds from its ``updated_at`` to the id's next later one; of
+    several with the same time the greatest ``update_id`` counts.  Returns
+    ``id, valid_from, valid_to, revisions``, ``valid_to`` null for a period that
+    lasts.  Revisions are ranked within ids over range partitions and joined by
+    ``(id, rank)``, so an id with very many is spread over several tasks.
+    """
+    holding = updates.groupBy("id", "updated_at").agg(F.max(F.struct("update_id", *SCORES)).alias("_r"))
+    judged = holding.select("id", "updated_at", *(F.col(f"_r.{s}").alias(s) for s in SCORES))
+    judged = judged.select("id", "updated_at", F.coalesce(qualifies, F.lit(False)).alias("_ok"))
+    ranked = rank_within_groups(judged, ["id"], ["updated_at"], out="_rank")
+    before = ranked.select("id", (F.col("_rank") + 1).alias("_rank"), F.col("_ok").alias("_was"))
+    # Where the verdict changes: the first change of an id starts a period, the next ends it, and so on.
+    changes = ranked.join(before, ["id", "_rank"], "left").where(F.col("_ok") != F.coalesce("_was", F.lit(False)))
+    turns = rank_within_groups(changes.select("id", "updated_at", "_ok", "_rank"), ["id"], ["updated_at"], out="_turn")
+    ends = turns.where(~F.col("_ok")).select(
+        "id", (F.col("_turn") - 1).alias("_turn"), F.col("updated_at").alias("valid_to"), F.col("_rank").alias("_end")
+    )
+    totals = ranked.groupBy("id").agg(F.count(F.lit(1)).alias("_total"))
+    periods = sliced_lookup(turns.where("_ok").join(ends, ["id", "_turn"], "left"), totals, "id")
+    return periods.select(
+        "id",
+        F.col("updated_at").alias("valid_from"),
+        "valid_to",
+        (F.coalesce("_end", "_total") - F.col("_rank")).cast("bigint").alias("revisions"),
+    )

@@ -9,8 +9,11 @@ would call late, and join the full revision history to the roster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from joinwright.functions.predicates import score_condition, student_condition
 from joinwright.operators import updates as upd
+from joinwright.operators.joins import last_row_per_key
 from joinwright.session import stable_work_dir
 from joinwright.sources import read_table
 from joinwright.sources.versioned import VersionedTable
@@ -133,3 +136,68 @@ SELECT id, update_id, updated_at, s1, s2, s3, previous_update_id, s1 - p1 AS d1,
 def score_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct revision with its id's previous revision and the score changes."""
     return upd.revision_history(_updates(spark, folder))
+
+
+QUALIFICATION_PERIODS_SQL = """
+WITH h AS (
+  SELECT id, updated_at, coalesce(s1 > 80 AND s2 > 80 AND s3 > 80, false) AS ok
+  FROM (SELECT DISTINCT ON (id, updated_at) * FROM score_updates ORDER BY id, updated_at, update_id DESC)
+  WHERE id IN (SELECT id FROM student WHERE year >= 1990)
+), c AS (SELECT *, count(*) FILTER (WHERE NOT ok) OVER (PARTITION BY id ORDER BY updated_at) AS failed FROM h)
+SELECT g.id, min(g.updated_at) AS valid_from, f.updated_at AS valid_to, count(*) AS revisions
+FROM c g LEFT JOIN c f ON f.id = g.id AND NOT f.ok AND f.failed = g.failed + 1
+WHERE g.ok GROUP BY g.id, g.failed, f.updated_at
+"""
+
+
+def qualification_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each student of 1990 or later had revised scores that all exceed 80."""
+    entrants = _student(spark, folder).where(student_condition()).select("id")
+    revisions = _updates(spark, folder).join(entrants, "id", "left_semi")
+    return upd.qualification_periods(revisions, score_condition())
+
+
+SCORE_REVISION_JOB_SQL = """
+WITH u AS (
+  SELECT DISTINCT ON (update_id) * FROM score_updates
+  WHERE id IN (SELECT id FROM student) AND s1 BETWEEN 0 AND 100 AND s2 BETWEEN 0 AND 100 AND s3 BETWEEN 0 AND 100
+    AND NOT coalesce(received_at < updated_at, false)
+), n AS (SELECT DISTINCT ON (id) * FROM u ORDER BY id, updated_at DESC, update_id DESC),
+o AS (SELECT DISTINCT ON (id) * FROM score ORDER BY id, line_no DESC),
+j AS (
+  SELECT n.id, n.update_id, o.s1 AS o1, o.s2 AS o2, o.s3 AS o3, n.s1, n.s2, n.s3,
+         coalesce(o.s1 > 80 AND o.s2 > 80 AND o.s3 > 80, false) AS was, n.s1 > 80 AND n.s2 > 80 AND n.s3 > 80 AS now
+  FROM n LEFT JOIN o ON n.id = o.id WHERE n.id IN (SELECT id FROM student WHERE year >= 1990)
+)
+SELECT id, CASE WHEN now THEN 'entered' ELSE 'left' END AS change, o1, o2, o3, s1, s2, s3, update_id FROM j WHERE was <> now
+"""
+
+
+def score_revision_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply the sound revisions and return who thereby enters or leaves the answer.
+
+    Under ``root`` (by default a folder fixed by the input) two versioned tables are
+    kept: ``set_aside``, the revisions not applied with their problems, and
+    ``scores``, the new scores of all ids.  Each changes in one commit, and a rerun
+    on the same input changes neither.
+    """
+    root = root or stable_work_dir(spark, "revised-scores", folder)
+    judged = upd.judged_updates(_updates(spark, folder), _student(spark, folder))
+    VersionedTable(spark, f"{root}/set_aside").commit(judged.where(F.size("problems") > 0))
+    table = VersionedTable(spark, f"{root}/scores")
+    version = table.commit(upd.upsert_scores(_score(spark, folder), judged.where(F.size("problems") == 0)))
+
+    above = F.coalesce(score_condition(), F.lit(False))
+    old = last_row_per_key(_score(spark, folder), "id", "line_no")
+    old = old.select("id", above.alias("_was"), *(F.col(s).alias(f"old_{s}") for s in upd.SCORES))
+    new = table.read(version).where(F.col("update_id").isNotNull())
+    new = new.select("id", above.alias("_now"), *(F.col(s).alias(f"new_{s}") for s in upd.SCORES), "update_id")
+    changed = new.join(old, "id", "left").where(F.col("_now") != F.coalesce("_was", F.lit(False)))
+    entrants = _student(spark, folder).where(student_condition()).select("id")
+    return changed.join(entrants, "id", "left_semi").select(
+        "id",
+        F.when(F.col("_now"), "entered").otherwise("left").alias("change"),
+        *(f"old_{s}" for s in upd.SCORES),
+        *(f"new_{s}" for s in upd.SCORES),
+        "update_id",
+    )

@@ -8,10 +8,15 @@ no shuffle except the per-file counts of the routing report.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from joinwright.session import new_work_dir
 from joinwright.sources import csv_input, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "csv_lines").select("file_name", "line_no", "line")
@@ -64,9 +69,22 @@ FROM judged WHERE reason IS NULL AND file_name = 'student.csv'
 """
 
 
-def student_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed student.csv lines as typed rows: ``id, name, year, line_no``."""
-    return csv_input.student_rows(_lines(spark, folder))
+def _set_aside(spark: SparkSession, lines: DataFrame, layout: csv_input.Layout, quarantine_dir: str | None) -> None:
+    """Write the malformed lines of one file with number and reason, and log where."""
+    path = quarantine_dir or new_work_dir(spark, f"{layout.relation}-quarantine")
+    csv_input.malformed_lines(lines, layout).write.parquet(path)
+    log.info("malformed lines of %s are in %s", layout.file_name, path)
+
+
+def student_csv_scan(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Well-formed student.csv lines as typed rows: ``id, name, year, line_no``.
+
+    Malformed lines are written to ``quarantine_dir``, by default a new folder
+    in the shared work folder.
+    """
+    lines = _lines(spark, folder)
+    _set_aside(spark, lines, csv_input.STUDENT_LAYOUT, quarantine_dir)
+    return csv_input.student_rows(lines)
 
 
 SCORE_CSV_SCAN_SQL = _PARSED_CTE + """
@@ -76,6 +94,11 @@ FROM judged WHERE reason IS NULL AND file_name = 'score.csv'
 """
 
 
-def score_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed score.csv lines as typed rows in file order."""
-    return csv_input.score_rows(_lines(spark, folder))
+def score_csv_scan(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Well-formed score.csv lines as typed rows in file order.
+
+    Malformed lines are set aside as in :func:`student_csv_scan`.
+    """
+    lines = _lines(spark, folder)
+    _set_aside(spark, lines, csv_input.SCORE_LAYOUT, quarantine_dir)
+    return csv_input.score_rows(lines)

@@ -9,14 +9,22 @@ for cross-checking against another engine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joinwright.functions.predicates import score_condition, student_condition
-from joinwright.functions.text import replicated_layout, shuffle_layout
+from joinwright.functions.text import replicated_layout, shuffle_layout, strip_controls
 from joinwright.operators import bloom
 from joinwright.operators.joins import key_match_counts, last_row_per_key, lookup_join, require_unique_keys, shuffle_join
+from joinwright.operators.similarity import self_jaccard_join
+from joinwright.operators.skew import chunked_pair_join
+from joinwright.session import ensure_checkpoint_dir
 from joinwright.sources import read_table
 
+log = logging.getLogger(__name__)
+
 JOINED_COLUMNS = ("id", "name", "year", "s1", "s2", "s3")
 
 
@@ -149,21 +157,125 @@ def strict_equi_join(spark: SparkSession, folder: str) -> DataFrame:
     return _question_join(student, score)
 
 
+# ----------------------------------------------------------------- reports
+
+COHORT_EXAM_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT id, year FROM student WHERE year IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_no DESC) AS rn FROM score) WHERE rn = 1),
+e AS (
+  SELECT year, 's1' AS exam, s1 AS s, s2 AS a, s3 AS b FROM p JOIN l USING (id) UNION ALL
+  SELECT year, 's2', s2, s1, s3 FROM p JOIN l USING (id) UNION ALL
+  SELECT year, 's3', s3, s1, s2 FROM p JOIN l USING (id)
+)
+SELECT year, exam, count(*), count(s), avg(s), median(s)::DOUBLE, count(*) FILTER (WHERE s > 80),
+       count(*) FILTER (WHERE coalesce(s, 0) <= 80 AND a > 80 AND b > 80)
+FROM e GROUP BY year, exam
+"""
+
+
+def cohort_exam_report(spark: SparkSession, folder: str, threshold: int = 80) -> DataFrame:
+    """Per entry year and exam: how high last scores run and whom the exam alone keeps out.
+
+    ``year, exam, students, scored, mean, median, above, only_barrier``.  The exact
+    median counts distinct scores, so a year of any size needs little memory.
+    """
+    people = _student(spark, folder).where(F.col("year").isNotNull()).select("id", "year").distinct()
+    rows = people.join(last_row_per_key(_score(spark, folder, with_line=True), "id", "line_no"), "id")
+    exams = ("s1", "s2", "s3")
+    above = {e: F.coalesce(F.col(e) > threshold, F.lit(False)) for e in exams}
+
+    def exam_row(exam: str) -> Column:
+        first, second = (above[e] for e in exams if e != exam)
+        barrier = ~above[exam] & first & second
+        return F.struct(F.lit(exam).alias("exam"), F.col(exam).alias("s"), above[exam].alias("above"), barrier.alias("barrier"))
+
+    return (
+        rows.select("year", F.explode(F.array(*map(exam_row, exams))).alias("e"))
+        .groupBy("year", F.col("e.exam").alias("exam"))
+        .agg(
+            F.count(F.lit(1)).alias("students"),
+            F.count("e.s").alias("scored"),
+            F.avg("e.s").alias("mean"),
+            F.median("e.s").alias("median"),
+            F.count_if("e.above").alias("above"),
+            F.count_if("e.barrier").alias("only_barrier"),
+        )
+    )
+
+
+DUPLICATE_STUDENT_CANDIDATES_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT id, year, regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name FROM student WHERE year IS NOT NULL
+), n AS (SELECT DISTINCT name, year FROM p WHERE length(name) >= 2),
+g AS (
+  SELECT name, year, substring(name, i, 2) AS gram, count(*) AS n
+  FROM (SELECT name, year, unnest(range(1, length(name))) AS i FROM n) GROUP BY ALL
+), c AS (
+  SELECT a.name AS x, b.name AS y, year, sum(least(a.n, b.n)) AS common FROM g a JOIN g b USING (year, gram) GROUP BY ALL
+), d AS (SELECT *, length(x) + length(y) - 2 - common AS u FROM c)
+SELECT a.id, a.name, b.id, b.name, d.year, 1 - common / u
+FROM d JOIN p a ON a.name = x AND a.year = d.year JOIN p b ON b.name = y AND b.year = d.year
+WHERE a.id < b.id AND 20 * common >= 17 * u
+"""
+
+
+def duplicate_student_candidates(spark: SparkSession, folder: str, max_distance=0.15) -> DataFrame:
+    """Different ids of one year whose names are spelled almost alike.
+
+    ``id_a, name_a, id_b, name_b, year, distance`` with ``id_a < id_b``.  Distinct
+    names are compared once for all years, then looked up in the years they share.
+    """
+    rows = _student(spark, folder).select("id", strip_controls("name").alias("name"), "year")
+    people = rows.where(F.col("year").isNotNull() & (F.length("name") >= 2)).distinct()
+    names = people.groupBy("name", "year").agg(F.count(F.lit(1)).alias("ids"))
+    # Checkpoints keep each chunked join, which reads its sides twice, from repeating the joins before it.
+    ensure_checkpoint_dir(spark)
+    alike = self_jaccard_join(names.select("name"), 2, max_distance, keep_zero=True, column="name").checkpoint()
+    alike = chunked_pair_join(alike.select("x", "y", "distance"), names.select(F.col("name").alias("x"), "year"), "x")
+    alike = alike.join(names.select(F.col("name").alias("y"), "year"), ["y", "year"], "left_semi")
+    equal = names.where(F.col("ids") > 1).select(F.col("name").alias("x"), F.col("name").alias("y"), "year", F.lit(0.0).alias("distance"))
+    links = alike.unionByName(equal).checkpoint()
+    links = chunked_pair_join(links, people.select(F.col("name").alias("x"), "year", F.col("id").alias("id_x")), ["x", "year"]).checkpoint()
+    links = chunked_pair_join(links, people.select(F.col("name").alias("y"), "year", F.col("id").alias("id_y")), ["y", "year"])
+    # Equal names meet in both orders, others in one.
+    links = links.where((F.col("id_x") < F.col("id_y")) | ((F.col("id_x") > F.col("id_y")) & (F.col("x") != F.col("y"))))
+    in_order = F.col("id_x") < F.col("id_y")
+    return links.select(
+        F.least("id_x", "id_y").alias("id_a"),
+        F.when(in_order, F.col("x")).otherwise(F.col("y")).alias("name_a"),
+        F.greatest("id_x", "id_y").alias("id_b"),
+        F.when(in_order, F.col("y")).otherwise(F.col("x")).alias("name_b"),
+        "year",
+        "distance",
+    )
+
+
 # ----------------------------------------------------------------- Bloom
 
+def _reported(result: bloom.BloomJoinResult, preset: str) -> DataFrame:
+    """The joined rows, after logging how many rows of each probed side pass."""
+    for side, n in result.pass_counts().items():
+        log.info("bloom %s: %d %s rows pass the other side's filter", preset, n, side)
+    return result.rows
+
+
 def bloom_join_one_sided(spark: SparkSession, folder: str, preset: str = "v1") -> DataFrame:
-    """The filtered join with students pruned by a filter of all score ids."""
-    return bloom_join_result(spark, folder, preset, two_sided=False, qualifying=False).rows
+    """The filtered join with students pruned by a filter of all score ids.
+
+    Like the other two, it logs how many rows pass; :func:`bloom_join_result`
+    returns these counts.
+    """
+    return _reported(bloom_join_result(spark, folder, preset, two_sided=False, qualifying=False), preset)
 
 
 def bloom_join_two_sided(spark: SparkSession, folder: str, preset: str = "v2") -> DataFrame:
     """The filtered join with each side pruned by a filter of the other's ids."""
-    return bloom_join_result(spark, folder, preset, two_sided=True, qualifying=False).rows
+    return _reported(bloom_join_result(spark, folder, preset, two_sided=True, qualifying=False), preset)
 
 
 def bloom_join_filtered(spark: SparkSession, folder: str, preset: str = "v6") -> DataFrame:
     """The filtered join pruned by filters of the other side's qualifying ids."""
-    return bloom_join_result(spark, folder, preset, two_sided=True, qualifying=True).rows
+    return _reported(bloom_join_result(spark, folder, preset, two_sided=True, qualifying=True), preset)
 
 
 def bloom_join_result(spark: SparkSession, folder: str, preset: str, two_sided: bool, qualifying: bool) -> bloom.BloomJoinResult:

@@ -271,20 +271,21 @@ def distance_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
     return tune_threshold(labelled)
 
 
-CANDIDATE_MAX_DISTANCE = 0.5
-
-
 def match_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on judged pairs, then score every plausible left-right title pair.
+    """Train on judged pairs, then score every candidate pair of left and right titles.
 
-    Candidates are the left-right pairs within bigram distance 0.5 (equal
-    bags included), found with the exact prefix-filtered join; each gets
-    the model's probability that both titles name the same work.
+    Candidates are all pairs that share a bigram; each gets the model's
+    probability that both titles name the same work.  Both distances come from
+    overlaps summed over the shared grams, so no pair is taken apart again.
     """
     model = train_match_classifier(_labelled(spark, folder))
-    left, right = _sides(spark, folder)
-    candidates = sim.jaccard_join(left, right, 2, CANDIDATE_MAX_DISTANCE, keep_zero=True).select("x", "y")
-    return score_pairs(model, candidates)
+    entries = ent.side_entries(_lines(spark, folder))
+    pairs = sim.with_distance(sim.pair_overlap(entries, 2)).select("x", "y", F.col("distance").alias("d2"))
+    trigrams = sim.with_distance(sim.pair_overlap(entries.where(F.length("entry") > 2), 3), 3).select("x", "y", F.col("distance").alias("d3"))
+    # Without a common trigram two titles are at distance 1, or 0 if both are the same two characters.
+    none_shared = F.when((F.col("x") == F.col("y")), F.lit(0.0)).otherwise(F.lit(1.0))
+    scored = pairs.join(trigrams, ["x", "y"], "left").withColumn("d3", F.coalesce("d3", none_shared))
+    return score_pairs(model, scored)
 
 
 def title_family_report(spark: SparkSession, folder: str, max_distance=MAX_DISTANCE) -> DataFrame:

@@ -17,6 +17,8 @@ CASES = [
     ("late_score_updates", M.LATE_SCORE_UPDATES_SQL),
     ("student_update_history_join", M.STUDENT_UPDATE_HISTORY_JOIN_SQL),
     ("score_revision_history", M.SCORE_REVISION_HISTORY_SQL),
+    ("qualification_periods", M.QUALIFICATION_PERIODS_SQL),
+    ("score_revision_job", M.SCORE_REVISION_JOB_SQL),
 ]
 
 
@@ -94,3 +96,23 @@ def test_a_half_written_version_blocks_nothing(spark, scratch):
     assert table.current_version() == 1
     assert table.commit(spark.range(4)) == 3
     assert table.read().count() == 4 and table.commit(spark.range(4)) == 3
+
+
+def test_periods_join_successive_good_revisions(spark):
+    from joinwright.functions.predicates import score_condition
+
+    # Made up for the test: good, good, bad, good, then two of the same time of which the later id fails.
+    rows = [(1, 7, 90, _ts(1)), (2, 7, 95, _ts(2)), (3, 7, 70, _ts(3)), (4, 7, 99, _ts(4)), (5, 7, 99, _ts(5)), (6, 7, None, _ts(5)),
+            (7, 8, 81, _ts(1)), (7, 8, 81, _ts(1)), (8, 9, 80, _ts(1))]
+    feed = spark.createDataFrame([(u, i, s, s, s, t) for u, i, s, t in rows], "update_id long, id long, s1 int, s2 int, s3 int, updated_at timestamp")
+    got = {tuple(r) for r in upd.qualification_periods(feed, score_condition()).collect()}
+    assert got == {(7, _ts(1), _ts(3), 2), (7, _ts(4), _ts(5), 1), (8, _ts(1), None, 1)}
+
+
+def test_revision_job_keeps_what_it_set_aside_and_reruns_change_nothing(spark, scratch):
+    folder = data("sf0.001")
+    first = M.score_revision_job(spark, folder, f"{scratch}/job").count()
+    assert M.score_revision_job(spark, folder, f"{scratch}/job").count() == first
+    aside = VersionedTable(spark, f"{scratch}/job/set_aside")
+    assert aside.versions() == VersionedTable(spark, f"{scratch}/job/scores").versions() == [1]
+    assert aside.read().count() == M.score_update_validation(spark, folder).count() > 0

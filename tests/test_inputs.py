@@ -69,3 +69,11 @@ def test_strict_load_names_the_bad_line(spark):
         csv_input.strict_rows(_lines(spark, rows))
     good = [("student.csv", 1, "1,A,1990"), ("score.csv", 1, "1,81,82,83"), ("notes.txt", 1, "a,b")]
     assert csv_input.strict_rows(_lines(spark, good)).count() == 2
+
+
+@pytest.mark.parametrize("name", ["student", "score"])
+def test_scans_set_malformed_lines_aside(spark, scratch, name):
+    getattr(I, f"{name}_csv_scan")(spark, data("sf0.001"), f"{scratch}/aside")
+    aside = {tuple(r) for r in spark.read.parquet(f"{scratch}/aside").collect()}
+    bad = I.input_csv_validation(spark, data("sf0.001"))
+    assert aside == {tuple(r) for r in bad.collect() if r["file_name"] == f"{name}.csv"} and aside

@@ -25,6 +25,8 @@ CASES = [
     ("bloom_pass_counts", S.BLOOM_PASS_COUNTS_SQL),
     ("bloom_false_positives", S.BLOOM_FALSE_POSITIVES_SQL),
     ("bloom_fill_report", S.BLOOM_FILL_REPORT_SQL),
+    ("cohort_exam_report", S.COHORT_EXAM_REPORT_SQL),
+    ("duplicate_student_candidates", S.DUPLICATE_STUDENT_CANDIDATES_SQL),
 ]
 
 
@@ -64,3 +66,11 @@ def test_strict_join_runs_on_unique_ids(spark, scratch):
     student.write.parquet(f"{scratch}/student.parquet")
     score.write.parquet(f"{scratch}/score.parquet")
     assert_same(S.strict_equi_join(spark, scratch), S.FILTERED_EQUI_JOIN_SQL, scratch, TABLES)
+
+
+def test_bloom_joins_log_how_many_rows_pass(spark, caplog):
+    folder = data("sf0.001")
+    with caplog.at_level("INFO", logger=S.log.name):
+        S.bloom_join_filtered(spark, folder)
+    counts = S.bloom_join_result(spark, folder, "v6", two_sided=True, qualifying=True).pass_counts()
+    assert [r.args[1:] for r in caplog.records] == [(counts["student"], "student"), (counts["score"], "score")]

@@ -187,11 +187,27 @@ def test_family_report_agrees_with_clusters(spark):
         assert r["lines"] >= r["size"] and r["files"] >= 1
 
 
-def test_dense_ids_are_unique_and_stable(spark):
+def test_entry_ids_are_unique_and_stable(spark):
     values = ["ab", "abc", "ab", "a\U0001F600b", "zz"]
     rows = spark.createDataFrame([("left", v) for v in values] + [("right", "ab")], "side string, entry string")
-    dense = sim.index_entries(rows, hashed=False)
+    dense = sim.index_entries(rows)
     ids = {(r["entry"], r["eid"]) for r in dense.collect()}
     assert len({e for e, _ in ids}) == len(ids) == 4
     assert dense.count() == rows.count()
     assert sorted(tuple(r) for r in dense.collect()) == sorted(tuple(r) for r in dense.collect())
+
+
+def test_match_classifier_scores_every_pair_that_shares_a_bigram(spark):
+    from joinwright.operators.learning import pair_features
+
+    folder = data("sf0.001")
+    scored = T.match_classifier(spark, folder)
+    candidates = T.pair_overlap(spark, folder)
+    assert scored.count() == candidates.count() == scored.join(candidates, ["x", "y"], "left_semi").count()
+    distances = {(r.x, r.y): r.d2 for r in pair_features(scored.select("x", "y"), ["x", "y"]).collect()}
+    assert all(abs(distances[r.x, r.y] - r.d2) < 1e-12 for r in scored.collect())
+
+
+def test_matches_beyond_half_the_distance_are_found(spark):
+    far = T.match_classifier(spark, data("sf0.01")).where(F.col("same") & (F.col("d2") > 0.5))
+    assert not far.isEmpty()
