@@ -2,7 +2,7 @@
 
 Each public function takes a SparkSession and the folder holding the
 tables (``student.parquet``, ``score.parquet``, ``score_updates.parquet``)
-and returns a DataFrame; nothing runs until an action.  The ``*_SQL``
+and returns a DataFrame; those with checkpoints or counts run jobs at once.  The ``*_SQL``
 constants state the same results in plain SQL over tables of those names,
 for cross-checking against another engine.
 """
