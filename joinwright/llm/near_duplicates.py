@@ -13,6 +13,9 @@
    edited copies than these are to each other.  Every band has its own order.
 4. A candidate pair is a link if the weighted Jaccard similarity of the whole
    texts is ``SIMILARITY`` or more; linked texts form groups.
+5. Where a larger bucket still holds several groups, each text outside its largest
+   group is compared with all texts of the bucket, block by block, so no link
+   within a bucket is missed.
 
 Exact copies are one text from the start, so thousands of copies cost one row.
 A text of fewer than five words is one shingle; texts without words (null and
@@ -40,6 +43,10 @@ BANDS = 9
 BAND_SAMPLES = 3
 SMALL = 16
 NEXT = 4
+#: Texts and bytes in a block of a large bucket.
+BLOCK = 512
+BLOCK_BYTES = 1 << 23
+TOKENS_AT_ONCE = 4096
 FREQUENCY_CELLS = 1 << 20
 #: Weight of a shingle in every document; one in up to a hundredth of all documents weighs 1.
 LEAST_WEIGHT = 0.9
@@ -132,7 +139,7 @@ def weighted_jaccard(a: bytes, b: bytes, weights: np.ndarray) -> float:
 
 
 def _signatures(texts: DataFrame, weights) -> DataFrame:
-    """``doc, digest, bands`` of every row."""
+    """``doc, digest, size, bands`` of every row."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -140,9 +147,10 @@ def _signatures(texts: DataFrame, weights) -> DataFrame:
             owner, shingle, count = _shingles(texts)
             keys = band_keys(owner, shingle, weights.value[_cells(shingle)] * count.astype(np.float32), len(texts))
             bands = [k.view(np.int64) if k.any() else [] for k in keys]
-            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("digest"), pa.array(bands, pa.list_(pa.int64()))], ["doc", "digest", "bands"])
+            sizes = pa.array([len(t) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("digest"), sizes, pa.array(bands, pa.list_(pa.int64()))], ["doc", "digest", "size", "bands"])
 
-    return texts.mapInArrow(sign, "doc long, digest binary, bands array<long>")
+    return texts.mapInArrow(sign, "doc long, digest binary, size long, bands array<long>")
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -177,6 +185,84 @@ def _verified(pairs: DataFrame, bodies: DataFrame, weights, similarity: float) -
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
 
 
+def _unsettled(texts: DataFrame) -> DataFrame:
+    """``cell, digest`` for the texts of large buckets that hold several groups.
+
+    The largest group of a bucket and the texts outside it are dealt to blocks.  A cell
+    holds two blocks, at least one of them from outside, so each text outside the
+    largest group shares a cell with every text of its bucket.
+    """
+    rows = texts.select("digest", "component", "size", F.posexplode("bands").alias("band", "key"))
+    load = F.sum(F.lit(1 / BLOCK) + F.col("size") / BLOCK_BYTES).alias("load")
+    groups = rows.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"), load)
+    buckets = groups.groupBy("band", "key").agg(F.sum("n").alias("n"), F.sum("load").alias("load"), F.max(F.struct("n", "load", "component")).alias("main"))
+    buckets = buckets.where((F.col("n") > SMALL) & (F.col("main.n") < F.col("n")))
+    outside = F.greatest(F.ceil(F.col("load") - F.col("main.load")), F.lit(1))
+    buckets = buckets.select("band", "key", F.col("main.component").alias("main"), outside.alias("outside"), F.ceil("main.load").alias("inside"))
+    dealt, settled = F.xxhash64("digest"), F.col("component") == F.col("main")
+    block = F.when(settled, F.col("outside") + F.pmod(dealt, "inside")).otherwise(F.pmod(dealt, "outside"))
+    last = F.when(settled, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1
+    placed = rows.join(buckets, ["band", "key"]).withColumn("block", block)
+    placed = placed.select("digest", "band", "key", "block", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")).where("block <> other")
+    return placed.select(F.xxhash64("band", "key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "digest")
+
+
+def first_linked(texts: list[bytes], weights: np.ndarray, similarity: float) -> np.ndarray:
+    """For each text the position of the first one it is linked with, directly or over others."""
+    owner, shingle, count = _shingles(texts)
+    each = weights[_cells(shingle)].astype(np.float64)
+    total = np.bincount(owner, each * count, len(texts))
+    # Every further occurrence of a shingle is a token of its own, so shared tokens add up to the lesser count.
+    at = np.repeat(np.arange(len(owner)), count)
+    turn = (np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint64)
+    _, token, holders = np.unique(mix(shingle[at] + turn), return_inverse=True, return_counts=True)
+    at, token = at[holders[token] > 1], token[holders[token] > 1]
+    order = np.argsort(token, kind="stable")
+    at, token = at[order], np.cumsum(np.diff(token[order], prepend=-1) != 0) - 1
+    common = np.zeros((len(texts), len(texts)))
+    for start in range(0, int(token[-1]) + 1 if len(token) else 0, TOKENS_AT_ONCE):
+        now = slice(*np.searchsorted(token, [start, start + TOKENS_AT_ONCE]))
+        held, weighted = np.zeros((2, len(texts), int(token[now][-1]) - start + 1))
+        held[owner[at[now]], token[now] - start] = 1
+        weighted[owner[at[now]], token[now] - start] = each[at[now]]
+        common += weighted @ held.T
+    joint = total[:, None] + total - common
+    alike = (common >= similarity * joint) & (joint > 0)
+    np.fill_diagonal(alike, True)
+    first = np.arange(len(texts))
+    while True:
+        nearer = np.where(alike, first, len(texts)).min(1)
+        nearer = nearer[nearer]
+        if np.array_equal(nearer, first):
+            return first
+        first = nearer
+
+
+def _block_links(cells: DataFrame, bodies: DataFrame, weights, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` that hold together all linked texts of each cell."""
+
+    def links(digests: list[bytes], texts: list[bytes]) -> pa.RecordBatch:
+        first = first_linked(texts, weights.value, similarity)
+        found = np.flatnonzero(first != np.arange(len(first)))
+        return pa.RecordBatch.from_arrays([pa.array([digests[i] for i in at], pa.binary()) for at in (found, first[found])], ["a", "b"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, digests, texts = None, [], []
+        for part in batches:
+            for cell, digest, text in zip(*(part.column(c).to_pylist() for c in ("cell", "digest", "text"))):
+                if cell != held and texts:
+                    yield links(digests, texts)
+                    digests, texts = [], []
+                held = cell
+                digests.append(digest)
+                texts.append(text)
+        if texts:
+            yield links(digests, texts)
+
+    rows = cells.join(bodies, "digest").select("cell", "digest", "text").repartition("cell").sortWithinPartitions("cell")
+    return rows.mapInArrow(compare, "a binary, b binary")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id, digest`` for every row of ``docs``; a group is named by its smallest id."""
     spark = docs.sparkSession
@@ -184,13 +270,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts = docs.select(order_key(doc_id).alias("doc"), F.substring(F.unhex(F.sha2(raw, 256)), 1, 16).alias("digest"), raw.cast("binary").alias("text"))
     weights = spark.sparkContext.broadcast(shingle_weights(texts))
     signed = staged(_signatures(texts, weights), "signatures")
-    distinct = staged(signed.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands")), "texts")
+    distinct = staged(signed.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("bands").alias("bands")), "texts")
     pairs = staged(_candidates(distinct), "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     wanted = distinct.join(members, "digest").select("digest", "doc")
     bodies = staged(texts.join(wanted, ["digest", "doc"], "left_semi").dropDuplicates(["digest"]).select("digest", "text"), "bodies")
     grouped = connected_components(_verified(pairs, bodies, weights, similarity), "a", "b")
-    named = distinct.join(grouped.withColumnRenamed("vertex", "digest"), "digest", "left").select("digest", "doc", F.coalesce("component", "digest").alias("component"))
+    in_groups = lambda groups: distinct.join(groups.withColumnRenamed("vertex", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    cells = staged(_unsettled(in_groups(grouped)), "cells")
+    if not cells.isEmpty():
+        links = grouped.toDF("a", "b").unionByName(_block_links(cells, bodies, weights, similarity))
+        grouped = connected_components(links, "a", "b")
+    named = in_groups(grouped).select("digest", "doc", "component")
     names = named.groupBy("component").agg(F.min("doc").alias("group"))
     per_text = staged(named.join(names, "component").select("digest", "group"), "groups")
     back = lambda column: F.when(F.col(column) != F.lit(NO_ID), F.col(column))

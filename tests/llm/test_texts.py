@@ -132,6 +132,33 @@ def test_near_duplicates_group_copies_and_edits(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id not in (None, 3)) == [0, 4, 5, 6, 8, 9, 10, 11]
 
 
+def test_near_duplicates_hold_a_large_family_together(spark):
+    # Made-up copies of one text, each 0.83 like it and about 0.7 like each other.
+    rng = random.Random(5)
+    original = _words(40, 404).split()
+    texts = [original]
+    for _ in range(2000):
+        at = rng.randrange(4, 366)
+        texts.append([*original[:at], *(f"x{rng.getrandbits(40)}" for _ in range(33)), *original[at + 33 :]])
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(rows)
+    assert groups.where("group_id = 0").count() >= 1995
+
+
+def test_texts_of_a_block_are_linked_as_in_pairs():
+    rng = random.Random(6)
+    base = _words(41, 60).split()
+    texts = [" ".join(base[: rng.randint(40, 60)] + base[: rng.randint(0, 12)]).encode() for _ in range(40)]
+    weights = np.random.default_rng(1).uniform(0.9, 1, near_duplicates.FREQUENCY_CELLS).astype(np.float32)
+    first = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.weighted_jaccard(texts[a], texts[b], weights) >= 0.9:
+                low, high = sorted((first[a], first[b]))
+                first = [low if x == high else x for x in first]
+    assert near_duplicates.first_linked(texts, weights, 0.9).tolist() == first and len(set(first)) > 1
+
+
 def test_samples_collide_with_the_weighted_similarity():
     rng, rate = np.random.default_rng(0), []
     for _ in range(150):
