@@ -95,21 +95,30 @@ def _luhn(digits: str) -> int:
 
 def _card(text: str, key: bytes) -> str | None:
     digits = _digits(text)
-    if _luhn(digits[:-1]) != int(digits[-1]) or digits[0] == "0":
+    if _luhn(digits[:-1]) != int(digits[-1]):
         return None
     rest = len(digits) - 2
     body = digits[0] + str(permute(int(digits[1:-1]), 10**rest, key, "card")).zfill(rest)
     return _refill(text, body + str(_luhn(body)))
 
 
+def _in_plan(number: str) -> bool:
+    """Whether ten digits are a number of the North American plan."""
+    return number[0] >= "2" and number[3] >= "2"
+
+
 def _phone(text: str, key: bytes) -> str | None:
     digits = _digits(text)
     if not 8 <= len(digits) <= 15:
         return None
     if len(digits) == 10 or (len(digits) == 11 and digits[0] == "1"):
         lead, number = digits[:-10], digits[-10:]
-        if number[0] < "2" or number[3] < "2":
-            return None
+        if not _in_plan(number):
+            # Pseudonyms of numbers outside the plan stay outside, so none equals that of a number inside.
+            while True:
+                number = str(permute(int(number), 10**10, key, "phone")).zfill(10)
+                if not _in_plan(number):
+                    return _refill(text, lead + number)
         parts = [int(number[0]) - 2, int(number[1:3]), int(number[3]) - 2, int(number[4:])]
         a, b, c, d = _mixed(parts, [8, 100, 8, 10**6], key, "phone")
         return _refill(text, f"{lead}{a + 2}{b:02}{c + 2}{d:06}")

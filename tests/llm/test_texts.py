@@ -226,6 +226,16 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert pseudonyms.pseudonymised("4418452524842580 31/02/1999 300.1.1.1", b"key")[1] == 0
 
 
+def test_pseudonyms_replace_numbers_outside_the_usual_plans():
+    # Phone and card numbers made up for this test.
+    values = ["+1 (017) 555-7713", "+1 (117) 555-7713", "+1 (217) 055-7713", "0418452524842589"]
+    for value in values:
+        new, count = pseudonyms.pseudonymised(f"reach {value} now", b"key")
+        assert count == 1 and value not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"reach {value} now")
+    many = [f"+1 ({area:03}) 555-7713" for area in range(1000)]
+    assert len({pseudonyms.pseudonymised(value, b"key")[0] for value in many}) == len(many)
+
+
 def test_feistel_permutes():
     for size in (1, 2, 10, 1000):
         assert sorted(pseudonyms.permute(i, size, b"key", "any") for i in range(size)) == list(range(size))
