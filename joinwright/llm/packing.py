@@ -18,7 +18,7 @@ import base64
 import heapq
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,7 @@ END_ID = 1
 GRAIN = 96
 GRAIN_SHARE = 0.15
 GROUP_WINDOWS = 128
+ROWS_AT_ONCE = 2048
 #: How the vocabulary's own tokenizer cuts text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -126,19 +127,42 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY, grain: int = GRAIN) -> l
     return pieces
 
 
+def _id_lists(pieces: list[bytes]) -> pa.Array:
+    """The ids of each piece as a list."""
+    bounds = np.concatenate([[0], np.cumsum([len(p) // 4 for p in pieces])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(pieces), "<i4")))
+
+
+def _digests(pieces: list[bytes]) -> pa.Array:
+    return pa.array([zlib.crc32(p) for p in pieces], pa.int64())
+
+
 def packed_sequences(docs: DataFrame, ranks_file: str | None = None, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: where it lies in its document and in which sequence.
+    """One row per piece: its token ids, where it lies in its document and in which sequence.
 
     ``ranks_file`` is a byte-pair vocabulary as ranks; by default
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    A sequence is the ``ids`` of its pieces by ``offset``.
+    """
+    return _packed(docs, ranks_file, doc_id, text, capacity, "ids", "array<int>", _id_lists)
+
+
+def packed_digests(docs: DataFrame, ranks_file: str | None = None, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+    """The rows of ``packed_sequences`` with a digest in place of the ids, to compare packings.
+
     ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian 32-bit
     integers.
     """
+    return _packed(docs, ranks_file, doc_id, text, capacity, "ids_crc32", "long", _digests)
+
+
+def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, capacity: int, content: str, kind: str, made: Callable[[list[bytes]], pa.Array]) -> DataFrame:
+    """Pack the documents; the column ``content`` is made from the ids of each piece."""
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([END_ID], "<u4").tobytes()
-    longs = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    columns = {"start": "long", "length": "long", content: kind, "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
     def pack_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 32
@@ -146,15 +170,18 @@ def packed_sequences(docs: DataFrame, ranks_file: str | None = None, doc_id: str
         held: list[bytes] = []
         loose = 0
 
-        def emit() -> pa.RecordBatch:
+        def emit() -> Iterator[pa.RecordBatch]:
             nonlocal base
             lengths = np.array([len(x) // 4 for x in held])
             pieces = pack(lengths, capacity)
             doc, start, length, window, offset = (np.array(x, np.int64) for x in zip(*pieces))
-            sums = [zlib.crc32(held[d][4 * s : 4 * (s + n)]) for d, s, n, _, _ in pieces]
-            columns = [start, length, np.array(sums, np.int64), lengths[doc], base + window, offset]
+            keys, first = pa.array(ids, schema_type), base
             base += int(window.max()) + 1
-            return pa.RecordBatch.from_arrays([pa.array(ids, schema_type).take(pa.array(doc)), *map(pa.array, columns)], ["id", *longs])
+            for at in range(0, len(pieces), ROWS_AT_ONCE):
+                now = slice(at, at + ROWS_AT_ONCE)
+                values = made([held[d][4 * s : 4 * (s + n)] for d, s, n, _, _ in pieces[now]])
+                places = map(pa.array, (lengths[doc[now]], first + window[now], offset[now]))
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(doc[now])), pa.array(start[now]), pa.array(length[now]), values, *places], ["id", *columns])
 
         for part in text_slices(batches):
             schema_type = part.schema.field("id").type
@@ -163,11 +190,11 @@ def packed_sequences(docs: DataFrame, ranks_file: str | None = None, doc_id: str
                 held.append(token_ids((value or b"").decode(), ranks.value) + end)
                 loose += len(held[-1]) // 4 % capacity
                 if loose >= GROUP_WINDOWS * capacity or len(held) >= 50 * GROUP_WINDOWS:
-                    yield emit()
+                    yield from emit()
                     ids, held, loose = [], [], 0
         if held:
-            yield emit()
+            yield from emit()
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in longs)}"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, {', '.join(f'{c} {t}' for c, t in columns.items())}"
     return rows.mapInArrow(pack_tasks, schema).withColumnRenamed("id", doc_id)

@@ -56,8 +56,8 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's tokens in training sequences of at most 2048."""
-    return packing.packed_sequences(_documents(spark, sf_dir))
+    """Where every document's tokens lie in training sequences of at most 2048, with a digest of each piece."""
+    return packing.packed_digests(_documents(spark, sf_dir))
 
 
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

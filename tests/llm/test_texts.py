@@ -106,7 +106,11 @@ def test_packing_holds_every_token_once(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = sorted((_order(r[0]), zlib.crc32(np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4").tobytes())) for r in _rows() if len(r[1] or "") < 500)
     pieces = packing.packed_sequences(docs.repartition(1)).collect()
-    whole = sorted((_order(p.doc_id), p.ids_crc32) for p in pieces if p.length == p.doc_tokens)
+    crc32 = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert all(len(p.ids) == p.length for p in pieces)
+    digests = packing.packed_digests(docs.repartition(1)).collect()
+    assert [(p.doc_id, p.sequence_id, p.offset, crc32(p.ids)) for p in pieces] == [(d.doc_id, d.sequence_id, d.offset, d.ids_crc32) for d in digests]
+    whole = sorted((_order(p.doc_id), crc32(p.ids)) for p in pieces if p.length == p.doc_tokens)
     assert set(whole) <= set(want) or len(whole) > len(want) // 2
     filled = {}
     for piece in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
