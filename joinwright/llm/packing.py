@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -40,17 +41,26 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes):
-    """The byte-pair encoding of a rank file, made once per worker."""
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
+    """The byte-pair encoding of a rank file and its added tokens, made once per worker."""
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=dict(added))
 
 
-def token_ids(text: str, ranks: bytes) -> bytes:
+def added_tokens(ranks_file: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that stand for a whole string, from the vocabulary's JSON file beside its ranks, if there is one."""
+    path = os.path.splitext(ranks_file)[0] + ".json"
+    if not os.path.exists(path):
+        return ()
+    with open(path, encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+
+
+def token_ids(text: str, ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> bytes:
     """The ids of a text as little-endian 32-bit integers."""
-    return np.array(_encoding(ranks).encode_ordinary(text), "<u4").tobytes()
+    return np.array(_encoding(ranks, added).encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def differencing(sizes: np.ndarray, windows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +171,7 @@ def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, cap
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(path)
     end = np.array([END_ID], "<u4").tobytes()
     columns = {"start": "long", "length": "long", content: kind, "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
@@ -187,7 +198,7 @@ def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, cap
             schema_type = part.schema.field("id").type
             for key, value in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
                 ids.append(key)
-                held.append(token_ids((value or b"").decode(), ranks.value) + end)
+                held.append(token_ids((value or b"").decode(), ranks.value, added) + end)
                 loose += len(held[-1]) // 4 % capacity
                 if loose >= GROUP_WINDOWS * capacity or len(held) >= 50 * GROUP_WINDOWS:
                     yield from emit()

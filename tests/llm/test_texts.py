@@ -120,6 +120,15 @@ def test_packing_holds_every_token_once(docs):
     assert len({(p.sequence_id, p.offset) for p in pieces}) == len(pieces)
 
 
+def test_packing_knows_added_tokens(spark):
+    from tokenizers import Tokenizer
+
+    text = "A text ends with <|endoftext|> and <|endoftext|><|endoftext|>\n goes on <|endof"
+    want = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    row = packing.packed_sequences(spark.createDataFrame([(1, text)], "doc_id long, text string")).where("start = 0").first()
+    assert want.count(50256) == 3 and row.ids[: len(want)] == want
+
+
 def test_differencing_is_near_equal():
     sizes = np.random.default_rng(1).integers(1, 100, 400)
     window, sums = packing.differencing(sizes, 12)
