@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinwright.llm import (
+    alignment,
     fingerprints,
     licenses,
     near_duplicates,
     packing,
     pseudonyms,
     quality,
+    ranked_search,
     repeated_passages,
     sentencepiece,
     toxicity,
@@ -109,3 +111,13 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licenses.license_notices(_documents(spark, sf_dir))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their links are."""
+    return alignment.alignment_report(_documents(spark, sf_dir), alignment.load_pair())
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranked_search.ranked_documents(_documents(spark, sf_dir), _table(spark, sf_dir, "benchmark"))
