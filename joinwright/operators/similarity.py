@@ -183,9 +183,10 @@ def _prefix_by(tokens: DataFrame, freq: DataFrame, max_distance, keys: tuple[str
                missing_frequency: int | None = None) -> DataFrame:
     """Prefix tokens under the order (frequency in ``freq``, gram, k)."""
     a, b = min_similarity(max_distance)
-    ranked = sliced_lookup(tokens, freq, ["gram", "k"])
-    if missing_frequency is not None:
-        ranked = ranked.fillna(missing_frequency, subset=["_f"])
+    if missing_frequency is None:
+        ranked = sliced_lookup(tokens, freq, ["gram", "k"], freq.withColumnRenamed("_f", "_rows"))
+    else:
+        ranked = sliced_lookup(tokens, freq, ["gram", "k"]).fillna(missing_frequency, subset=["_f"])
     order = Window.partitionBy(*keys, "eid").orderBy("_f", "gram", "k")
     ranked = ranked.withColumn("_pos", F.row_number().over(order))
     needed = F.col("size") - F.floor((F.lit(a) * F.col("size") + F.lit(b - 1)) / F.lit(b)) + F.lit(1)
