@@ -89,6 +89,16 @@ def index_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("eid", F.unhex(F.md5("entry")))
 
 
+def number_entries(entries: DataFrame) -> DataFrame:
+    """Add ``eid``, a number of its own for each row, and keep the rows under the checkpoint folder.
+
+    Joins and aggregates over pairs of entries carry two numbers instead of two
+    digests.  Only rows of one call can be compared by these numbers.
+    """
+    ensure_checkpoint_dir(entries.sparkSession)
+    return entries.withColumn("eid", F.monotonically_increasing_id()).checkpoint()
+
+
 def indexed_profile(indexed: DataFrame, q: int = 2, keys: tuple[str, ...] = ("side",)) -> DataFrame:
     """q-gram counts keyed by entry id: ``keys..., eid, size, gram, n``."""
     sized = indexed.select(*keys, "eid", "entry", qgram_count("entry", q).alias("size"))
@@ -122,7 +132,7 @@ def candidate_pairs(entries: DataFrame, q: int = 2, chunk_size: int = DEFAULT_CH
 
     ``entries`` has ``side, entry``, deduplicated per side.
     """
-    indexed = index_entries(entries)
+    indexed = number_entries(entries)
     left_dim, right_dim = _dims(indexed)
     return name_pairs(candidate_pair_ids(indexed_profile(indexed, q), chunk_size), left_dim, right_dim)
 
@@ -133,7 +143,7 @@ def pair_overlap(entries: DataFrame, q: int = 2, chunk_size: int = DEFAULT_CHUNK
     Shared counts are summed per id pair (partial sums before the shuffle);
     only the resulting pairs are joined back to their strings.
     """
-    indexed = index_entries(entries)
+    indexed = number_entries(entries)
     left_dim, right_dim = _dims(indexed)
     overlap = candidate_pair_ids(indexed_profile(indexed, q), chunk_size).groupBy("xid", "yid").agg(
         F.sum("shared").cast("bigint").alias("common")

@@ -18,7 +18,7 @@ spreads over many tasks.
 Only keys above ``chunk_size`` rows on a side are split, at most
 ``(rows_left + rows_right) / chunk_size`` keys.  Their table is derived from per-key
 counts (partial aggregation before the shuffle, so hot keys never collect in one task)
-and looked up by slices.  The chunk and the slice of a row are hashes of its
+and broadcast if it is short, or else looked up by slices.  The chunk and the slice of a row are hashes of its
 contents, so a retried task puts every row in the same place again.
 """
 
@@ -37,6 +37,8 @@ DEFAULT_CHUNK_SIZE = 5000
 SLICE_ROWS = 100_000
 # Most frequent keys whose slice counts are broadcast.
 HOTTEST = 1000
+# Longest table of split keys that is broadcast.
+FEW_KEYS = 10_000
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -115,12 +117,16 @@ def chunked_pair_join(
     # Checkpointed, so that the plans of both sides do not double with every chunked join.
     ensure_checkpoint_dir(left.sparkSession)
     split = _split_keys(key_counts(left, right, keys), chunk_size).checkpoint()
+    few = split.count() <= FEW_KEYS
     l_cols = [c for c in left.columns if c not in keys]
     r_cols = [c for c in right.columns if c not in keys]
 
     def counted(rows: DataFrame, side: str) -> DataFrame:
         """Rows with the chunk counts of their key, one each for keys that are not split."""
-        found = sliced_lookup(rows, split.drop("_n_l", "_n_r"), keys, split.select(*keys, F.col(f"_n_{side}").alias("_rows")))
+        if few:
+            found = rows.join(F.broadcast(split.drop("_n_l", "_n_r")), keys, "left")
+        else:
+            found = sliced_lookup(rows, split.drop("_n_l", "_n_r"), keys, split.select(*keys, F.col(f"_n_{side}").alias("_rows")))
         return found.fillna(1, subset=["_k_l", "_k_r"]).where("_k_l > 0 and _k_r > 0")
 
     lt = counted(left, "l").select(
@@ -135,5 +141,9 @@ def chunked_pair_join(
         F.explode(F.sequence(F.lit(0), F.col("_k_l") - 1)).alias("_i"),
         F.pmod(F.xxhash64(*keys, *r_cols), F.col("_k_r")).cast("int").alias("_j"),
     )
-    joined = lt.join(rt, [*keys, "_i", "_j"], "inner")
+    # A cell's pairs far outnumber its rows, so cells keep their tasks: a fixed number of partitions
+    # is not merged at run time for being small, nor is one side broadcast.
+    cell = [*keys, "_i", "_j"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = lt.repartition(tasks, *cell).hint("merge").join(rt.repartition(tasks, *cell), cell, "inner")
     return joined.select(*keys, *l_cols, *r_cols)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from joinwright.operators import components
+from joinwright.operators import components, skew
 from joinwright.operators.skew import chunked_pair_join, slice_counts, sliced_lookup, with_slice
 
 
@@ -28,7 +28,9 @@ def test_sliced_lookup_equals_a_left_join(spark):
         assert sorted(map(tuple, sliced_lookup(rows, table, "key", slice_rows=size).collect()), key=repr) == plain
 
 
-def test_chunked_join_drops_hot_keys_without_a_partner(spark):
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_chunked_join_drops_hot_keys_without_a_partner(spark, monkeypatch, few):
+    monkeypatch.setattr(skew, "FEW_KEYS", few)
     left = spark.createDataFrame([(1 if i % 2 else None, i) for i in range(200)] + [(2, 1), (3, 1)], "key int, a int")
     right = spark.createDataFrame([(2, i) for i in range(50)] + [(None, 3), (4, 3)], "key int, b int")
     found = sorted(map(tuple, chunked_pair_join(left, right, "key", 7).collect()))
