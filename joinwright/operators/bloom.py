@@ -13,12 +13,17 @@ not the data (1.8 MB for the largest preset), which is what makes it safe to
 broadcast: the probe is one broadcast hash join per prime on the word index
 followed by a bit test, all inside the scan's stage, with no shuffle of the
 probed side.
+
+:class:`BlockedBloom` is for filters of any size and keys of any type: all bits of a
+key lie in one block of up to eight words, so a probe is a single join on the block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -381,7 +386,6 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-
 def fill_report(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
     """Fill of each preset's probed filters, with expected and measured false-positive rates."""
     names = list(presets or PRESETS)
@@ -405,90 +409,111 @@ def fill_report(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
     )
 
 
-def _is_prime(n: int) -> bool:
-    """Deterministic Miller-Rabin for 64-bit integers."""
-    if n < 2:
-        return False
-    small = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
-    for p in small:
-        if n % p == 0:
-            return n == p
-    d, r = n - 1, 0
-    while d % 2 == 0:
-        d, r = d // 2, r + 1
-    for a in small:
-        x = pow(a, d, n)
-        if x in (1, n - 1):
-            continue
-        for _ in range(r - 1):
-            x = pow(x, 2, n)
-            if x == n - 1:
-                break
-        else:
-            return False
-    return True
+# Bits of each of a block's words that a key chooses among, and a block's most words.
+_BITS, _BLOCK_WORDS = 64, 8
+# Largest number of blocks that is broadcast (64 bytes each).
+MAX_BLOCKS = 1 << 19
 
 
-def design_primes(keys: int, target_fp: float) -> tuple[int, ...]:
-    """Primes for ``keys`` distinct keys at false-positive rate ``target_fp``.
+@dataclass(frozen=True)
+class BlockDesign:
+    """``blocks`` blocks of ``words`` words; a key sets one bit in each word of its block."""
+
+    blocks: int
+    words: int
+    expected_fp: float
+
+    @property
+    def broadcastable(self) -> bool:
+        """Whether the blocks are few enough to send to every executor."""
+        return self.blocks <= MAX_BLOCKS
+
+
+def _block_fp(load: float, words: int) -> float:
+    """False-positive rate with ``load`` keys per block on average, whose number varies as Poisson's."""
+    rate, chance, keys = 0.0, math.exp(-load), 0
+    while keys < load or chance > 1e-15:
+        rate += chance * (1 - (1 - 1 / _BITS) ** keys) ** words
+        keys += 1
+        chance *= load / keys
+    return rate
 
-    Slots ``m = ceil(-n ln p / ln(2)^2)`` and hashes ``k = round(m / n ln 2)``
-    (at least 1); the primes are the smallest prime at or above ``m``, which
-    sets the array length, and the ``k - 1`` largest primes below it.
-    """
-    import math
-
-    n = max(int(keys), 1)
-    m = max(int(math.ceil(-n * math.log(target_fp) / (math.log(2) ** 2))), 2)
-    k = max(1, int(round(m / n * math.log(2))))
-    top = m
-    while not _is_prime(top):
-        top += 1
-    primes = [top]
-    candidate = top - 1
-    while len(primes) < k and candidate > 1:
-        if _is_prime(candidate):
-            primes.append(candidate)
-        candidate -= 1
-    return tuple(primes)
+
+def design_blocks(keys: int, target_fp: float) -> BlockDesign:
+    """The smallest filter that holds ``keys`` distinct keys at false-positive rate ``target_fp``."""
+    designs = []
+    for words in range(1, _BLOCK_WORDS + 1):
+        low, high = 0.0, 500.0
+        for _ in range(50):
+            middle = (low + high) / 2
+            low, high = (middle, high) if _block_fp(middle, words) <= target_fp else (low, middle)
+        if low > 0:
+            blocks = max(math.ceil(keys / low), 1)
+            designs.append((blocks * words, BlockDesign(blocks, words, _block_fp(keys / blocks, words))))
+    return min(designs, key=lambda found: found[0])[1]
+
+
+@dataclass
+class BlockedBloom:
+    """A filter whose table ``blocks`` has one row ``block, w0, w1, ...`` per block in use."""
+
+    design: BlockDesign
+    blocks: DataFrame
+
+    @staticmethod
+    def _place(design: BlockDesign, key: str) -> tuple[Column, list[Column]]:
+        """A key's block, and its bit in each of the block's words."""
+        bits = F.xxhash64(F.lit(1), F.col(key))
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(design.blocks)), [F.shiftright(bits, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(design.words)]
+
+    @classmethod
+    def build(cls, df: DataFrame, key: str, design: BlockDesign) -> BlockedBloom:
+        """OR the keys of each block together; null keys are left out."""
+        block, bits = cls._place(design, key)
+        words = [F.bit_or(_shl(F.lit(1).cast("bigint"), F.col(f"w{i}"))).alias(f"w{i}") for i in range(design.words)]
+        rows = df.where(F.col(key).isNotNull()).select(block.alias("block"), *(bit.alias(f"w{i}") for i, bit in enumerate(bits)))
+        return cls(design, rows.groupBy("block").agg(*words))
+
+    def flag(self, df: DataFrame, key: str, name: str = "_passes") -> DataFrame:
+        """All rows of ``df`` with a boolean column: may the filter hold the key?  One join on the block."""
+        block, bits = self._place(self.design, key)
+        found = self.blocks.select(F.col("block").alias("_block"), *(F.col(f"w{i}").alias(f"_w{i}") for i in range(self.design.words)))
+        joined = df.join(F.broadcast(found) if self.design.broadcastable else found, block == F.col("_block"), "left")
+        held = reduce(lambda a, b: a & b, (_bit_set(F.col(f"_w{i}"), bit) for i, bit in enumerate(bits)))
+        return joined.withColumn(name, F.coalesce(held & F.col(key).isNotNull(), F.lit(False))).drop(*found.columns)
+
+    def semi_join(self, df: DataFrame, key: str) -> DataFrame:
+        """All rows of ``df`` whose key the filter may hold."""
+        return self.flag(df, key, "_held").where("_held").drop("_held")
 
 
 def sizing_report(student: DataFrame, score: DataFrame, target_fp: float = 0.01, on: str = "id") -> DataFrame:
     """Filters sized for ``target_fp`` from each side's distinct keys, with the rate they achieve.
 
-    One row per probed side: ``side, keys, target_fp, slots, hashes, primes,
-    expected_fp, measured_fp, broadcastable``.  ``expected_fp`` is
-    ``(1 - exp(-k n / m)) ** k``; ``measured_fp`` is the share of probed rows
-    without a partner that pass, measured by building the designed filter
-    and probing the other table once.  ``broadcastable`` tells whether its words
-    are broadcast or joined by shuffle.
+    One row per probed side: ``side, keys, target_fp, blocks, slots, hashes,
+    expected_fp, measured_fp, broadcastable``.  ``measured_fp`` is the share of
+    probed rows without a partner that pass, measured by building the designed
+    filter and probing the other table once.  ``broadcastable`` tells whether its
+    blocks are broadcast or joined by shuffle.
     """
-    import math
-
-    spark = student.sparkSession
     parts = []
     for side, probed, building in (("student", student, score), ("score", score, student)):
-        keys = building.select(on).distinct().count()
-        primes = design_primes(keys, target_fp)
-        slots, hashes = max(primes), len(primes)
-        expected = (1 - math.exp(-hashes * max(keys, 1) / slots)) ** hashes
-        fits = (slots + 63) // 64 <= MAX_WORDS
-        bf = build(building, on, primes)
-        flagged = probe_flag(probed.select(on), on, bf).join(
-            building.select(on).distinct().withColumn("_match", F.lit(True)), on, "left"
-        )
-        row = flagged.agg(
+        keys = building.select(on).distinct()
+        n_keys = keys.count()
+        design = design_blocks(n_keys, target_fp)
+        flagged = BlockedBloom.build(keys, on, design).flag(probed.select(on), on)
+        row = flagged.join(keys.withColumn("_match", F.lit(True)), on, "left").agg(
             F.count_if(F.col("_passes") & F.col("_match").isNull()).alias("fp"),
             F.count_if(F.col("_match").isNull()).alias("absent"),
         ).first()
         measured = row["fp"] / row["absent"] if row["absent"] else None
-        parts.append((side, keys, float(target_fp), slots, hashes, list(primes), expected, measured, fits))
+        parts.append((side, n_keys, float(target_fp), design.blocks, design.blocks * design.words * _BITS, design.words, design.expected_fp, measured, design.broadcastable))
     schema = (
-        "side string, keys bigint, target_fp double, slots bigint, hashes int, primes array<bigint>, "
+        "side string, keys bigint, target_fp double, blocks bigint, slots bigint, hashes int, "
         "expected_fp double, measured_fp double, broadcastable boolean"
     )
     # Two summary rows computed from distributed counts and probes.
-    return spark.createDataFrame(parts, schema)
+    return student.sparkSession.createDataFrame(parts, schema)
 
 
 __all__ = [
@@ -505,7 +530,9 @@ __all__ = [
     "build_many",
     "fill_report",
     "sizing_report",
-    "design_primes",
+    "design_blocks",
+    "BlockDesign",
+    "BlockedBloom",
     "filter_bits",
     "pass_counts",
     "false_positives",

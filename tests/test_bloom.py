@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from joinwright.operators import bloom
@@ -40,11 +41,22 @@ def test_join_is_exact_whatever_the_preset(spark):
         assert result.rows.count() == exact
 
 
-def test_designed_primes_are_prime_and_sized(spark):
-    primes = bloom.design_primes(1000, 0.01)
-    assert all(p > 1 and all(p % d for d in range(2, int(p ** 0.5) + 1)) for p in primes)
-    assert max(primes) >= 9585 and len(primes) == 7
-    assert len(set(primes)) == len(primes)
+@pytest.mark.parametrize("keys,target", [(0, 0.01), (50, 0.1), (20_000, 0.01), (20_000, 0.0005)])
+def test_blocked_filters_meet_their_target(spark, keys, target):
+    design = bloom.design_blocks(keys, target)
+    assert design.expected_fp <= target
+    members = spark.range(keys).select(F.concat(F.lit("k"), "id").alias("key")).unionByName(spark.createDataFrame([(None,)], "key string"))
+    held = bloom.BlockedBloom.build(members, "key", design)
+    assert held.semi_join(members, "key").count() == keys
+    others = spark.range(100_000).select(F.concat(F.lit("other "), "id").alias("key"))
+    assert held.semi_join(others, "key").count() <= 100_000 * target * 1.3 + 10
+
+
+def test_a_blocked_filter_is_probed_with_one_join(spark):
+    design = bloom.design_blocks(1000, 0.01)
+    rows = bloom.BlockedBloom.build(spark.range(1000), "id", design).semi_join(spark.range(5000), "id")
+    assert rows.columns == ["id"]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
 def test_sizing_report_reaches_its_target(spark):
@@ -55,7 +67,7 @@ def test_sizing_report_reaches_its_target(spark):
     assert set(rows) == {"student", "score"}
     for r in rows.values():
         assert r["broadcastable"] and r["measured_fp"] is not None
-        assert r["measured_fp"] <= 0.03
+        assert r["measured_fp"] <= 0.02
 
 
 def test_filters_above_the_broadcast_limit_give_the_same_rows(spark, monkeypatch):
@@ -63,5 +75,6 @@ def test_filters_above_the_broadcast_limit_give_the_same_rows(spark, monkeypatch
     filters = bloom.build(keys, "id", bloom.PRESETS["v3"])
     want = sorted(r.id for r in bloom.semi_join(rows, "id", filters).collect())
     monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 0)
     assert sorted(r.id for r in bloom.semi_join(rows, "id", filters).collect()) == want
     assert all(r.measured_fp is not None and not r.broadcastable for r in bloom.sizing_report(rows, keys).collect())
