@@ -34,7 +34,7 @@ def read_update_stream(spark: SparkSession, source_dir: str, files_per_trigger:
 
 
 def latest_stream(updates: DataFrame) -> DataFrame:
-    """Streaming latest revision per id: ``id, update_id, s1, s2, s3, updated_at``."""
+    """Latest revision per id, of a stream or a table: ``id, update_id, s1, s2, s3, updated_at``."""
     best = updates.groupBy("id").agg(F.max(latest_struct()).alias("_b"))
     return best.select(
         "id",
@@ -63,19 +63,13 @@ def run_latest_updates(spark: SparkSession, source_dir: str, checkpoint_dir: str
     resumes from the last committed batch.
     """
     stream = latest_stream(read_update_stream(spark, source_dir, files_per_trigger))
-    _run(stream, checkpoint_dir, batch_writer(output_dir))
+    keep = lambda rows: latest_stream(rows).withColumn("batch_id", F.lit(None).cast("bigint"))
+    _run(stream, checkpoint_dir, batch_writer(output_dir, keep=keep, schema=LATEST_SCHEMA))
 
 
 def read_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest revision of every id seen so far."""
-    rows = read_batches(spark, output_dir, LATEST_SCHEMA)
-    best = rows.groupBy("id").agg(F.max(latest_struct()).alias("_b"))
-    return best.select(
-        "id",
-        F.col("_b.update_id").alias("update_id"),
-        *(F.col(f"_b.{s}").alias(s) for s in SCORES),
-        F.col("_b.updated_at").alias("updated_at"),
-    )
+    return latest_stream(read_batches(spark, output_dir, LATEST_SCHEMA))
 
 
 def run_filtered_join(spark: SparkSession, student: DataFrame, source_dir: str, checkpoint_dir: str,
@@ -96,12 +90,17 @@ def run_filtered_join(spark: SparkSession, student: DataFrame, source_dir: str,
         ok = F.coalesce(student_condition() & score_condition(), F.lit(False))
         return joined.select("id", "name", "year", *SCORES, "update_id", ok.alias("qualifies"))
 
-    _run(stream, checkpoint_dir, batch_writer(output_dir, answer))
+    _run(stream, checkpoint_dir, batch_writer(output_dir, answer, _current_answers, ANSWER_SCHEMA))
+
+
+def _current_answers(rows: DataFrame) -> DataFrame:
+    """Passing rows of the last batch that touched their id."""
+    newest = rows.groupBy("id").agg(F.max("batch_id").alias("_newest"))
+    current = rows.join(newest, "id").where(F.col("batch_id") == F.col("_newest"))
+    return current.where(F.col("qualifies")).drop("_newest")
 
 
 def read_filtered_join(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current answer: student rows whose id's latest revision passes."""
     rows = read_batches(spark, output_dir, ANSWER_SCHEMA)
-    newest = rows.groupBy("id").agg(F.max("batch_id").alias("_newest"))
-    current = rows.join(newest, "id").where(F.col("batch_id") == F.col("_newest"))
-    return current.where(F.col("qualifies")).select("id", "name", "year", *SCORES, "update_id")
+    return _current_answers(rows).select("id", "name", "year", *SCORES, "update_id")

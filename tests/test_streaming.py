@@ -8,7 +8,7 @@ from conftest import data, rows_of
 from joinwright.operators import updates as upd
 from joinwright.operators.similarity import jaccard_join
 from joinwright.sources import entries
-from joinwright.streaming import titles, updates
+from joinwright.streaming import batches, titles, updates
 
 
 def _arrive(feed, folder, pieces):
@@ -75,3 +75,36 @@ def test_newer_failing_revision_withdraws_and_late_older_one_does_not_restore(sp
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         updates.run_filtered_join(spark, student, source, ck, out)
     assert updates.read_filtered_join(spark, out).collect() == []
+
+
+def test_readers_start_from_the_last_snapshot(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
+    folder = data("odd")
+    feed = spark.read.parquet(f"{folder}/score_updates.parquet")
+    student = spark.read.parquet(f"{folder}/student.parquet")
+    _arrive(feed, f"{scratch}/src", 8)
+    updates.run_latest_updates(spark, f"{scratch}/src", f"{scratch}/ck1", f"{scratch}/latest")
+    updates.run_filtered_join(spark, student, f"{scratch}/src", f"{scratch}/ck2", f"{scratch}/answer")
+    latest, answer = updates.read_latest(spark, f"{scratch}/latest"), updates.read_filtered_join(spark, f"{scratch}/answer")
+    passing = (F.col("year") >= 1990) & (F.col("s1") > 80) & (F.col("s2") > 80) & (F.col("s3") > 80)
+    assert rows_of(latest) == rows_of(upd.latest_per_id(feed))
+    assert rows_of(answer) == rows_of(student.join(upd.latest_per_id(feed), "id").where(passing).select(answer.columns))
+    for rows in (latest, answer):
+        read = {part for file in rows.inputFiles() for part in file.split("/") if part.startswith(("batch=", "snapshot="))}
+        assert read == {"snapshot=0000000005", "batch=0000000006", "batch=0000000007"}
+
+
+def test_title_stream_resumes_and_replays(spark, scratch):
+    lines = spark.read.parquet(f"{data('sf0.001')}/entry_lines.parquet")
+    right = lines.where(F.col("file_name") == "s2.txt")
+    left = entries.side_entries(lines).where(F.col("side") == "left").select("entry")
+    source, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+    for i in range(2):
+        right.where(F.pmod("line_no", F.lit(2)) == i).coalesce(1).write.mode("append").parquet(source)
+        titles.run_entry_stream(spark, left, source, ck, out)
+    once = rows_of(titles.read_entry_matches(spark, out))
+    assert once == rows_of(jaccard_join(left, entries.side_entries(right).select("entry")))
+    # A batch that comes again after a stop is not written twice.
+    again = spark.createDataFrame([("never matched",)], "entry string")
+    batches.batch_writer(out, lambda rows: rows)(again, 1)
+    assert rows_of(titles.read_entry_matches(spark, out)) == once
