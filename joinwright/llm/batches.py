@@ -27,7 +27,7 @@ NO_ID = -(1 << 63)
 
 
 def order_key(doc_id: str | Column) -> Column:
-    """A non-null long that orders documents by id, null ids first."""
+    """A non-null long that orders documents by id, null ids first.  Ids must be whole numbers."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.coalesce(column.cast("long"), F.lit(NO_ID))
 

@@ -53,12 +53,12 @@ class ByteTokens:
 
     def ids(self, text: str) -> list[int]:
         """The token ids of a text."""
-        if len(text) > LONG_RUN and _longest_blank_run(text) > LONG_RUN:
+        if len(text) > LONG_RUN and longest_blank_run(text) > LONG_RUN:
             return self._slow.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 
 
-def _longest_blank_run(text: str) -> int:
+def longest_blank_run(text: str) -> int:
     """The length of the longest run of white space."""
     longest = run = 0
     for part in text.split():

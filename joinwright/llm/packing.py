@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinwright.llm.batches import text_slices
+from joinwright.llm.byte_tokens import LONG_RUN, SPLIT_PATTERN, longest_blank_run
 
 CAPACITY = 2048
 END_ID = 1
@@ -36,8 +37,6 @@ GRAIN = 96
 GRAIN_SHARE = 0.15
 GROUP_WINDOWS = 128
 ROWS_AT_ONCE = 2048
-#: How the vocabulary's own tokenizer cuts text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
@@ -49,17 +48,32 @@ def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=dict(added))
 
 
-def added_tokens(ranks_file: str) -> tuple[tuple[str, int], ...]:
-    """Tokens that stand for a whole string, from the vocabulary's JSON file beside its ranks, if there is one."""
+@lru_cache(maxsize=2)
+def _tokenizer(rules: str):
+    """The slower tokenizer of the vocabulary's JSON file, for texts that tiktoken cannot match."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(rules)
+
+
+def vocabulary_rules(ranks_file: str) -> str:
+    """The vocabulary's JSON file beside its ranks, or nothing if there is none."""
     path = os.path.splitext(ranks_file)[0] + ".json"
     if not os.path.exists(path):
-        return ()
+        return ""
     with open(path, encoding="utf-8") as file:
-        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+        return file.read()
+
+
+def added_tokens(rules: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that stand for a whole string."""
+    return tuple((token["content"], token["id"]) for token in json.loads(rules)["added_tokens"]) if rules else ()
 
 
-def token_ids(text: str, ranks: bytes, added: tuple[tuple[str, int], ...] = ()) -> bytes:
+def token_ids(text: str, ranks: bytes, added: tuple[tuple[str, int], ...] = (), rules: str = "") -> bytes:
     """The ids of a text as little-endian 32-bit integers."""
+    if rules and len(text) > LONG_RUN and longest_blank_run(text) > LONG_RUN:
+        return np.array(_tokenizer(rules).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     return np.array(_encoding(ranks, added).encode(text, allowed_special="all"), "<u4").tobytes()
 
 
@@ -170,8 +184,8 @@ def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, cap
     """Pack the documents; the column ``content`` is made from the ids of each piece."""
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
-    added = added_tokens(path)
+        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), vocabulary_rules(path)))
+    added = added_tokens(ranks.value[1])
     end = np.array([END_ID], "<u4").tobytes()
     columns = {"start": "long", "length": "long", content: kind, "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
@@ -198,7 +212,7 @@ def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, cap
             schema_type = part.schema.field("id").type
             for key, value in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
                 ids.append(key)
-                held.append(token_ids((value or b"").decode(), ranks.value, added) + end)
+                held.append(token_ids((value or b"").decode(), ranks.value[0], added, ranks.value[1]) + end)
                 loose += len(held[-1]) // 4 % capacity
                 if loose >= GROUP_WINDOWS * capacity or len(held) >= 50 * GROUP_WINDOWS:
                     yield from emit()

@@ -51,6 +51,8 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of ``range(size)``."""
     if size < 2:
         return value
+    if len(key) > 64:
+        key = hashlib.sha512(key).digest()
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask, length = (1 << half) - 1, half // 8 + 1
     while True:
@@ -107,11 +109,22 @@ def _in_plan(number: str) -> bool:
     return number[0] >= "2" and number[3] >= "2"
 
 
+#: Country codes of one and two digits; all others have three.
+_SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
+def _country_code(digits: str) -> int:
+    """How many digits the country code of an international number has."""
+    short = _SHORT_CODES.match(digits)
+    return len(short[0]) if short else 3
+
+
 def _phone(text: str, key: bytes) -> str | None:
     digits = _digits(text)
     if not 8 <= len(digits) <= 15:
         return None
-    if len(digits) == 10 or (len(digits) == 11 and digits[0] == "1"):
+    abroad = text[0] == "+" and digits[0] != "1"
+    if not abroad and (len(digits) == 10 or (len(digits) == 11 and digits[0] == "1")):
         lead, number = digits[:-10], digits[-10:]
         if not _in_plan(number):
             # Pseudonyms of numbers outside the plan stay outside, so none equals that of a number inside.
@@ -122,7 +135,7 @@ def _phone(text: str, key: bytes) -> str | None:
         parts = [int(number[0]) - 2, int(number[1:3]), int(number[3]) - 2, int(number[4:])]
         a, b, c, d = _mixed(parts, [8, 100, 8, 10**6], key, "phone")
         return _refill(text, f"{lead}{a + 2}{b:02}{c + 2}{d:06}")
-    kept = len(re.match(r"\+(\d{1,3}?)(?=\D|\d{9}|$)|", text)[1] or "")
+    kept = _country_code(digits) if abroad else 0
     rest = len(digits) - kept
     return _refill(text, digits[:kept] + str(permute(int(digits[kept:]), 10**rest, key, "phone")).zfill(rest))
 
@@ -160,19 +173,29 @@ def _date(text: str, key: bytes) -> str | None:
         return None
     if not 0 <= rank < _DAYS:
         return None
-    day = dt.date.fromordinal(permute(rank, _DAYS, key, "date") + _FIRST_DAY)
+    day = _day(dt.date.fromordinal(rank + _FIRST_DAY), key)
     if len(parts[0]) == 4:
         return day.isoformat()
-    # A later reader must see the same order, so month-first dates keep a day above 12.
     separator = text[len(parts[0])]
-    if order == (2, 0, 1):
-        rank = (int(parts[2]) - 1900) * 12 * 16 + (int(parts[0]) - 1) * 16 + int(parts[1]) - 13
-        while True:
-            rank = permute(rank, 200 * 12 * 16, key, "month-first")
-            year, month, number = rank // 192 + 1900, rank // 16 % 12 + 1, rank % 16 + 13
-            if number <= 28:
-                return f"{month:02}{separator}{number:02}{separator}{year}"
-    return f"{day.day:02}{separator}{day.month:02}{separator}{day.year}"
+    first, second = (day.month, day.day) if order == (2, 0, 1) else (day.day, day.month)
+    return f"{first:02}{separator}{second:02}{separator}{day.year}"
+
+
+def _day(day: dt.date, key: bytes) -> dt.date:
+    """The pseudonym of a date, the same in every format.
+
+    Days up to 12 and days above are permuted among themselves, so a later reader
+    takes day and month in the same order.
+    """
+    first, days, kind = (1, 12, "early day") if day.day <= 12 else (13, 19, "late day")
+    rank = ((day.year - 1900) * 12 + day.month - 1) * days + day.day - first
+    while True:
+        rank = permute(rank, 200 * 12 * days, key, kind)
+        month, number = divmod(rank, days)
+        try:
+            return dt.date(month // 12 + 1900, month % 12 + 1, number + first)
+        except ValueError:
+            continue  # no such day in this month
 
 
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -218,7 +241,10 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, text: str = "text", counted_as: str | None = None) -> DataFrame:
-    """The same rows with personal values in ``text`` replaced; ``counted_as`` adds their number."""
+    """The same rows with personal values in ``text`` replaced; ``counted_as`` adds their number.
+
+    A column of that name gives way to the new one.
+    """
     names = [f"c{i}" for i in range(len(docs.columns))]
     at = docs.columns.index(text)
 
@@ -230,4 +256,7 @@ def with_pseudonyms(docs: DataFrame, key: bytes, text: str = "text", counted_as:
 
     rows = docs.toDF(*names)
     done = rows.mapInArrow(replace, rows.withColumn("count", F.lit(0).cast("long")).schema)
-    return done.toDF(*docs.columns, counted_as) if counted_as else done.drop("count").toDF(*docs.columns)
+    if not counted_as:
+        return done.drop("count").toDF(*docs.columns)
+    kept = [(name, old) for name, old in zip(names, docs.columns) if old != counted_as]
+    return done.select(*(name for name, _ in kept), "count").toDF(*(old for _, old in kept), counted_as)

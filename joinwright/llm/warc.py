@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -27,6 +28,9 @@ from joinwright.llm.batches import NO_ID, order_key, text_slices
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+_CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
+
+
 def _address(record: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'record:{record}')}>"
 
@@ -34,8 +38,10 @@ def _address(record: int) -> str:
 def record_head(record: int, uri: str, date: str, size: int, sha1: str, response: int | None) -> bytes:
     """The header block of a record and the HTTP header that opens its content.
 
-    ``response`` is the record that a revisit refers to.
+    ``response`` is the record that a revisit refers to.  Control characters in
+    ``uri`` are percent-encoded, so they cannot end its header line.
     """
+    uri = _CONTROLS.sub(lambda c: f"%{ord(c[0]):02X}", uri)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     fields = {
         "WARC-Type": "response" if response is None else "revisit",
