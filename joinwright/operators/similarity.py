@@ -11,7 +11,10 @@ intersection.  Tokens are ordered globally, rarest first.  Two entries
 within distance ``d`` (similarity ``t = 1 - d``) must share a token among
 the first ``|s| - ceil(t*|s|) + 1`` tokens of each (prefix filtering,
 Chaudhuri, Ganti and Kaushik 2006; Bayardo et al. 2007), and their sizes
-satisfy ``min >= t * max`` (length filtering).  Only prefix tokens are
+satisfy ``min >= t * max`` (length filtering).  Beyond the last prefix token they
+share, they have no more tokens in common than the shorter rest holds; pairs that
+cannot reach the threshold with those are dropped (positional filtering, Xiao et al.
+2008).  Only prefix tokens are
 joined, so the candidate set is a small superset of the answer rather than
 every pair that shares a common gram; candidates are verified exactly with
 ``array_intersect`` over the token sets.  No pair is lost: the filters are
@@ -191,16 +194,16 @@ def _prefix_tokens(tokens: DataFrame, max_distance, keys: tuple[str, ...]) -> Da
 
 def _prefix_by(tokens: DataFrame, freq: DataFrame, max_distance, keys: tuple[str, ...],
                missing_frequency: int | None = None) -> DataFrame:
-    """Prefix tokens under the order (frequency in ``freq``, gram, k)."""
+    """Prefix tokens under the order (frequency in ``freq``, gram, k), with their ``pos`` from 1."""
     a, b = min_similarity(max_distance)
     if missing_frequency is None:
         ranked = sliced_lookup(tokens, freq, ["gram", "k"], freq.withColumnRenamed("_f", "_rows"))
     else:
         ranked = sliced_lookup(tokens, freq, ["gram", "k"]).fillna(missing_frequency, subset=["_f"])
     order = Window.partitionBy(*keys, "eid").orderBy("_f", "gram", "k")
-    ranked = ranked.withColumn("_pos", F.row_number().over(order))
+    ranked = ranked.withColumn("pos", F.row_number().over(order))
     needed = F.col("size") - F.floor((F.lit(a) * F.col("size") + F.lit(b - 1)) / F.lit(b)) + F.lit(1)
-    return ranked.where(F.col("_pos") <= needed).drop("_pos", "_f")
+    return ranked.where(F.col("pos") <= needed).drop("_f")
 
 
 def _length_ok(sx: str, sy: str, max_distance) -> F.Column:
@@ -208,6 +211,25 @@ def _length_ok(sx: str, sy: str, max_distance) -> F.Column:
     return F.lit(b) * F.least(sx, sy) >= F.lit(a) * F.greatest(sx, sy)
 
 
+def _candidates(left: DataFrame, right: DataFrame, max_distance, chunk_size: int) -> DataFrame:
+    """Pairs ``xid, yid, sx, sy`` that share prefix tokens and may be near enough.
+
+    ``left`` has ``gram, k, xid, sx, px`` and ``right`` ``gram, k, yid, sy, py``: an
+    entry's prefix tokens with its size and their position.  All tokens two entries
+    share up to the last common prefix token are prefix tokens of both.
+    """
+    a, b = min_similarity(max_distance)
+    shared = chunked_pair_join(left, right, ["gram", "k"], chunk_size).where(_length_ok("sx", "sy", max_distance))
+    pairs = shared.groupBy("xid", "yid", "sx", "sy").agg(F.count(F.lit(1)).alias("_n"), F.max("px").alias("_px"), F.max("py").alias("_py"))
+    most = F.col("_n") + F.least(F.col("sx") - F.col("_px"), F.col("sy") - F.col("_py"))
+    return pairs.where(most * F.lit(a + b) >= F.lit(a) * (F.col("sx") + F.col("sy"))).select("xid", "yid", "sx", "sy")
+
+
+def _as_side(prefix: DataFrame, side: str) -> DataFrame:
+    """Prefix tokens named for the ``x`` or the ``y`` side of a pair."""
+    return prefix.select("gram", "k", F.col("eid").alias(f"{side}id"), F.col("size").alias(f"s{side}"), F.col("pos").alias(f"p{side}"))
+
+
 def _verify(cand: DataFrame, left_sets: DataFrame, right_sets: DataFrame, max_distance, keep_zero: bool) -> DataFrame:
     """Exact overlap of candidate id pairs ``xid, yid, sx, sy`` and the band test."""
     pairs = cand.join(left_sets, "xid", "inner").join(right_sets, "yid", "inner")
@@ -258,10 +280,8 @@ def jaccard_join(
     keys = ("side",)
     tokens = _tokens(indexed_profile(indexed, q, keys), keys)
     prefix = _prefix_tokens(tokens, max_distance, keys).checkpoint()
-    lp = prefix.where(F.col("side") == "left").select("gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx"))
-    rp = prefix.where(F.col("side") == "right").select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
-    cand = chunked_pair_join(lp, rp, ["gram", "k"], chunk_size)
-    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("xid", "yid", "sx", "sy").distinct()
+    left_prefix, right_prefix = (prefix.where(F.col("side") == side) for side in ("left", "right"))
+    cand = _candidates(_as_side(left_prefix, "x"), _as_side(right_prefix, "y"), max_distance, chunk_size)
     left_sets, right_sets = _side_sets(tokens)
     left_dim, right_dim = _dims(indexed)
     return name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero), left_dim, right_dim)
@@ -285,11 +305,7 @@ def self_jaccard_join(
     keys: tuple[str, ...] = ()
     tokens = _tokens(indexed_profile(indexed, q, keys), keys)
     prefix = _prefix_tokens(tokens, max_distance, keys).checkpoint()
-    lp = prefix.select("gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx"))
-    rp = prefix.select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
-    cand = chunked_pair_join(lp, rp, ["gram", "k"], chunk_size)
-    cand = cand.where((F.col("xid") < F.col("yid")) & _length_ok("sx", "sy", max_distance))
-    cand = cand.select("xid", "yid", "sx", "sy").distinct()
+    cand = _candidates(_as_side(prefix, "x"), _as_side(prefix, "y"), max_distance, chunk_size).where(F.col("xid") < F.col("yid"))
     sets = _token_sets(tokens, keys)
     left_sets = sets.select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
     right_sets = sets.select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
@@ -403,7 +419,7 @@ class StaticIndex:
                  q: int, max_distance) -> None:
         self.entries = entries    # xid, x
         self.freq = freq          # gram, k, _f
-        self.prefix = prefix      # gram, k, xid, sx
+        self.prefix = prefix      # gram, k, xid, sx, px
         self.sets = sets          # xid, tx
         self.q = q
         self.max_distance = max_distance
@@ -414,9 +430,7 @@ class StaticIndex:
         indexed = index_entries(_side(left, column).where(F.length("entry") >= q))
         tokens = _tokens(indexed_profile(indexed, q, ()), ())
         freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
-        prefix = _prefix_by(tokens, freq, max_distance, ()).select(
-            "gram", "k", F.col("eid").alias("xid"), F.col("size").alias("sx")
-        )
+        prefix = _as_side(_prefix_by(tokens, freq, max_distance, ()), "x")
         sets = _token_sets(tokens, ()).select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
         entries = indexed.select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
         return cls(entries, freq, prefix, sets, q, max_distance)
@@ -426,9 +440,7 @@ class StaticIndex:
         indexed = index_entries(_side(right, column).where(F.length("entry") >= self.q))
         tokens = _tokens(indexed_profile(indexed, self.q, ()), ())
         prefix = _prefix_by(tokens, self.freq, self.max_distance, (), missing_frequency=0)
-        rp = prefix.select("gram", "k", F.col("eid").alias("yid"), F.col("size").alias("sy"))
-        cand = chunked_pair_join(self.prefix, rp, ["gram", "k"], chunk_size)
-        cand = cand.where(_length_ok("sx", "sy", self.max_distance)).select("xid", "yid", "sx", "sy").distinct()
+        cand = _candidates(self.prefix, _as_side(prefix, "y"), self.max_distance, chunk_size)
         right_sets = _token_sets(tokens, ()).select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
         right_dim = indexed.select(F.col("eid").alias("yid"), F.col("entry").alias("y"))
         verified = _verify(cand, self.sets, right_sets, self.max_distance, keep_zero=False)

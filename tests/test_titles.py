@@ -211,3 +211,24 @@ def test_match_classifier_scores_every_pair_that_shares_a_bigram(spark):
 def test_matches_beyond_half_the_distance_are_found(spark):
     far = T.match_classifier(spark, data("sf0.01")).where(F.col("same") & (F.col("d2") > 0.5))
     assert not far.isEmpty()
+
+
+def test_positions_leave_fewer_pairs_to_verify_and_lose_none(spark, monkeypatch):
+    seen = []
+    verify = sim._verify
+
+    def counted(cand, *rest):
+        seen.append(cand.count())
+        return verify(cand, *rest)
+
+    monkeypatch.setattr(sim, "_verify", counted)
+    found = rows_of(T.similarity_join(spark, data("sf0.01")))
+    candidates = sim._candidates
+
+    def without_positions(left, right, *rest):
+        # A token that is always the first leaves all others to be shared.
+        return candidates(left.withColumn("px", F.lit(0)), right.withColumn("py", F.lit(0)), *rest)
+
+    monkeypatch.setattr(sim, "_candidates", without_positions)
+    assert rows_of(T.similarity_join(spark, data("sf0.01"))) == found
+    assert len(found) <= seen[0] < seen[1]
