@@ -403,6 +403,24 @@ def nearest_pairs(pairs: DataFrame) -> DataFrame:
     return scored.join(best, "x", "inner").where(F.col("_ratio") == F.col("_best")).select(*PAIR_COLUMNS)
 
 
+def suggestions_for_unmatched(entries: DataFrame, max_distance=0.15, q: int = 2, top: int = 3) -> DataFrame:
+    """The ``top`` closest left entries of each right entry that has none within ``max_distance``.
+
+    Returns ``y, rank, x, distance``; an entry that shares no gram with the left list
+    has one row with nulls.  The closest pair alone tells whether an entry is
+    matched, so only the best few pairs of each are kept.
+    """
+    a, b = min_similarity(max_distance)
+    ratio = F.col("common").cast("double") / F.col("union_size")
+    order = Window.partitionBy("y").orderBy(ratio.desc(), "x")
+    best = with_distance(pair_overlap(entries, q), q).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    near = F.lit(b) * F.col("common") >= F.lit(a) * F.col("union_size")
+    best = best.withColumn("_matched", F.max(near).over(Window.partitionBy("y")))
+    right = entries.where(F.col("side") == "right").select(F.col("entry").alias("y")).distinct()
+    rows = right.join(best, "y", "left").where(~F.coalesce("_matched", F.lit(False)))
+    return rows.select("y", F.coalesce("rank", F.lit(1)).alias("rank"), "x", "distance")
+
+
 # ---------------------------------------------------------------- static index
 
 class StaticIndex:

@@ -10,6 +10,8 @@ through the chunked join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +119,36 @@ def late_updates(updates: DataFrame, delay: str = "1 hour") -> DataFrame:
     )
 
 
+def watermark_impact(updates: DataFrame, eligible: DataFrame, qualifies: Column, delays: Sequence[int]) -> DataFrame:
+    """What a live join would get wrong if it dropped revisions behind a watermark.
+
+    One row ``delay_hours, late, wrong_latest, wrong_answer`` per delay in hours.  A
+    revision is late if its ``updated_at`` lies more than the delay before the greatest
+    among revisions received earlier.  ``wrong_latest`` counts ids whose latest revision
+    is late, ``wrong_answer`` those of ``eligible`` (``id``, repeats allowed) that meet
+    ``qualifies`` by only one of their latest revision and their latest that is in time.
+    """
+    # One row per time of arrival, so revisions received together do not make each other late.
+    arrivals = updates.groupBy("received_at").agg(F.max("updated_at").alias("_newest"))
+    seen = running_aggregate(arrivals, "received_at", "_newest", how="max", inclusive=False, out="_seen").select("received_at", "_seen")
+    rows = distinct_updates(updates).join(seen, "received_at")
+    revision = F.struct("updated_at", "update_id", F.coalesce(qualifies, F.lit(False)).alias("ok"))
+    late = {d: F.coalesce(F.col("updated_at") < F.col("_seen") - F.expr(f"INTERVAL {int(d)} HOURS"), F.lit(False)) for d in delays}
+    per_id = rows.groupBy("id").agg(
+        F.max(revision).alias("_last"),
+        *(F.count_if(late[d]).alias(f"_late_{d}") for d in delays),
+        *(F.max(F.when(~late[d], revision)).alias(f"_kept_{d}") for d in delays),
+    )
+    judged = per_id.join(eligible.select("id").distinct().withColumn("_eligible", F.lit(True)), "id", "left")
+    counts = []
+    for d in delays:
+        changed = ~F.col("_last").eqNullSafe(F.col(f"_kept_{d}"))
+        flipped = F.col("_eligible") & (F.col("_last.ok") != F.coalesce(F.col(f"_kept_{d}.ok"), F.lit(False)))
+        total = F.coalesce(F.sum(f"_late_{d}"), F.lit(0))
+        counts.append(F.struct(F.lit(int(d)).alias("delay_hours"), total.alias("late"), F.count_if(changed).alias("wrong_latest"), F.count_if(flipped).alias("wrong_answer")))
+    return judged.agg(F.array(*counts).alias("_r")).select(F.inline("_r"))
+
+
 def history_join(students: DataFrame, updates: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Every student row with every distinct revision of its id.
 

@@ -70,6 +70,35 @@ def late_score_updates(spark: SparkSession, folder: str, delay: str = "1 hour")
     return upd.late_updates(_updates(spark, folder), delay)
 
 
+WATERMARK_DELAYS = (1, 6, 24, 72, 240)
+
+WATERMARK_IMPACT_REPORT_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM score_updates),
+w AS (
+  SELECT *, coalesce(s1 > 80 AND s2 > 80 AND s3 > 80, false) AS ok,
+         max(updated_at) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS seen
+  FROM u
+),
+d AS (SELECT unnest([1, 6, 24, 72, 240])::INTEGER AS delay_hours),
+r AS (SELECT d.delay_hours, w.*, coalesce(updated_at < seen - to_hours(delay_hours), false) AS is_late FROM w, d),
+k AS (
+  SELECT delay_hours, id, count(*) FILTER (WHERE is_late) AS late,
+         arg_max(is_late, (updated_at, update_id)) AS last_is_late, arg_max(ok, (updated_at, update_id)) AS last_ok,
+         coalesce(arg_max(ok, (updated_at, update_id)) FILTER (WHERE NOT is_late), false) AS kept_ok
+  FROM r GROUP BY ALL
+)
+SELECT delay_hours, coalesce(sum(late), 0)::BIGINT AS late, count(*) FILTER (WHERE last_is_late)::BIGINT AS wrong_latest,
+       count(*) FILTER (WHERE last_ok <> kept_ok AND id IN (SELECT id FROM student WHERE year >= 1990))::BIGINT AS wrong_answer
+FROM d LEFT JOIN k USING (delay_hours) GROUP BY delay_hours
+"""
+
+
+def watermark_impact_report(spark: SparkSession, folder: str, delays: tuple[int, ...] = WATERMARK_DELAYS) -> DataFrame:
+    """Per watermark delay: revisions dropped as late and students then misjudged."""
+    eligible = _student(spark, folder).where(student_condition())
+    return upd.watermark_impact(_updates(spark, folder), eligible, score_condition(), delays)
+
+
 STUDENT_UPDATE_HISTORY_JOIN_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM score_updates)
 SELECT st.id, st.name, st.year, u.update_id, u.s1, u.s2, u.s3, u.updated_at

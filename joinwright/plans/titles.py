@@ -216,6 +216,23 @@ def nearest_right_entry(spark: SparkSession, folder: str, max_distance=MAX_DISTA
     return sim.nearest_pairs(similarity_join(spark, folder, max_distance))
 
 
+UNMATCHED_TITLE_SUGGESTIONS_SQL = _entries_cte(2) + """
+, ranked AS (
+  SELECT *, 1 - common / union_size AS distance, row_number() OVER (PARTITION BY y ORDER BY common / union_size DESC, x) AS rk,
+         bool_or(20 * common >= 17 * union_size) OVER (PARTITION BY y) AS matched
+  FROM dist
+)
+SELECT e.entry AS y, coalesce(rk, 1)::INTEGER AS rank, x, distance
+FROM (SELECT entry FROM ent WHERE side = 'right') e LEFT JOIN ranked ON y = e.entry
+WHERE NOT coalesce(matched, false) AND coalesce(rk, 1) <= 3
+"""
+
+
+def unmatched_title_suggestions(spark: SparkSession, folder: str, max_distance=MAX_DISTANCE) -> DataFrame:
+    """For each right title without a near match, the three closest left titles to review."""
+    return sim.suggestions_for_unmatched(_side_entries(spark, folder), max_distance)
+
+
 def similarity_join_approximate(spark: SparkSession, folder: str, max_distance=MAX_DISTANCE) -> DataFrame:
     """Banded-MinHash similarity join: only true pairs, almost all of them."""
     left, right = _sides(spark, folder)

@@ -15,6 +15,7 @@ TABLES = ["student", "score", "score_updates"]
 CASES = [
     ("score_update_validation", M.SCORE_UPDATE_VALIDATION_SQL),
     ("late_score_updates", M.LATE_SCORE_UPDATES_SQL),
+    ("watermark_impact_report", M.WATERMARK_IMPACT_REPORT_SQL),
     ("student_update_history_join", M.STUDENT_UPDATE_HISTORY_JOIN_SQL),
     ("score_revision_history", M.SCORE_REVISION_HISTORY_SQL),
     ("qualification_periods", M.QUALIFICATION_PERIODS_SQL),

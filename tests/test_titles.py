@@ -27,6 +27,7 @@ CASES = [
     ("similarity_join_trigram", T.SIMILARITY_JOIN_TRIGRAM_SQL),
     ("equal_bag_pairs", T.EQUAL_BAG_PAIRS_SQL),
     ("nearest_right_entry", T.NEAREST_RIGHT_ENTRY_SQL),
+    ("unmatched_title_suggestions", T.UNMATCHED_TITLE_SUGGESTIONS_SQL),
     ("distance_threshold_tuning", T.DISTANCE_THRESHOLD_TUNING_SQL),
 ]
 
