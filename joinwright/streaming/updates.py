@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from joinwright.functions.predicates import score_condition, student_condition
 from joinwright.operators.updates import SCORES, latest_struct
+from joinwright.sources.bucketed import rows_of_keys
 from joinwright.streaming.batches import batch_writer, read_batches
 
 UPDATE_SCHEMA = (
@@ -80,13 +81,15 @@ def run_filtered_join(spark: SparkSession, student: DataFrame, source_dir: str,
     their student rows are re-judged (year of 1990 or later, all latest
     scores above 80) and written with a ``qualifies`` flag.  An id's answer
     is always the one of the last batch that touched it, so a newer failing
-    revision withdraws an older passing one.
+    revision withdraws an older passing one.  A small batch reads only the parts of
+    ``student`` that can hold its ids: store it with
+    :func:`joinwright.sources.bucketed.bucketed` if it is large.
     """
     stream = latest_stream(read_update_stream(spark, source_dir, files_per_trigger))
     people = student.select("id", "name", "year")
 
     def answer(batch: DataFrame) -> DataFrame:
-        joined = people.join(batch, "id", "inner")
+        joined = rows_of_keys(people, batch, "id").join(batch, "id", "inner")
         ok = F.coalesce(student_condition() & score_condition(), F.lit(False))
         return joined.select("id", "name", "year", *SCORES, "update_id", ok.alias("qualifies"))
 
