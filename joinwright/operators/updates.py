@@ -10,7 +10,9 @@ through the chunked join.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +151,52 @@ def watermark_impact(updates: DataFrame, eligible: DataFrame, qualifies: Column,
     return judged.agg(F.array(*counts).alias("_r")).select(F.inline("_r"))
 
 
+def utc_month(time: str) -> Column:
+    """First day of the calendar month, in UTC, of a timestamp column."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")), "MM")
+
+
+def monthly_revisions(updates: DataFrame) -> DataFrame:
+    """Each id's latest revision per month it was made in and month it was known from.
+
+    A revision is known from the month it arrived in, or was made in if that is later.
+    Columns: ``id, made, known, revision``.
+    """
+    made = utc_month("updated_at")
+    known = F.greatest(made, utc_month("received_at"))
+    return updates.groupBy("id", made.alias("made"), known.alias("known")).agg(F.max(latest_struct()).alias("revision"))
+
+
+def scores_at_close(score: DataFrame, monthly: DataFrame, month: dt.date) -> DataFrame:
+    """Every id's scores as known at the end of ``month``: ``month, id, s1, s2, s3, updated_at, update_id``.
+
+    They come from its latest revision, or from its last score line if it had none yet.
+    """
+    latest = monthly.where(F.col("known") <= F.lit(month)).groupBy("id").agg(F.max("revision").alias("_r"))
+    filed = score.groupBy("id").agg(F.max_by(F.struct(*SCORES), "line_no").alias("_f"))
+    rows = filed.join(latest, "id", "full_outer")
+    values = [F.when(F.col("_r").isNotNull(), F.col(f"_r.{s}")).otherwise(F.col(f"_f.{s}")).alias(s) for s in SCORES]
+    return rows.select(F.lit(month).alias("month"), "id", *values, "_r.updated_at", "_r.update_id")
+
+
+def restated_scores(monthly: DataFrame, closed: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Closed scores that revisions arriving after the close of their month changed.
+
+    Only revisions known later than they were made can do so.  They are few, so only
+    they are compared with ``closed``, for each of ``months`` that they came too late for.
+    """
+    missed = F.filter(F.array(*map(F.lit, months)).cast("array<date>"), lambda m: (m >= F.col("made")) & (m < F.col("known")))
+    late = monthly.where(F.col("known") > F.col("made")).select(F.explode(missed).alias("month"), "id", "revision")
+    newest = late.groupBy("month", "id").agg(F.max("revision").alias("_r"))
+    old = closed.select("month", "id", *(F.col(s).alias(f"closed_{s}") for s in SCORES), F.struct("updated_at", "update_id").alias("_held"))
+    compared = newest.join(old, ["month", "id"], "left")
+    overtakes = F.col("_held.update_id").isNull() | (F.struct("_r.updated_at", "_r.update_id") > F.col("_held"))
+    changed = reduce(lambda a, b: a | b, (~F.col(f"closed_{s}").eqNullSafe(F.col(f"_r.{s}")) for s in SCORES))
+    return compared.where(overtakes & changed).select(
+        "month", "id", *(f"closed_{s}" for s in SCORES), *(F.col(f"_r.{s}").alias(f"restated_{s}") for s in SCORES), "_r.update_id"
+    )
+
+
 def history_join(students: DataFrame, updates: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Every student row with every distinct revision of its id.
 

@@ -8,13 +8,17 @@ would call late, and join the full revision history to the roster.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joinwright.functions.predicates import score_condition, student_condition
 from joinwright.operators import updates as upd
 from joinwright.operators.joins import last_row_per_key
-from joinwright.session import stable_work_dir
+from joinwright.plans.stages import staged
+from joinwright.session import ensure_checkpoint_dir, file_stamps, stable_work_dir
 from joinwright.sources import read_table
 from joinwright.sources.versioned import VersionedTable
 
@@ -230,3 +234,43 @@ def score_revision_job(spark: SparkSession, folder: str, root: str | None = None
         *(f"new_{s}" for s in upd.SCORES),
         "update_id",
     )
+
+
+MONTH_CLOSE_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) *, updated_at AT TIME ZONE 'UTC' AS made, received_at AT TIME ZONE 'UTC' AS received FROM score_updates),
+m AS (SELECT DISTINCT date_trunc('month', made)::DATE AS month FROM u),
+c AS (SELECT DISTINCT ON (month, id) * FROM u JOIN m ON made < month + INTERVAL 1 MONTH AND received < month + INTERVAL 1 MONTH
+      ORDER BY month, id, updated_at DESC, update_id DESC),
+r AS (SELECT DISTINCT ON (month, id) * FROM u JOIN m ON made < month + INTERVAL 1 MONTH ORDER BY month, id, updated_at DESC, update_id DESC),
+f AS (SELECT DISTINCT ON (id) * FROM score ORDER BY id, line_no DESC),
+j AS (
+  SELECT r.month, r.id, CASE WHEN c.id IS NULL THEN f.s1 ELSE c.s1 END AS closed_s1, CASE WHEN c.id IS NULL THEN f.s2 ELSE c.s2 END AS closed_s2,
+         CASE WHEN c.id IS NULL THEN f.s3 ELSE c.s3 END AS closed_s3, r.s1 AS restated_s1, r.s2 AS restated_s2, r.s3 AS restated_s3, r.update_id
+  FROM r LEFT JOIN c ON c.month = r.month AND c.id = r.id LEFT JOIN f ON f.id = r.id
+)
+SELECT * FROM j WHERE closed_s1 IS DISTINCT FROM restated_s1 OR closed_s2 IS DISTINCT FROM restated_s2 OR closed_s3 IS DISTINCT FROM restated_s3
+"""
+
+
+def month_close(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Close each month's scores as known at its end, and return those restated since.
+
+    A month is closed once a revision has arrived after its end.  Its scores are then
+    written to ``<root>/month=<year>-<month>`` and stay as they are when later revisions
+    are processed; a rerun after a stop closes what is missing.  A month that still runs
+    is kept as a versioned table under ``<root>/running``.  ``root`` is by default a
+    folder fixed by the input folder and its score table.
+    """
+    root = root or stable_work_dir(spark, "closed-months", f"{folder} {file_stamps(spark, f'{folder}/score.parquet')}")
+    updates, score = _updates(spark, folder), _score(spark, folder)
+    ensure_checkpoint_dir(spark)
+    monthly = upd.monthly_revisions(updates).checkpoint()
+    months = sorted(row["made"] for row in monthly.select("made").distinct().collect())
+    reached = updates.agg(F.max(upd.utc_month("received_at"))).first()[0]
+    over = [month for month in months if month < reached]
+    for month in months[len(over):]:
+        VersionedTable(spark, f"{root}/running/month={month:%Y-%m}").commit(upd.scores_at_close(score, monthly, month))
+    closed = [staged(spark, f"{root}/month={month:%Y-%m}", lambda: upd.scores_at_close(score, monthly, month)) for month in over]
+    if not closed:
+        closed = [upd.scores_at_close(score, monthly, dt.date(1970, 1, 1)).limit(0)]
+    return upd.restated_scores(monthly, reduce(DataFrame.unionByName, closed), over)

@@ -16,8 +16,10 @@ from joinwright.operators import similarity as sim
 from joinwright.operators.components import connected_components
 from joinwright.operators.learning import pair_distance_of, score_pairs, train_match_classifier, tune_threshold
 from joinwright.operators.skew import DEFAULT_CHUNK_SIZE
+from joinwright.session import ensure_checkpoint_dir
 from joinwright.sources import entries as ent
 from joinwright.sources import read_table
+from joinwright.sources.versioned import VersionedTable
 
 MAX_DISTANCE = 0.15
 
@@ -321,3 +323,32 @@ def title_family_report(spark: SparkSession, folder: str, max_distance=MAX_DISTA
         F.countDistinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def store_title_pairs(spark: SparkSession, lines: DataFrame, root: str, max_distance=MAX_DISTANCE) -> int:
+    """Store the similarity join of title lines in the versioned table at ``root``; returns its version."""
+    entries = ent.side_entries(lines)
+    left, right = (entries.where(F.col("side") == side).select("entry") for side in ("left", "right"))
+    return VersionedTable(spark, root).commit(sim.jaccard_join(left, right, 2, max_distance))
+
+
+def update_title_pairs(spark: SparkSession, old_lines: DataFrame, new_lines: DataFrame, root: str, version: int, max_distance=MAX_DISTANCE) -> DataFrame:
+    """Bring stored pairs up to date with a changed left list, and return the pairs that changed.
+
+    ``version`` of the table at ``root`` holds the pairs of ``old_lines``; the right list
+    is the same in both.  Only titles new to the left list are matched.  Pairs of titles
+    gone from it are dropped, the rest is kept, and the new pairs replace the old ones in
+    one commit.  Starting again from the same version gives the same result.  Returns
+    ``x, y, change, common, union_size, distance``, ``change`` being ``entered`` or ``left``.
+    """
+    old, new = (ent.side_entries(lines) for lines in (old_lines, new_lines))
+    old_left, new_left = (entries.where(F.col("side") == "left").select("entry") for entries in (old, new))
+    right = new.where(F.col("side") == "right").select("entry")
+    gone = old_left.join(new_left, "entry", "left_anti").withColumnRenamed("entry", "x")
+    table = VersionedTable(spark, root)
+    stored = table.read(version)
+    ensure_checkpoint_dir(spark)
+    entered = sim.jaccard_join(new_left.join(old_left, "entry", "left_anti"), right, 2, max_distance).checkpoint()
+    table.commit(stored.join(gone, "x", "left_anti").unionByName(entered))
+    left = stored.join(gone, "x", "left_semi").withColumn("change", F.lit("left"))
+    return entered.withColumn("change", F.lit("entered")).unionByName(left).select("x", "y", "change", "common", "union_size", "distance")
