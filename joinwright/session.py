@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -93,6 +94,24 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def claim_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless there is one; False if another writer has it."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return read_marker(spark, path) == text
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a small text file written by :func:`write_marker`, or None."""
     fs, hpath = _fs_and_path(spark, path)

@@ -1,15 +1,16 @@
-"""A folder of immutable table versions with atomic publication.
-
-Each version is a parquet folder ``<root>/v=<number>``; the current version is
-the highest one.  Rows are written to an attempt folder of their own, compared
-with the current version, and published by one rename.  A version is therefore
-complete when it appears, and what a stopped commit leaves behind neither shows
-nor blocks a later one.
-
-Each committed version records an order-independent fingerprint of its
-rows (row count and sum of row hashes).  Committing rows equal to the
-current version's publishes nothing, so rerunning a job on the same inputs
-leaves the table as it was.
+"""A folder of immutable table versions, each published by one small file.
+
+The rows of a version are written to a folder of their own under ``<root>/_rows``.
+When they are complete, the file ``<root>/v=<number>`` is created, which names that
+folder; the current version is the highest one.  No folder is renamed, so this also
+holds on object stores, where a rename copies file by file.  What a stopped commit
+leaves behind has no such file and is never read.  Of two commits at once, one gets the
+next number and the other the one after it.  On a store that lets both create the same
+file the later one stands, whole.
+
+The file also records an order-independent fingerprint of the rows (row count and
+sum of row hashes).  Committing rows equal to the current version's publishes nothing,
+so rerunning a job on the same inputs leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinwright.session import list_subfolders, path_exists, read_marker, rename, write_marker
+from joinwright.session import claim_marker, list_file_names, list_subfolders, read_marker
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -41,56 +42,53 @@ class VersionedTable:
     spark: SparkSession
     root: str
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/v={version:08d}"
+    def _path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
-    def _fingerprint_path(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/_fingerprints/v={version:08d}"
+    def _published(self, version: int) -> tuple[str, str] | None:
+        """Folder and fingerprint of a version; None if its file is missing or still empty."""
+        text = read_marker(self.spark, self._path(f"v={version:08d}"))
+        return tuple(text.split("\n")) if text else None
+
+    def _numbers(self, names: list[str]) -> list[int]:
+        return sorted(int(name[2:]) for name in names if name.startswith("v="))
 
     def versions(self) -> list[int]:
         """Committed versions in ascending order."""
-        out = []
-        for name in list_subfolders(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root.rstrip('/')}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return [v for v in self._numbers(list_file_names(self.spark, self.root)) if self._published(v)]
 
     def current_version(self) -> int | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+        numbers = reversed(self._numbers(list_file_names(self.spark, self.root)))
+        return next((v for v in numbers if self._published(v)), None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of a version (the current one by default)."""
         version = self.current_version() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._version_path(version))
+        found = None if version is None else self._published(version)
+        if found is None:
+            raise FileNotFoundError(f"no committed version {version or ''} under {self.root}")
+        return self.spark.read.parquet(self._path(found[0]))
 
     def commit(self, rows: DataFrame) -> int:
         """Publish ``rows`` as a new version unless they equal the current one.
 
-        Returns the version that is current afterwards.
+        Returns the version that holds them.
         """
+        folder = f"_rows/{uuid.uuid4().hex}"
+        rows.write.parquet(self._path(folder))
+        new_print = fingerprint(self.spark.read.parquet(self._path(folder)))
         current = self.current_version()
-        attempt = f"{self.root.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
-        new_print = fingerprint(self.spark.read.parquet(attempt))
-        if current is not None:
-            old_print = read_marker(self.spark, self._fingerprint_path(current))
-            if old_print is None:
-                old_print = fingerprint(self.read(current))
-            if old_print == new_print:
-                self._discard(attempt)
-                return current
-        # Above every folder, since a rename onto an existing one would move into it.
-        taken = [int(name[2:]) for name in list_subfolders(self.spark, self.root) if name.startswith("v=")]
-        target = max(taken, default=0) + 1
-        write_marker(self.spark, self._fingerprint_path(target), new_print)
-        rename(self.spark, attempt, self._version_path(target))
+        if current is not None and self._published(current)[1] == new_print:
+            self._discard(self._path(folder))
+            return current
+        names = list_file_names(self.spark, self.root) + list_subfolders(self.spark, self.root)
+        target = max(self._numbers(names), default=0) + 1
+        while not claim_marker(self.spark, self._path(f"v={target:08d}"), f"{folder}\n{new_print}"):
+            target += 1
         return target
 
     def _discard(self, path: str) -> None:
-        """Remove an attempt folder this call wrote and found identical to the current version."""
+        """Remove the folder that this commit wrote and found equal to the current version."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -20,6 +21,7 @@ CASES = [
     ("score_revision_history", M.SCORE_REVISION_HISTORY_SQL),
     ("qualification_periods", M.QUALIFICATION_PERIODS_SQL),
     ("score_revision_job", M.SCORE_REVISION_JOB_SQL),
+    ("month_close", M.MONTH_CLOSE_SQL),
 ]
 
 
@@ -99,6 +101,27 @@ def test_a_half_written_version_blocks_nothing(spark, scratch):
     assert table.read().count() == 4 and table.commit(spark.range(4)) == 3
 
 
+def test_rows_without_their_file_are_no_version(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/pointers")
+    assert table.commit(spark.range(3)) == 1
+    # What commits leave that stop before, and while, they create the file.
+    spark.range(9).write.parquet(f"{table.root}/_rows/stopped")
+    open(f"{table.root}/v=00000002", "w").close()
+    assert table.versions() == [1] and table.read().count() == 3
+    assert table.commit(spark.range(4)) == 3
+    assert table.versions() == [1, 3] and table.read(1).count() == 3
+
+
+def test_commits_at_once_each_give_a_whole_version(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table = VersionedTable(spark, f"{scratch}/shared")
+    with ThreadPoolExecutor(4) as pool:
+        made = dict(zip(pool.map(lambda n: table.commit(spark.range(n)), range(1, 9)), range(1, 9)))
+    assert table.versions() == sorted(made) == list(range(1, 9))
+    assert {v: table.read(v).count() for v in made} == made
+
+
 def test_periods_join_successive_good_revisions(spark):
     from joinwright.functions.predicates import score_condition
 
@@ -117,3 +140,26 @@ def test_revision_job_keeps_what_it_set_aside_and_reruns_change_nothing(spark, s
     aside = VersionedTable(spark, f"{scratch}/job/set_aside")
     assert aside.versions() == VersionedTable(spark, f"{scratch}/job/scores").versions() == [1]
     assert aside.read().count() == M.score_update_validation(spark, folder).count() > 0
+
+
+def test_closed_months_stay_when_later_revisions_arrive(spark, scratch):
+    # Made up for the test: one score line; a revision of September known in October, then another known in November.
+    def on(month, day):
+        return dt.datetime(2026, month, day, tzinfo=dt.timezone.utc)
+
+    schema = "update_id long, id long, s1 int, s2 int, s3 int, updated_at timestamp, received_at timestamp, source string"
+    early = [(1, 7, 60, 60, 60, on(9, 1), on(9, 1), None), (2, 7, 70, None, 70, on(9, 30), on(10, 1), None), (3, 8, 50, 50, 50, on(10, 2), on(10, 2), None)]
+    later = [(4, 9, 90, 90, 90, on(9, 5), on(11, 3), None), (5, 8, 50, 50, 50, on(10, 5), on(11, 3), None)]
+    for name, rows in (("first", early), ("second", early + later)):
+        spark.createDataFrame([(9, 80, 80, 80, 1), (9, 81, 81, 81, 2)], "id long, s1 int, s2 int, s3 int, line_no long").write.parquet(f"{scratch}/{name}/score.parquet")
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/score_updates.parquet")
+    root = f"{scratch}/books"
+    september = (dt.date(2026, 9, 1), 7, 60, 60, 60, 70, None, 70, 2)
+    assert {tuple(r) for r in M.month_close(spark, f"{scratch}/first", root).collect()} == {september}
+    written = sorted(os.listdir(f"{root}/month=2026-09"))
+    restated = {(month, 9, 81, 81, 81, 90, 90, 90, 4) for month in (dt.date(2026, 9, 1), dt.date(2026, 10, 1))}
+    for _ in range(2):
+        assert {tuple(r) for r in M.month_close(spark, f"{scratch}/second", root).collect()} == {september} | restated
+        assert sorted(os.listdir(f"{root}/month=2026-09")) == written
+    closed = spark.read.parquet(f"{root}/month=2026-10/*").select("id", "s1", "s2", "update_id")
+    assert {tuple(r) for r in closed.collect()} == {(7, 70, None, 2), (8, 50, 50, 3), (9, 81, 81, None)}

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data
+from conftest import assert_same, data, rows_of
 from joinwright.plans import inputs as I
 from joinwright.sources import csv_input
+from joinwright.sources.versioned import VersionedTable
 
 CASES = [
     ("csv_file_routing", I.CSV_FILE_ROUTING_SQL),
     ("input_csv_validation", I.INPUT_CSV_VALIDATION_SQL),
     ("student_csv_scan", I.STUDENT_CSV_SCAN_SQL),
     ("score_csv_scan", I.SCORE_CSV_SCAN_SQL),
+    ("input_reconciliation", I.INPUT_RECONCILIATION_SQL),
+    ("csv_recovery", I.CSV_RECOVERY_SQL),
 ]
 
 
@@ -77,3 +80,46 @@ def test_scans_set_malformed_lines_aside(spark, scratch, name):
     aside = {tuple(r) for r in spark.read.parquet(f"{scratch}/aside").collect()}
     bad = I.input_csv_validation(spark, data("sf0.001"))
     assert aside == {tuple(r) for r in bad.collect() if r["file_name"] == f"{name}.csv"} and aside
+
+
+def test_malformed_lines_are_read_again(spark):
+    # Made up for the test: deliberately malformed lines, some of which can still be read.
+    rows = [
+        ("student.csv", 1, "id,name,year"),
+        ("student.csv", 2, "8,Smith, Jo,1990"),
+        ("student.csv", 3, "\t9 ,Bo, 1995 ,x"),
+        ("student.csv", 4, "10,,Cy,"),
+        ("student.csv", 5, "11,,1991,1992,"),
+        ("student.csv", 6, "12"),
+        ("student.csv", 7, "13,Sound,1990"),
+        ("score.csv", 1, "7, 81,82 ,,90"),
+        ("score.csv", 2, "7,81.5,82,83"),
+        ("score.csv", 3, "7,81,82"),
+        ("score.csv", 4, "x7,81,82,83"),
+    ]
+    read = csv_input.reread_lines(_lines(spark, rows)).drop("line").collect()
+    assert {tuple(r) for r in read if r["reason"] is None} == {
+        ("student.csv", 2, None, 8, "Smith, Jo", 1990, None, None, None),
+        ("student.csv", 3, None, 9, "Bo", 1995, None, None, None),
+        ("student.csv", 5, None, 11, ",1991", 1992, None, None, None),
+        ("score.csv", 1, None, 7, None, None, 81, 82, None),
+    }
+    assert {(r["file_name"], r["line_no"]): r["reason"] for r in read if r["reason"]} == {
+        ("student.csv", 1): "bad_key",
+        ("student.csv", 4): "bad_number",
+        ("student.csv", 6): "field_count",
+        ("score.csv", 2): "bad_number",
+        ("score.csv", 3): "field_count",
+        ("score.csv", 4): "bad_key",
+    }
+
+
+def test_recovery_keeps_repaired_and_malformed_lines(spark, scratch):
+    folder = data("sf0.01")
+    gained = I.csv_recovery(spark, folder, f"{scratch}/job")
+    assert gained.count() > 0
+    assert_same(gained, I.CSV_RECOVERY_SQL, folder, ["csv_lines"])
+    assert rows_of(I.csv_recovery(spark, folder, f"{scratch}/job")) == rows_of(gained)
+    tables = [VersionedTable(spark, f"{scratch}/job/{name}") for name in ("repaired", "quarantine")]
+    assert [t.versions() for t in tables] == [[1], [1]]
+    assert sum(t.read().count() for t in tables) == I.input_csv_validation(spark, folder).count()

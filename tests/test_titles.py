@@ -12,6 +12,7 @@ from conftest import assert_same, data, rows_of
 from joinwright.operators import similarity as sim
 from joinwright.operators.skew import chunked_pair_join
 from joinwright.plans import titles as T
+from joinwright.sources.versioned import VersionedTable
 
 CASES = [
     ("entry_scan", T.ENTRY_SCAN_SQL),
@@ -233,3 +234,18 @@ def test_positions_leave_fewer_pairs_to_verify_and_lose_none(spark, monkeypatch)
     monkeypatch.setattr(sim, "_candidates", without_positions)
     assert rows_of(T.similarity_join(spark, data("sf0.01"))) == found
     assert len(found) <= seen[0] < seen[1]
+
+
+def test_updated_pairs_equal_a_new_join(spark, scratch):
+    lines = spark.read.parquet(f"{data('sf0.01')}/entry_lines.parquet")
+    old, new = lines.where("file_name <> 's1_extra.txt'"), lines.where("file_name <> 'archive_2019.txt'")
+    version = T.store_title_pairs(spark, old, f"{scratch}/pairs")
+    changed = T.update_title_pairs(spark, old, new, f"{scratch}/pairs", version)
+    table = VersionedTable(spark, f"{scratch}/pairs")
+    T.store_title_pairs(spark, new, f"{scratch}/anew")
+    want = rows_of(VersionedTable(spark, f"{scratch}/anew").read())
+    assert rows_of(table.read()) == want and rows_of(table.read(version)) != want
+    assert {r["change"] for r in changed.select("change").distinct().collect()} == {"entered", "left"}
+    # A rerun from the same stored pairs changes nothing.
+    assert rows_of(T.update_title_pairs(spark, old, new, f"{scratch}/pairs", version)) == rows_of(changed)
+    assert table.versions() == [1, 2]
