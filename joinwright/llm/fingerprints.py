@@ -3,8 +3,10 @@
 The hash of every prefix of a text is kept modulo two primes.  Any span's hash
 then follows from two prefixes, so spans are compared without reading them, and
 the longest extension that two positions have in common is found by binary
-search.  A fingerprint holds the least hashes among all spans of fixed length;
-two fingerprints agree in about the share of spans their texts share.
+search.  A fingerprint holds the least hashes among all spans of 16 code points and
+among those of 3; two fingerprints agree in about the share of spans their texts
+share.  Texts are compared by the longer spans, or by the shorter ones if either text
+has under 64 code points and thus few longer spans.
 
 Null texts are empty; the empty text has a fingerprint of its own.  Rows with a
 null id come first in document order.  Repeated rows each give a row.
@@ -25,9 +27,11 @@ from joinwright.llm.batches import NO_ID, keyed_texts, mix, text_slices
 
 PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1664525117)
-#: Code points in a span, and in one of a text shorter than four spans.
+#: Code points in a span, and in one by which short texts are compared.
 SPAN = 16
 SHORT_SPAN = 3
+#: Code points from which a text is not short.
+SHORT_TEXT = 4 * SPAN
 SIZE = 64
 _DIGITS = 8
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -88,19 +92,25 @@ def common_extension(a: Prefixes, b: Prefixes, i: int = 0, j: int = 0) -> int:
     return low
 
 
-def fingerprint(prefixes: Prefixes) -> str:
-    """The least span hashes in rising order, eight hexadecimal digits each."""
-    size = SPAN if prefixes.length >= 4 * SPAN else SHORT_SPAN
-    values = (prefixes.spans(min(size, prefixes.length)) >> np.uint64(32)).astype(np.uint32)
+def _least(prefixes: Prefixes, span: int) -> str:
+    """The least hashes of all spans in rising order, eight hexadecimal digits each."""
+    values = (prefixes.spans(min(span, prefixes.length)) >> np.uint64(32)).astype(np.uint32)
     least = np.unique(values[values < (4 * SIZE << 32) // max(len(values), 4 * SIZE + 1)])
     if len(least) < SIZE:
         least = np.unique(values)
     return least[:SIZE].astype(">u4").tobytes().hex()
 
 
+def fingerprint(prefixes: Prefixes) -> str:
+    """The least hashes of long spans, a full stop and those of short spans; a short text has no long ones."""
+    return f"{_least(prefixes, SPAN) if prefixes.length >= SHORT_TEXT else ''}.{_least(prefixes, SHORT_SPAN)}"
+
+
 def likeness(a: str, b: str) -> float:
     """The share of common spans that two fingerprints show, from 0 to 1."""
-    left, right = ({x[i : i + _DIGITS] for i in range(0, len(x), _DIGITS)} for x in (a, b))
+    parts = [x.split(".") for x in (a, b)]
+    which = 0 if all(long for long, _ in parts) else 1
+    left, right = ({x[which][i : i + _DIGITS] for i in range(0, len(x[which]), _DIGITS)} for x in parts)
     least = sorted(left | right)[:SIZE]
     return sum(v in left and v in right for v in least) / len(least)
 

@@ -161,14 +161,15 @@ def _digests(pieces: list[bytes]) -> pa.Array:
     return pa.array([zlib.crc32(p) for p in pieces], pa.int64())
 
 
-def packed_sequences(docs: DataFrame, ranks_file: str | None = None, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def packed_sequences(docs: DataFrame, ranks_file: str | None = None, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_token: str | None = None) -> DataFrame:
     """One row per piece: its token ids, where it lies in its document and in which sequence.
 
     ``ranks_file`` is a byte-pair vocabulary as ranks; by default
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
-    A sequence is the ``ids`` of its pieces by ``offset``.
+    A sequence is the ``ids`` of its pieces by ``offset``.  Documents end with
+    ``end_token``, one of the vocabulary's added tokens, or with id 1 if none is named.
     """
-    return _packed(docs, ranks_file, doc_id, text, capacity, "ids", "array<int>", _id_lists)
+    return _packed(docs, ranks_file, doc_id, text, capacity, "ids", "array<int>", _id_lists, end_token)
 
 
 def packed_digests(docs: DataFrame, ranks_file: str | None = None, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -180,13 +181,13 @@ def packed_digests(docs: DataFrame, ranks_file: str | None = None, doc_id: str =
     return _packed(docs, ranks_file, doc_id, text, capacity, "ids_crc32", "long", _digests)
 
 
-def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, capacity: int, content: str, kind: str, made: Callable[[list[bytes]], pa.Array]) -> DataFrame:
+def _packed(docs: DataFrame, ranks_file: str | None, doc_id: str, text: str, capacity: int, content: str, kind: str, made: Callable[[list[bytes]], pa.Array], end_token: str | None = None) -> DataFrame:
     """Pack the documents; the column ``content`` is made from the ids of each piece."""
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast((file.read(), vocabulary_rules(path)))
     added = added_tokens(ranks.value[1])
-    end = np.array([END_ID], "<u4").tobytes()
+    end = np.array([END_ID if end_token is None else dict(added)[end_token]], "<u4").tobytes()
     columns = {"start": "long", "length": "long", content: kind, "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
     def pack_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

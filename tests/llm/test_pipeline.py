@@ -33,6 +33,7 @@ def test_stages_take_effect_and_every_token_is_packed(spark, scratch):
         assert piece.length == len(piece.ids)
     assert set(ids) == {*range(12), 24, 25, 26}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert all(found[-1] == tokenizer.token_to_id("<|endoftext|>") for found in ids.values())
     packed = {doc: tokenizer.decode(found[:-1]) for doc, found in ids.items()}
     assert all(packed[i] == texts[i] for i in range(12))
     assert passage in packed[24] and passage not in packed[25] and packed[25].split() == _prose(25, 80).split()

@@ -104,14 +104,19 @@ def test_packing_holds_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    want = sorted((_order(r[0]), zlib.crc32(np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4").tobytes())) for r in _rows() if len(r[1] or "") < 500)
+    tokens = lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     pieces = packing.packed_sequences(docs.repartition(1)).collect()
     crc32 = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
     assert all(len(p.ids) == p.length for p in pieces)
     digests = packing.packed_digests(docs.repartition(1)).collect()
     assert [(p.doc_id, p.sequence_id, p.offset, crc32(p.ids)) for p in pieces] == [(d.doc_id, d.sequence_id, d.offset, d.ids_crc32) for d in digests]
-    whole = sorted((_order(p.doc_id), crc32(p.ids)) for p in pieces if p.length == p.doc_tokens)
-    assert set(whole) <= set(want) or len(whole) > len(want) // 2
+    found = {}
+    for piece in sorted(pieces, key=lambda p: p.start):
+        if piece.doc_id not in (None, 3):
+            assert piece.start == len(found.setdefault(piece.doc_id, []))
+            found[piece.doc_id] += piece.ids
+    assert found == {r[0]: tokens(r[1]) for r in _rows() if r[0] not in (None, 3)}
+    assert sum(p.length for p in pieces) == sum(len(tokens(r[1])) for r in _rows())
     filled = {}
     for piece in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert piece.offset == filled.get(piece.sequence_id, 0)
@@ -197,6 +202,24 @@ def test_fingerprints_follow_edits(docs):
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in rows)
 
 
+def _shared_spans(a: str, b: str) -> float:
+    """The share of common spans by brute force, as sets of strings."""
+    size = fingerprints.SPAN if min(len(a), len(b)) >= fingerprints.SHORT_TEXT else fingerprints.SHORT_SPAN
+    left, right = ({t[i : i + size] for i in range(max(len(t) - size, 0) + 1)} for t in (a, b))
+    return len(left & right) / len(left | right)
+
+
+@pytest.mark.parametrize("length", [4, 60, 70, 100, 1500, 20000])
+def test_likeness_is_near_the_share_of_common_spans(length):
+    text = _words(31, length)[:length]
+    mark = fingerprints.fingerprint(fingerprints.Prefixes(text))
+    for kept in (1.0, 0.9, 0.75, 0.3):
+        edited = text[: int(length * kept)] + _words(32, length)[: length // 10]
+        other = fingerprints.fingerprint(fingerprints.Prefixes(edited))
+        # Exact where a fingerprint holds all spans, else an estimate from 64 of them.
+        assert abs(fingerprints.likeness(mark, other) - _shared_spans(text, edited)) < (0.01 if length < 60 else 0.2)
+
+
 def test_common_extension():
     a, b = fingerprints.Prefixes("the quick brown fox"), fingerprints.Prefixes("a quick brown cat")
     assert fingerprints.common_extension(a, b, 4, 2) == len("quick brown ")
