@@ -43,8 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of the documents' tokens."""
-    return packing.packed_sequences(docs)
+    """Training sequences of the documents' tokens, each document closed by the vocabulary's end token."""
+    return packing.packed_sequences(docs, end_token="<|endoftext|>")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
