@@ -246,6 +246,39 @@ def test_license_notices(spark):
     assert all(r.dice == 1.0 for r in found)
 
 
+def _dice(a: str, b: str) -> float:
+    left, right = (set(licenses.notice_bigrams(t)) for t in (a, b))
+    return 2 * len(left & right) / (len(left) + len(right))
+
+
+def test_licence_texts_are_found_wrapped_and_unwrapped(spark):
+    import textwrap
+
+    # Made up for the test: prose around real licence texts, some words of which are changed.
+    rows, want = [], {}
+    for name, parts in licenses.TEXTS:
+        commented = "\n#\n".join(textwrap.indent(textwrap.fill(p, 60), "# ") for p in parts)
+        forms = (" ".join(parts), "\n\n".join(parts), commented, "\n\n".join(textwrap.fill(p.replace("software", "library"), 72) for p in parts))
+        for form in forms:
+            want[len(rows)] = name
+            rows.append((len(rows), f"{_words(41, 30)}.\n\n{form}\n\n{_words(42, 30)}"))
+    rows.append((len(rows), "The software is provided to all persons.\nWarranties of any kind are limited to two years.\nSee the conditions."))
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {doc for doc, name in want.items() if any(r.doc_id == doc and r.license == name for r in found)} == set(want)
+    assert {r.doc_id for r in found} == set(want)
+    templates = {"notice": [t for _, t in licenses.NOTICES], "text": [t for _, parts in licenses.TEXTS for t in (*parts, " ".join(parts))]}
+    assert all(r.dice == pytest.approx(max(_dice(r.passage, t) for t in templates[r.kind])) for r in found)
+
+
+def test_similar_passages_have_a_telling_word():
+    templates = [licenses.notice_bigrams(text) for _, parts in licenses.TEXTS for text in (*parts, " ".join(parts))]
+    telling = set(licenses.telling_words(templates, 0.8))
+    for bigrams in templates:
+        # A passage of nothing but the template's other bigrams is the closest one without such a word.
+        rest = [b for b in bigrams if not telling & set(b.split())]
+        assert 2 * len(rest) / (len(rest) + len(bigrams)) < 0.8
+
+
 def test_license_scan_stays_in_spark_sql(spark):
     plan = licenses.license_notices(spark.read.parquet(data("sf0.001") + "/documents.parquet"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
