@@ -30,3 +30,14 @@ def qgram_array(column: str | Column, q: int = 2) -> Column:
     n = F.length(c) - F.lit(q - 1)
     grams = F.transform(F.sequence(F.lit(1), n), lambda i: F.substr(c, i, F.lit(q)))
     return F.when(n >= 1, grams).otherwise(F.array().cast("array<string>"))
+
+
+def bag_tokens(column: str | Column, q: int = 2) -> Column:
+    """The q-grams of a string as a set: each with the number of its repetition appended.
+
+    A gram has exactly q code points, so no two tokens are confused, and the tokens two
+    strings share are as many as the grams they share, counted with repeats.
+    """
+    # A one-element array binds the sorted grams, which are read once per gram.
+    bound = F.array(F.sort_array(qgram_array(column, q)))
+    return F.transform(bound, lambda grams: F.transform(grams, lambda g, i: F.concat(g, (i - F.array_position(grams, g)).cast("string"))))[0]

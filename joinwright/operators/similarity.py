@@ -5,27 +5,23 @@ y, ``common`` is the size of the bag intersection (sum of smaller counts),
 ``union_size = |x| + |y| - common`` with ``|s| = length(s) - q + 1``, and the
 distance is ``1 - common / union_size``.
 
-Exact join (:func:`jaccard_join`).  A bag becomes a set of tokens
-``(gram, k)`` for ``k = 1..count``, so bag intersection equals token-set
-intersection.  Tokens are ordered globally, rarest first.  Two entries
-within distance ``d`` (similarity ``t = 1 - d``) must share a token among
-the first ``|s| - ceil(t*|s|) + 1`` tokens of each (prefix filtering,
-Chaudhuri, Ganti and Kaushik 2006; Bayardo et al. 2007), and their sizes
-satisfy ``min >= t * max`` (length filtering).  Beyond the last prefix token they
-share, they have no more tokens in common than the shorter rest holds; pairs that
-cannot reach the threshold with those are dropped (positional filtering, Xiao et al.
-2008).  Only prefix tokens are
-joined, so the candidate set is a small superset of the answer rather than
-every pair that shares a common gram; candidates are verified exactly with
-``array_intersect`` over the token sets.  No pair is lost: the filters are
-exact consequences of the threshold.
+Exact join (:func:`jaccard_join`).  Two entries within distance ``d`` (similarity
+``t = 1 - d``) differ in at most ``h = (|x| + |y|) * (1 - t) / (1 + t)`` tokens ``(gram, k)``,
+``k = 1..count``.  If all tokens are dealt to ``h + 1`` parts by their hash, the two bags
+are therefore equal in at least one part (Arasu, Ganti and Kaushik 2006).  Each entry
+has one signature per part, made for the sizes its partners can have, and entries that
+share a signature are compared.  A part holds about ``(|x| + |y|) / 2 h`` tokens, six
+at distance 0.15, so few entries share one by chance, however common the single grams are.
+Words of token parities, which differ in at most ``h`` bits, drop nearly all
+other pairs inside the join; what is left is verified on the strings.  No pair is lost:
+both filters are exact consequences of the threshold.
 
 Approximate join (:func:`approximate_jaccard_join`).  Banded MinHash over
-the same token sets proposes candidates without a global token order; the
-same exact verification guarantees no wrong pair, and the banding makes a
+the bags, each a set of tokens ``(gram, k)`` for ``k = 1..count``, proposes candidates;
+the same exact verification guarantees no wrong pair, and the banding makes a
 missed pair unlikely.
 
-All pairings of a hot key (a gram or token shared by very many entries) go
+All pairings of a hot key (a gram or signature shared by very many entries) go
 through :func:`joinwright.operators.skew.chunked_pair_join`, which splits
 the key into bounded cells.
 """
@@ -36,9 +32,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinwright.functions.distance import band_condition, jaccard_distance, min_similarity
-from joinwright.functions.qgrams import qgram_array, qgram_count
+from joinwright.functions.qgrams import bag_tokens, qgram_array, qgram_count
 from joinwright.operators.ordered import rank_within_groups
-from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join, sliced_lookup
+from joinwright.operators.skew import DEFAULT_CHUNK_SIZE, chunked_pair_join
 from joinwright.session import ensure_checkpoint_dir
 
 PAIR_COLUMNS = ("x", "y", "common", "union_size", "distance")
@@ -92,13 +88,19 @@ def index_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("eid", F.unhex(F.md5("entry")))
 
 
-def number_entries(entries: DataFrame) -> DataFrame:
+def number_entries(entries: DataFrame, token_q: int | None = None) -> DataFrame:
     """Add ``eid``, a number of its own for each row, and keep the rows under the checkpoint folder.
 
     Joins and aggregates over pairs of entries carry two numbers instead of two
-    digests.  Only rows of one call can be compared by these numbers.
+    digests.  Only rows of one call can be compared by these numbers.  Work on an entry
+    far outweighs its bytes, so the rows are spread over a fixed number of partitions.
+    With ``token_q``, the rows also get the tokens of their grams of that length.
     """
-    ensure_checkpoint_dir(entries.sparkSession)
+    spark = entries.sparkSession
+    ensure_checkpoint_dir(spark)
+    entries = entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "entry")
+    if token_q:
+        entries = _with_tokens(entries, token_q)
     return entries.withColumn("eid", F.monotonically_increasing_id()).checkpoint()
 
 
@@ -169,81 +171,107 @@ def _tokens(profile: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return profile.select(*keys, "eid", "size", "gram", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("k"))
 
 
-def _token_sets(tokens: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``keys..., eid, toks``: each entry's token set as an array of strings.
+def _length_ok(sx: str, sy: str, max_distance) -> F.Column:
+    a, b = min_similarity(max_distance)
+    return F.lit(b) * F.least(sx, sy) >= F.lit(a) * F.greatest(sx, sy)
 
-    A token is written ``gram || k``: the gram has exactly q code points, so
-    the string is an exact, unambiguous encoding, and string elements let
-    ``array_intersect`` use a hash set (struct elements fall back to
-    comparing every pair).
-    """
-    token = F.concat(F.col("gram"), F.col("k").cast("string"))
-    return tokens.groupBy(*keys, "eid").agg(F.collect_list(token).alias("toks"))
+
+def _most_differences(sizes: F.Column, max_distance) -> F.Column:
+    """Grams in which two bags of ``sizes`` grams together can differ within the distance."""
+    a, b = min_similarity(max_distance)
+    return F.floor(F.lit(b - a) * sizes / F.lit(a + b))
 
 
-def _prefix_tokens(tokens: DataFrame, max_distance, keys: tuple[str, ...]) -> DataFrame:
-    """Each entry's rarest ``|s| - ceil(t |s|) + 1`` tokens.
+def _parts_for(longer: F.Column, max_distance) -> F.Column:
+    """Parts for pairs whose longer bag has ``longer`` grams.
 
-    Token frequencies are a grouped count (one row per distinct token);
-    ties are broken by the token itself, so the order is total and global.
+    Above 16 differences the number is rounded up, by an eighth at most, so that a long
+    entry needs few different numbers of parts for all sizes of its partners.
     """
-    ensure_checkpoint_dir(tokens.sparkSession)
-    freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
-    return _prefix_by(tokens, freq, max_distance, keys)
+    most = _most_differences(F.lit(2) * longer, max_distance)
+    step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(F.greatest(most, F.lit(1)))) - F.lit(3), F.lit(0)))
+    return (F.ceil(most / step) * step + F.lit(1)).cast("int")
 
 
-def _prefix_by(tokens: DataFrame, freq: DataFrame, max_distance, keys: tuple[str, ...],
-               missing_frequency: int | None = None) -> DataFrame:
-    """Prefix tokens under the order (frequency in ``freq``, gram, k), with their ``pos`` from 1."""
-    a, b = min_similarity(max_distance)
-    if missing_frequency is None:
-        ranked = sliced_lookup(tokens, freq, ["gram", "k"], freq.withColumnRenamed("_f", "_rows"))
-    else:
-        ranked = sliced_lookup(tokens, freq, ["gram", "k"]).fillna(missing_frequency, subset=["_f"])
-    order = Window.partitionBy(*keys, "eid").orderBy("_f", "gram", "k")
-    ranked = ranked.withColumn("pos", F.row_number().over(order))
-    needed = F.col("size") - F.floor((F.lit(a) * F.col("size") + F.lit(b - 1)) / F.lit(b)) + F.lit(1)
-    return ranked.where(F.col("pos") <= needed).drop("_f")
+def _parities(tokens: F.Column) -> F.Column:
+    """A 64-bit word in which every token flips one bit."""
+    def flip(word: F.Column, token: F.Column) -> F.Column:
+        return word.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(token, 16), F.lit(64)).cast("int")))
 
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
-def _length_ok(sx: str, sy: str, max_distance) -> F.Column:
-    a, b = min_similarity(max_distance)
-    return F.lit(b) * F.least(sx, sy) >= F.lit(a) * F.greatest(sx, sy)
 
+def _dealt(tokens: F.Column, parts: F.Column, bits: int = 0) -> F.Column:
+    """The tokens in ``parts`` arrays, by their hash without its last ``bits`` bits."""
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.filter(tokens, lambda t: F.pmod(F.shiftright(t, bits), parts) == i))
 
-def _candidates(left: DataFrame, right: DataFrame, max_distance, chunk_size: int) -> DataFrame:
-    """Pairs ``xid, yid, sx, sy`` that share prefix tokens and may be near enough.
 
-    ``left`` has ``gram, k, xid, sx, px`` and ``right`` ``gram, k, yid, sy, py``: an
-    entry's prefix tokens with its size and their position.  All tokens two entries
-    share up to the last common prefix token are prefix tokens of both.
+def _with_tokens(entries: DataFrame, q: int) -> DataFrame:
+    """Add ``tokens``, the sorted hashes of an entry's tokens.
+
+    Signatures read them once per part, so they are worked out before a checkpoint.
     """
-    a, b = min_similarity(max_distance)
-    shared = chunked_pair_join(left, right, ["gram", "k"], chunk_size).where(_length_ok("sx", "sy", max_distance))
-    pairs = shared.groupBy("xid", "yid", "sx", "sy").agg(F.count(F.lit(1)).alias("_n"), F.max("px").alias("_px"), F.max("py").alias("_py"))
-    most = F.col("_n") + F.least(F.col("sx") - F.col("_px"), F.col("sy") - F.col("_py"))
-    return pairs.where(most * F.lit(a + b) >= F.lit(a) * (F.col("sx") + F.col("sy"))).select("xid", "yid", "sx", "sy")
+    return entries.withColumn("tokens", F.sort_array(F.transform(bag_tokens("entry", q), lambda t: F.xxhash64(t))))
 
 
-def _as_side(prefix: DataFrame, side: str) -> DataFrame:
-    """Prefix tokens named for the ``x`` or the ``y`` side of a pair."""
-    return prefix.select("gram", "k", F.col("eid").alias(f"{side}id"), F.col("size").alias(f"s{side}"), F.col("pos").alias(f"p{side}"))
+def _signatures(indexed: DataFrame, side: str, q: int, max_distance, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per signature of an entry: ``sig``, its id, its size and its parities.
 
+    ``indexed`` is a checkpoint with the ``tokens`` of :func:`_with_tokens`.
 
-def _verify(cand: DataFrame, left_sets: DataFrame, right_sets: DataFrame, max_distance, keep_zero: bool) -> DataFrame:
-    """Exact overlap of candidate id pairs ``xid, yid, sx, sy`` and the band test."""
-    pairs = cand.join(left_sets, "xid", "inner").join(right_sets, "yid", "inner")
-    common = F.size(F.array_intersect("tx", "ty")).cast("bigint")
-    pairs = pairs.select("xid", "yid", common.alias("common"), (F.col("sx") + F.col("sy")).alias("_sum"))
-    pairs = pairs.withColumn("union_size", (F.col("_sum") - F.col("common")).cast("bigint"))
-    pairs = pairs.where(band_condition(F.col("common"), F.col("union_size"), max_distance, keep_zero))
-    return pairs.select(
-        "xid", "yid", "common", "union_size", jaccard_distance(F.col("common"), F.col("union_size")).alias("distance")
+    The columns are named for the ``x`` or the ``y`` side of a pair: ``xid, sx, px, wx``.
+    One word of parities tells short entries apart; long ones also have ``wx``, a list of
+    words as long as that of all partners with the same signature.
+    """
+    a, b = min_similarity(max_distance)
+    # Columns beside an explode are computed once per row it makes, so all others come before it.
+    rows = indexed.select(*keys, "eid", qgram_count("entry", q).alias("size"), "tokens", _parities(F.col("tokens")).alias("word"))
+    longest = F.floor(F.col("size") * F.lit(b) / F.lit(a)).cast("int")
+    parts = F.array_distinct(F.transform(F.sequence("size", longest), lambda longer: _parts_for(longer, max_distance)))
+    rows = rows.withColumn("parts", F.explode(parts))
+    words = F.transform(_dealt(F.col("tokens"), F.ceil(F.col("parts") / F.lit(8)).cast("int"), 40), _parities)
+    rows = rows.withColumn("words", F.when(F.col("parts") > 8, words))
+    # Many parts are dealt in two steps, since each step reads all tokens once per part.
+    groups = F.when(F.col("parts") > 32, F.ceil(F.sqrt("parts"))).otherwise(F.lit(1)).cast("int")
+    each = F.ceil(F.col("parts") / groups).cast("int")
+    signatures = F.flatten(F.transform(
+        _dealt(F.col("tokens"), groups), lambda group, i: F.transform(_dealt(group, each, 24), lambda part, j: F.xxhash64("parts", i, j, part))
+    ))
+    return rows.select(
+        *keys,
+        F.col("eid").alias(f"{side}id"),
+        F.col("size").alias(f"s{side}"),
+        F.col("word").alias(f"p{side}"),
+        F.col("words").alias(f"w{side}"),
+        F.explode(signatures).alias("sig"),
     )
 
 
-def _side(entries: DataFrame, column: str) -> DataFrame:
-    return entries.select(F.col(column).alias("entry")).distinct()
+def _candidates(left: DataFrame, right: DataFrame, max_distance, chunk_size: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs ``keys..., xid, yid`` that share ``keys`` and a signature and may be near enough.
+
+    A gram in which two bags differ changes one bit of their parities at most.
+    """
+    most = _most_differences(F.col("sx") + F.col("sy"), max_distance)
+    pairs = chunked_pair_join(left, right, [*keys, "sig"], chunk_size).where(_length_ok("sx", "sy", max_distance))
+    pairs = pairs.where(F.bit_count(F.col("px").bitwiseXOR(F.col("py"))) <= most)
+    changed = F.aggregate(F.zip_with("wx", "wy", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + F.coalesce(bits, F.lit(0)))
+    return pairs.where(F.col("wx").isNull() | F.col("wy").isNull() | (changed <= most)).select(*keys, "xid", "yid").distinct()
+
+
+def _verify(cand: DataFrame, left_dim: DataFrame, right_dim: DataFrame, q: int, max_distance, keep_zero: bool) -> DataFrame:
+    """The strings, exact overlap and distance of candidate id pairs that pass the band test."""
+    keys = [c for c in cand.columns if c not in ("xid", "yid")]
+    pairs = name_pairs(cand, left_dim, right_dim)
+    common = F.size(F.array_intersect(bag_tokens("x", q), bag_tokens("y", q))).cast("bigint")
+    sizes = qgram_count("x", q) + qgram_count("y", q)
+    # As a filter on rows, the test would compute the overlap several times.
+    near = F.filter(F.array(common), lambda n: band_condition(n, sizes - n, max_distance, keep_zero))
+    return with_distance(pairs.select(*keys, "x", "y", F.explode(near).alias("common")), q).select(*keys, *PAIR_COLUMNS)
+
+
+def _side(entries: DataFrame, column: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    return entries.select(*keys, F.col(column).alias("entry")).distinct()
 
 
 def _two_sides(left: DataFrame, right: DataFrame, column: str, q: int) -> DataFrame:
@@ -254,13 +282,6 @@ def _two_sides(left: DataFrame, right: DataFrame, column: str, q: int) -> DataFr
     )
 
 
-def _side_sets(tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    sets = _token_sets(tokens, ("side",))
-    left = sets.where(F.col("side") == "left").select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
-    right = sets.where(F.col("side") == "right").select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
-    return left, right
-
-
 def jaccard_join(
     left: DataFrame,
     right: DataFrame,
@@ -276,15 +297,10 @@ def jaccard_join(
     deduplicated.  With ``keep_zero=True`` pairs of equal bags are kept too.
     Returns ``x, y, common, union_size, distance``.
     """
-    indexed = index_entries(_two_sides(left, right, column, q))
-    keys = ("side",)
-    tokens = _tokens(indexed_profile(indexed, q, keys), keys)
-    prefix = _prefix_tokens(tokens, max_distance, keys).checkpoint()
-    left_prefix, right_prefix = (prefix.where(F.col("side") == side) for side in ("left", "right"))
-    cand = _candidates(_as_side(left_prefix, "x"), _as_side(right_prefix, "y"), max_distance, chunk_size)
-    left_sets, right_sets = _side_sets(tokens)
-    left_dim, right_dim = _dims(indexed)
-    return name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero), left_dim, right_dim)
+    indexed = number_entries(_two_sides(left, right, column, q), q)
+    left_entries, right_entries = (indexed.where(F.col("side") == side) for side in ("left", "right"))
+    cand = _candidates(_signatures(left_entries, "x", q, max_distance), _signatures(right_entries, "y", q, max_distance), max_distance, chunk_size)
+    return _verify(cand, *_dims(indexed), q, max_distance, keep_zero)
 
 
 def self_jaccard_join(
@@ -295,28 +311,26 @@ def self_jaccard_join(
     column: str = "entry",
     both_orientations: bool = False,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
+    within: str | None = None,
 ) -> DataFrame:
     """Pairs of different entries of one list within the band.
 
     Each unordered pair appears once with ``x < y`` (bytewise), or in both
-    orientations with ``both_orientations=True``.
+    orientations with ``both_orientations=True``.  With ``within``, only entries that
+    are equal in that column are compared, and the pairs carry it.
     """
-    indexed = index_entries(_side(entries, column).where(F.length("entry") >= q))
-    keys: tuple[str, ...] = ()
-    tokens = _tokens(indexed_profile(indexed, q, keys), keys)
-    prefix = _prefix_tokens(tokens, max_distance, keys).checkpoint()
-    cand = _candidates(_as_side(prefix, "x"), _as_side(prefix, "y"), max_distance, chunk_size).where(F.col("xid") < F.col("yid"))
-    sets = _token_sets(tokens, keys)
-    left_sets = sets.select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
-    right_sets = sets.select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
+    keys = (within,) if within else ()
+    indexed = number_entries(_side(entries, column, keys).where(F.length("entry") >= q), q)
+    left, right = (_signatures(indexed, side, q, max_distance, keys) for side in "xy")
+    cand = _candidates(left, right, max_distance, chunk_size, keys).where(F.col("xid") < F.col("yid"))
     left_dim = indexed.select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
     right_dim = indexed.select(F.col("eid").alias("yid"), F.col("entry").alias("y"))
-    pairs = name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero), left_dim, right_dim)
+    pairs = _verify(cand, left_dim, right_dim, q, max_distance, keep_zero)
     # Each unordered pair was verified once; orient it by the strings.
-    ordered = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "common", "union_size", "distance")
+    measures = (*keys, "common", "union_size", "distance")
+    ordered = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), *measures)
     if both_orientations:
-        flipped = ordered.select(F.col("y").alias("x"), F.col("x").alias("y"), "common", "union_size", "distance")
-        return ordered.unionByName(flipped)
+        return ordered.unionByName(ordered.select(F.col("y").alias("x"), F.col("x").alias("y"), *measures))
     return ordered
 
 
@@ -363,10 +377,8 @@ def approximate_jaccard_join(
     lb = banded.where(F.col("side") == "left").select("band", "bkey", F.col("eid").alias("xid"), F.col("size").alias("sx"))
     rb = banded.where(F.col("side") == "right").select("band", "bkey", F.col("eid").alias("yid"), F.col("size").alias("sy"))
     cand = chunked_pair_join(lb, rb, ["band", "bkey"], chunk_size)
-    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("xid", "yid", "sx", "sy").distinct()
-    left_sets, right_sets = _side_sets(tokens)
-    left_dim, right_dim = _dims(indexed)
-    return name_pairs(_verify(cand, left_sets, right_sets, max_distance, keep_zero=False), left_dim, right_dim)
+    cand = cand.where(_length_ok("sx", "sy", max_distance)).select("xid", "yid").distinct()
+    return _verify(cand, *_dims(indexed), q, max_distance, keep_zero=False)
 
 
 # ---------------------------------------------------------------- reports
@@ -424,42 +436,29 @@ def suggestions_for_unmatched(entries: DataFrame, max_distance=0.15, q: int = 2,
 # ---------------------------------------------------------------- static index
 
 class StaticIndex:
-    """A prefix-filter index of a fixed left list, for matching arriving right entries.
+    """The signatures of a fixed left list, for matching arriving right entries.
 
-    The token order is fixed by the left list alone: frequency among left
-    entries (0 for tokens the left list lacks), then the token.  Any fixed
-    total order keeps prefix filtering exact, so each batch of right
-    entries is matched against the stored left prefixes and token sets
-    without touching the rest of the left list.
+    An entry's signatures depend on nothing but the entry, so each batch of right
+    entries is matched exactly against the stored ones of the left list.
     """
 
-    def __init__(self, entries: DataFrame, freq: DataFrame, prefix: DataFrame, sets: DataFrame,
-                 q: int, max_distance) -> None:
-        self.entries = entries    # xid, x
-        self.freq = freq          # gram, k, _f
-        self.prefix = prefix      # gram, k, xid, sx, px
-        self.sets = sets          # xid, tx
+    def __init__(self, entries: DataFrame, signatures: DataFrame, q: int, max_distance) -> None:
+        self.entries = entries          # xid, x
+        self.signatures = signatures    # xid, sx, px, wx, sig
         self.q = q
         self.max_distance = max_distance
 
     @classmethod
     def build(cls, left: DataFrame, q: int = 2, max_distance=0.15, column: str = "entry") -> "StaticIndex":
-        """The index tables as lazy DataFrames (stage them to reuse across batches)."""
-        indexed = index_entries(_side(left, column).where(F.length("entry") >= q))
-        tokens = _tokens(indexed_profile(indexed, q, ()), ())
-        freq = tokens.groupBy("gram", "k").agg(F.count(F.lit(1)).alias("_f"))
-        prefix = _as_side(_prefix_by(tokens, freq, max_distance, ()), "x")
-        sets = _token_sets(tokens, ()).select(F.col("eid").alias("xid"), F.col("toks").alias("tx"))
+        """The index tables as DataFrames (stage them to reuse across batches)."""
+        ensure_checkpoint_dir(left.sparkSession)
+        indexed = _with_tokens(index_entries(_side(left, column).where(F.length("entry") >= q)), q).checkpoint()
         entries = indexed.select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
-        return cls(entries, freq, prefix, sets, q, max_distance)
+        return cls(entries, _signatures(indexed, "x", q, max_distance), q, max_distance)
 
     def match(self, right: DataFrame, column: str = "entry", chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
         """Pairs of the left list and ``right`` within the band: ``x, y, common, union_size, distance``."""
-        indexed = index_entries(_side(right, column).where(F.length("entry") >= self.q))
-        tokens = _tokens(indexed_profile(indexed, self.q, ()), ())
-        prefix = _prefix_by(tokens, self.freq, self.max_distance, (), missing_frequency=0)
-        cand = _candidates(self.prefix, _as_side(prefix, "y"), self.max_distance, chunk_size)
-        right_sets = _token_sets(tokens, ()).select(F.col("eid").alias("yid"), F.col("toks").alias("ty"))
+        indexed = number_entries(_side(right, column).where(F.length("entry") >= self.q), self.q)
+        cand = _candidates(self.signatures, _signatures(indexed, "y", self.q, self.max_distance), self.max_distance, chunk_size)
         right_dim = indexed.select(F.col("eid").alias("yid"), F.col("entry").alias("y"))
-        verified = _verify(cand, self.sets, right_sets, self.max_distance, keep_zero=False)
-        return name_pairs(verified, self.entries, right_dim)
+        return _verify(cand, self.entries, right_dim, self.q, self.max_distance, keep_zero=False)

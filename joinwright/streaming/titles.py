@@ -3,9 +3,9 @@
 Right lines stream in as ``(file_name, line_no, line)`` rows.  They are
 cleaned like any entry and deduplicated with streaming ``dropDuplicates``
 (state: one row per right entry seen), so an entry arriving on several
-lines is matched once.  The left list is indexed once (prefix tokens under
-a fixed token order, token sets); each micro-batch of new right entries is
-matched against that index exactly and written once per batch id.
+lines is matched once.  The signatures of the left list are stored once; each
+micro-batch of new right entries is matched against them exactly and written once
+per batch id.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ PAIR_SCHEMA = "x STRING, y STRING, common BIGINT, union_size BIGINT, distance DO
 
 def build_left_index(spark: SparkSession, left: DataFrame, index_dir: str, q: int = 2,
                      max_distance=0.15) -> StaticIndex:
-    """Stage the left list's prefix index once; later runs reuse the committed tables."""
+    """Stage the left list's index once; later runs reuse the committed tables."""
     lazy = StaticIndex.build(left, q, max_distance)
     parts = {}
-    for name in ("entries", "freq", "prefix", "sets"):
+    for name in ("entries", "signatures"):
         parts[name] = staged(spark, f"{index_dir.rstrip('/')}/{name}", lambda name=name: getattr(lazy, name))
-    return StaticIndex(parts["entries"], parts["freq"], parts["prefix"], parts["sets"], q, max_distance)
+    return StaticIndex(parts["entries"], parts["signatures"], q, max_distance)
 
 
 def run_entry_stream(spark: SparkSession, left: DataFrame, source_dir: str, checkpoint_dir: str, output_dir: str,

@@ -77,6 +77,36 @@ def test_exact_join_equals_brute_force(spark, q):
     assert loose == brute_force(left, right, q, 1, 2, keep_zero=True)
 
 
+def test_long_entries_equal_brute_force(spark):
+    rng = random.Random(5)
+    base = ["".join(rng.choice("abcdefgh_") for _ in range(rng.choice([60, 130, 420, 900]))) for _ in range(30)]
+    changed = []
+    for text in base:
+        letters = list(text)
+        for _ in range(rng.randint(0, len(text) // 18)):
+            letters[rng.randrange(len(letters))] = rng.choice("xyz")
+        changed.append("".join(letters) + "a" * rng.randint(0, len(text) // 20))
+    got = {tuple(r)[:4] for r in sim.jaccard_join(_entries(spark, base), _entries(spark, changed)).collect()}
+    assert got == brute_force(base, changed, 2) and len(got) > 5
+
+
+def test_pairs_met_grow_with_the_entries_though_all_grams_are_common(spark, monkeypatch):
+    rng = random.Random(3)
+    syllables = ["ka", "lo", "mi", "ren", "tu", "vel", "bro", "si", "dun", "fa"]
+    names = ["".join(rng.choice(syllables) for _ in range(4)) + "_" + "".join(rng.choice(syllables) for _ in range(5)) for _ in range(4000)]
+    met = []
+    join = sim.chunked_pair_join
+
+    def counted(*args):
+        pairs = join(*args)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(sim, "chunked_pair_join", counted)
+    sim.self_jaccard_join(_entries(spark, names)).collect()
+    assert met[0] < 60 * len(names)
+
+
 def test_fixture_pairs_and_band_edges(spark):
     pairs = [
         ("ABCDEFGHIJKLMNOPQR", "ABCDEFGHIJKLMNOPQRSTU"),
@@ -228,7 +258,7 @@ def test_positions_leave_fewer_pairs_to_verify_and_lose_none(spark, monkeypatch)
     candidates = sim._candidates
 
     def without_positions(left, right, *rest):
-        # A token that is always the first leaves all others to be shared.
+        # Parities that are equal for all entries rule no pair out.
         return candidates(left.withColumn("px", F.lit(0)), right.withColumn("py", F.lit(0)), *rest)
 
     monkeypatch.setattr(sim, "_candidates", without_positions)
