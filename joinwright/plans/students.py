@@ -222,18 +222,16 @@ WHERE a.id < b.id AND 20 * common >= 17 * u
 def duplicate_student_candidates(spark: SparkSession, folder: str, max_distance=0.15) -> DataFrame:
     """Different ids of one year whose names are spelled almost alike.
 
-    ``id_a, name_a, id_b, name_b, year, distance`` with ``id_a < id_b``.  Distinct
-    names are compared once for all years, then looked up in the years they share.
+    ``id_a, name_a, id_b, name_b, year, distance`` with ``id_a < id_b``.  The distinct
+    names of a year are compared once, then replaced by the ids that carry them.
     """
     rows = _student(spark, folder).select("id", strip_controls("name").alias("name"), "year")
     people = rows.where(F.col("year").isNotNull() & (F.length("name") >= 2)).distinct()
-    names = people.groupBy("name", "year").agg(F.count(F.lit(1)).alias("ids"))
     # Checkpoints keep each chunked join, which reads its sides twice, from repeating the joins before it.
     ensure_checkpoint_dir(spark)
-    alike = self_jaccard_join(names.select("name"), 2, max_distance, keep_zero=True, column="name").checkpoint()
-    alike = chunked_pair_join(alike.select("x", "y", "distance"), names.select(F.col("name").alias("x"), "year"), "x")
-    alike = alike.join(names.select(F.col("name").alias("y"), "year"), ["y", "year"], "left_semi")
-    equal = names.where(F.col("ids") > 1).select(F.col("name").alias("x"), F.col("name").alias("y"), "year", F.lit(0.0).alias("distance"))
+    alike = self_jaccard_join(people, 2, max_distance, keep_zero=True, column="name", within="year").select("x", "y", "year", "distance")
+    repeated = people.groupBy("name", "year").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
+    equal = repeated.select(F.col("name").alias("x"), F.col("name").alias("y"), "year", F.lit(0.0).alias("distance"))
     links = alike.unionByName(equal).checkpoint()
     links = chunked_pair_join(links, people.select(F.col("name").alias("x"), "year", F.col("id").alias("id_x")), ["x", "year"]).checkpoint()
     links = chunked_pair_join(links, people.select(F.col("name").alias("y"), "year", F.col("id").alias("id_y")), ["y", "year"])
