@@ -9,6 +9,7 @@ import pytest
 
 from conftest import rows_of
 from joinwright.operators import overlaps
+from joinwright.operators import similarity as sim
 
 
 def _titles(n, seed):
@@ -34,13 +35,28 @@ def test_overlaps_equal_brute_force_for_any_cells(spark, monkeypatch, least, bat
     assert rows_of(overlaps.bag_overlaps(_entries(spark, left, right), 2, more=[3], largest_chunk=least)) == want
 
 
+@pytest.mark.parametrize("least", [7, 500])
+def test_the_closest_titles_are_kept(spark, monkeypatch, least):
+    monkeypatch.setattr(overlaps, "LEAST_CHUNK", least)
+    monkeypatch.setattr(overlaps, "LARGEST_CHUNK", least)
+    left, right = _titles(60, 3), _titles(40, 4) | {"zz"}
+    want = []
+    for y in right:
+        near = sorted((-c / (len(x) + len(y) - 2 - c), x) for x in left if (c := _common(x, y, 2)))[:3]
+        if not near:
+            want.append((y, 1, None, None))
+        elif -near[0][0] < 0.85:
+            want += [(y, rank, x, round(1 + ratio, 12)) for rank, (ratio, x) in enumerate(near, 1)]
+    assert rows_of(sim.suggestions_for_unmatched(_entries(spark, left, right))) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("left,right", [([], ["ab"]), (["ab"], []), ([], [])])
 def test_an_empty_list_has_no_pairs(spark, left, right):
     assert overlaps.bag_overlaps(_entries(spark, left, right)).count() == 0
 
 
 def test_pairs_are_not_shuffled(spark):
-    """Only titles go through an exchange: no pair is summed up or looked up later."""
+    """Only titles and their grams go through an exchange: no pair is summed up or looked up later."""
     entries = _entries(spark, _titles(20, 5), _titles(20, 6))
     counted = overlaps.bag_overlaps(entries)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in counted and "Aggregate" not in counted
