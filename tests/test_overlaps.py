@@ -60,6 +60,9 @@ def test_pairs_are_not_shuffled(spark):
     entries = _entries(spark, _titles(20, 5), _titles(20, 6))
     counted = overlaps.bag_overlaps(entries)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in counted and "Aggregate" not in counted
+    paired = sim.candidate_pairs(entries)._jdf.queryExecution().optimizedPlan().toString()
+    above = paired[:paired.index("Join Inner")]
+    assert "Join" not in above and "Aggregate" not in above and "Repartition" not in above
 
 
 def test_chunks_stay_bounded_and_give_every_task_cells():
