@@ -70,3 +70,14 @@ def test_chunks_stay_bounded_and_give_every_task_cells():
     left, right = overlaps.chunk_counts(30_000, 25_000, 48)
     assert left * right >= 4 * 48
     assert overlaps.chunk_counts(3_000_000, 2_500_000, 200) == (300, 250)
+
+
+@pytest.mark.parametrize("chunk_size", [2, 5000])
+def test_common_grams_split_into_cells_give_each_pair_once(spark, chunk_size):
+    left, right = _titles(20, 7), _titles(15, 8)
+    want = []
+    for x in left:
+        for y in right:
+            bx, by = (Counter(s[i:i + 2] for i in range(len(s) - 1)) for s in (x, y))
+            want += [(x, y, gram, n) for gram, n in (bx & by).items()]
+    assert rows_of(sim.candidate_pairs(_entries(spark, left, right), 2, chunk_size)) == sorted(want, key=repr)
