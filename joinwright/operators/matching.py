@@ -1,8 +1,8 @@
 """One-to-one links between two lists, the most alike pairs first.
 
 Taking pairs from best to worst, a pair is linked if both its ends are still free.
-Pairs without a common end, directly or over others, do not affect each other, so each
-connected component of pairs is settled by one task in that order.
+Pairs without a common end, directly or over others, do not affect each other, so
+connected components of pairs are dealt to groups, and each group is settled in that order.
 
 A component too large for one task is settled in rounds instead: every round links all
 pairs that are the best left for both ends, which under a total order gives the same
@@ -11,6 +11,8 @@ links.  A round is two grouped minima and joins, and the pairs left shrink with
 
 from __future__ import annotations
 
+from math import ceil
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from joinwright.session import ensure_checkpoint_dir
 
 # Most pairs of a component that one task settles.
 LARGEST_COMPONENT = 200_000
+# Average pairs of a group of components, and fewest groups per task.
+GROUP_PAIRS, GROUPS_PER_TASK = 50_000, 4
 
 
 def _vertex(side: str) -> Column:
@@ -49,7 +53,7 @@ def one_to_one(pairs: DataFrame, largest_component: int = LARGEST_COMPONENT) ->
     whenever they differ as fractions.
     """
     def settled(pairs: pd.DataFrame) -> pd.DataFrame:
-        """The linked pairs of one component.  Local, so that executors need no copy of this package."""
+        """The linked pairs of a group of components.  Local, so that executors need no copy of this package."""
         pairs = pairs.sort_values(["_differs", "_distance", "x", "y"], kind="stable")
         used_x, used_y, links = set(), set(), []
         for x, y in zip(pairs["x"], pairs["y"]):
@@ -71,5 +75,9 @@ def one_to_one(pairs: DataFrame, largest_component: int = LARGEST_COMPONENT) ->
     sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("_pairs"))
     large = placed.join(sizes.where(F.col("_pairs") > largest_component), "component", "left_semi")
     small = placed.join(sizes.where(F.col("_pairs") <= largest_component), "component", "left_semi")
-    linked = small.groupBy("component").applyInPandas(settled, placed.schema)
+    # A fixed number of partitions, as the pairs are few bytes but take long.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(GROUPS_PER_TASK * tasks, ceil(placed.count() / GROUP_PAIRS))
+    small = small.withColumn("_group", F.pmod(F.xxhash64("component"), F.lit(groups))).repartition(tasks, "_group")
+    linked = small.groupBy("_group").applyInPandas(settled, small.schema).drop("_group")
     return linked.unionByName(_settled_in_rounds(large)).select(*pairs.columns)

@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from joinwright.operators import matching
 
@@ -40,3 +41,10 @@ def test_tied_titles_take_no_rounds(spark, monkeypatch):
 
 def test_no_pairs(spark):
     assert matching.one_to_one(spark.createDataFrame([], "x string, y string, common long, union_size long")).count() == 0
+
+
+def test_components_are_settled_by_several_tasks(spark):
+    rows = [(f"x{i}", f"y{i}", 9, 10) for i in range(300)]
+    got = matching.one_to_one(spark.createDataFrame(rows, "x string, y string, common long, union_size long"))
+    held = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 300 and max(held) < 150
