@@ -366,16 +366,32 @@ def pass_counts(student: DataFrame, score: DataFrame, presets: Sequence[str] | N
 
 
 def false_positives(student: DataFrame, score: DataFrame, presets: Sequence[str] | None = None, on: str = "id") -> DataFrame:
-    """Probed keys that pass a filter although no building row has them."""
+    """Probed keys that pass a filter although no building row has them.
+
+    The keys of a side are counted and matched once for all presets; those without a
+    building row then have one flag per filter.
+    """
+    names = list(presets or PRESETS)
+    tasks = int(student.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rep = _representatives(names)
     parts = []
-    for preset, side, probed, bloom, building in all_preset_filters(student, score, list(presets or PRESETS), on):
-        keys = building.select(on).distinct()
-        slipped = probe(probed.select(on), on, bloom).join(keys, on, "left_anti")
-        parts.append(
-            slipped.groupBy(on)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(preset).alias("preset"), F.lit(side).alias("side"), F.col(on).alias("id"), "rows")
-        )
+    for side, probed, building, condition in (("student", student, score, score_condition()), ("score", score, student, student_condition())):
+        relevant = [n for n in names if side == "student" or PRESET_MODES[n][0] == "two_sided"]
+        if not relevant:
+            continue
+        specs = {r: (PRESETS[r], condition if PRESET_MODES[r][1] else None) for r in dict.fromkeys(rep[n] for n in relevant)}
+        filters = build_many(building, on, specs)
+        # A fixed number of partitions: keys are few bytes in a shuffle, but many times that in a task.
+        held = building.select(on, F.coalesce(condition, F.lit(False)).alias("_q")).distinct().repartition(tasks, on)
+        held = held.groupBy(on).agg(F.bool_or("_q").alias("_match_qualifying")).withColumn("_match_all", F.lit(True))
+        keys = probed.groupBy(on).agg(F.count(F.lit(1)).alias("rows"))
+        absent = keys.join(held, on, "left").where(~F.coalesce("_match_qualifying", F.lit(False)))
+        for r in specs:
+            absent = probe_flag(absent, on, filters[r], name=f"_pass_{r}")
+        built = {n: F.lit(False) if PRESET_MODES[n][1] else F.col("_match_all").isNotNull() for n in relevant}
+        slipped = [F.when(F.col(f"_pass_{rep[n]}") & ~built[n], F.lit(n)) for n in relevant]
+        found = absent.select(F.explode(F.array_compact(F.array(*slipped))).alias("preset"), F.lit(side).alias("side"), on, "rows")
+        parts.append(found.withColumnRenamed(on, "id"))
     return _union_all(parts)
 
 

@@ -78,3 +78,18 @@ def test_filters_above_the_broadcast_limit_give_the_same_rows(spark, monkeypatch
     monkeypatch.setattr(bloom, "MAX_BLOCKS", 0)
     assert sorted(r.id for r in bloom.semi_join(rows, "id", filters).collect()) == want
     assert all(r.measured_fp is not None and not r.broadcastable for r in bloom.sizing_report(rows, keys).collect())
+
+
+def test_false_positives_read_each_table_once_per_side(spark):
+    student = spark.range(0, 6000, 3).withColumn("year", F.lit(1980) + F.col("id") % 20)
+    score = spark.range(0, 6000, 2).withColumns({s: F.lit(75) + F.col("id") % 20 for s in ("s1", "s2", "s3")})
+    found = bloom.false_positives(student, score)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 4
+    students, scores = ([r.asDict() for r in rows.collect()] for rows in (student, score))
+    want = set()
+    for preset, (mode, qualifying) in bloom.PRESET_MODES.items():
+        good = {r["id"] for r in scores if not qualifying or r["s1"] > 80}, {r["id"] for r in students if not qualifying or r["year"] >= 1990}
+        for side, probed, built in (("student", students, good[0]), ("score", scores, good[1]))[:1 if mode == "one_sided" else 2]:
+            slots = {key % p for key in built for p in bloom.PRESETS[preset]}
+            want |= {(preset, side, r["id"], 1) for r in probed if r["id"] not in built and all(r["id"] % p in slots for p in bloom.PRESETS[preset])}
+    assert want and {tuple(r) for r in found.collect()} == want
