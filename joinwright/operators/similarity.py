@@ -91,17 +91,20 @@ def index_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumn("eid", F.unhex(F.md5("entry")))
 
 
+def _spread(entries: DataFrame) -> DataFrame:
+    """The entries in a fixed number of partitions, since work on an entry far outweighs its bytes."""
+    return entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entry")
+
+
 def number_entries(entries: DataFrame, token_q: int | None = None) -> DataFrame:
     """Add ``eid``, a number of its own for each row, and keep the rows under the checkpoint folder.
 
     Joins and aggregates over pairs of entries carry two numbers instead of two
-    digests.  Only rows of one call can be compared by these numbers.  Work on an entry
-    far outweighs its bytes, so the rows are spread over a fixed number of partitions.
+    digests.  Only rows of one call can be compared by these numbers.
     With ``token_q``, the rows also get the tokens of their grams of that length.
     """
-    spark = entries.sparkSession
-    ensure_checkpoint_dir(spark)
-    entries = entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "entry")
+    ensure_checkpoint_dir(entries.sparkSession)
+    entries = _spread(entries)
     if token_q:
         entries = _with_tokens(entries, token_q)
     return entries.withColumn("eid", F.monotonically_increasing_id()).checkpoint()
@@ -437,7 +440,7 @@ class StaticIndex:
     def build(cls, left: DataFrame, q: int = 2, max_distance=0.15, column: str = "entry") -> "StaticIndex":
         """The index tables as DataFrames (stage them to reuse across batches)."""
         ensure_checkpoint_dir(left.sparkSession)
-        indexed = _with_tokens(index_entries(_side(left, column).where(F.length("entry") >= q)), q).checkpoint()
+        indexed = _with_tokens(index_entries(_spread(_side(left, column).where(F.length("entry") >= q))), q).checkpoint()
         entries = indexed.select(F.col("eid").alias("xid"), F.col("entry").alias("x"))
         return cls(entries, _signatures(indexed, "x", q, max_distance), q, max_distance)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data, rows_of
 from joinwright.operators import updates as upd
-from joinwright.operators.similarity import jaccard_join
+from joinwright.operators.similarity import StaticIndex, jaccard_join
 from joinwright.sources import entries
 from joinwright.streaming import batches, titles, updates
 
@@ -108,3 +108,10 @@ def test_title_stream_resumes_and_replays(spark, scratch):
     again = spark.createDataFrame([("never matched",)], "entry string")
     batches.batch_writer(out, lambda rows: rows)(again, 1)
     assert rows_of(titles.read_entry_matches(spark, out)) == once
+
+
+def test_left_index_is_made_by_several_tasks(spark):
+    left = spark.createDataFrame([(f"Title_{i}",) for i in range(200)], "entry string")
+    index = StaticIndex.build(left)
+    assert index.signatures.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert index.entries.count() == 200
